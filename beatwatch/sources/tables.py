@@ -22,6 +22,13 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` unless an earlier run completed the table, and return what the table holds."""
+    if not _is_complete(rows.sparkSession, path):
+        _write_marked(rows, path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def write_batch(rows: DataFrame, path: str, batch_no: int, partition_by: Sequence[str] = ()) -> None:
     """Add a stream's batch to a table as folders of its own, which a repeat of the batch replaces."""
     writer = rows.withColumn("batch_no", F.lit(batch_no)).write.partitionBy(*partition_by, "batch_no")
@@ -143,7 +150,7 @@ class KeyedTable:
         in_force: list[_Version] = []
         for version in sorted((_Version(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
             wanted = before is None or version.number < before
-            if wanted and Location(self.spark, f"{self._folder(version)}/_SUCCESS").exists():
+            if wanted and _is_complete(self.spark, self._folder(version)):
                 in_force.insert(0, version)
                 if version.is_snapshot:
                     break
@@ -158,8 +165,7 @@ class KeyedTable:
         return stored.withColumn("row_age", F.row_number().over(newest_first)).where("row_age = 1 AND NOT row_deleted")
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(version))
+        _write_marked(rows, self._folder(version))
         self._written.add(version)
 
     def _discard_own_versions(self, before: int) -> None:
@@ -172,5 +178,14 @@ class KeyedTable:
         return f"{self.path}/{version.folder}"
 
 
+def _write_marked(rows: DataFrame, path: str) -> None:
+    """Write a folder with the marker that ``_is_complete`` looks for, also where a cluster has turned it off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("overwrite").parquet(path)
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    return Location(spark, f"{path}/_SUCCESS").exists()
+
+
 def _stamped(rows: DataFrame, version: int, *, deleted: bool) -> DataFrame:
     return rows.withColumns({"row_version": F.lit(version).cast("bigint"), "row_deleted": F.lit(deleted)})

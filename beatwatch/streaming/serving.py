@@ -18,10 +18,9 @@ from beatwatch.operators.frames import cached
 from beatwatch.operators.joins import broadcast_if_small
 from beatwatch.operators.messages import decode
 from beatwatch.operators.scoring import PREVIEW_ROWS, predict
-from beatwatch.sources.tables import read_batches, write_batch
+from beatwatch.sources.tables import read_batches, write_batch, write_once
 from beatwatch.sources.topics import MESSAGE_KEY, PARTITION_KEY
 from beatwatch.streaming.jobs import StreamJob, appending, per_batch
-from beatwatch.workspace import stage
 
 SCORED, REJECTED = "scored", "rejected"
 
@@ -81,17 +80,17 @@ def serve_to_console(
     return per_batch(results, folder, show, lambda: read_batches(messages.sparkSession, path, results.schema))
 
 
-def start_offsets(log: DataFrame, start: datetime) -> DataFrame:
-    """Per partition of the log, the ``start_offset`` of a consumer that begins at ``start``, and the ``last_offset``.
+def start_offsets(log: DataFrame, start: datetime | None, folder: str) -> DataFrame:
+    """Fix where a new consumer begins: at a time, or without one at the end of the log.
 
-    ``start_offset`` is the first that arrived at or after that time, and null if there is none yet.
+    Per partition, ``start_offset`` is the first that arrived at or after ``start``, or null if the consumer
+    begins after the ``last_offset``. The position is saved in the consumer's folder, and a restart keeps it.
     """
     since_start = F.when(F.col("arrived_at") >= F.lit(start), F.col("msg_offset"))
-    return stage(
-        log.groupBy(*PARTITION_KEY).agg(
-            F.min(since_start).alias("start_offset"), F.max("msg_offset").alias("last_offset")
-        )
+    offsets = log.groupBy(*PARTITION_KEY).agg(
+        F.min(since_start).alias("start_offset"), F.max("msg_offset").alias("last_offset")
     )
+    return write_once(offsets, f"{folder}/start")
 
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:

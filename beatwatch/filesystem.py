@@ -26,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def n_bytes(self) -> int:
+        """The size of the file, or of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def entries(self) -> list[Entry]:
         """What the folder holds directly; nothing if it doesn't exist."""
         if not self.exists():

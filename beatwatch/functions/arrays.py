@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,5 +26,39 @@ def column_array(names: Iterable[str], within: str | None = None) -> Column:
     return F.expr(f"array({', '.join(prefix + _quoted(name) for name in names)})")
 
 
+def weighted_sum(array: str, weights: Sequence[float]) -> Column:
+    """The dot product of the named array column with constant weights; null for a null array."""
+    terms = [f"{_quoted(array)}[{at}] * {_double(weight)}" for at, weight in enumerate(weights)]
+    return _unrolled(_sum_in_halves(terms))
+
+
+def rescaled(array: str, origins: Sequence[float], units: Sequence[float], without_unit: float) -> Column:
+    """The named array column with ``(element - origin) / unit`` at each position; a constant where the unit is 0."""
+    elements = (
+        f"({_quoted(array)}[{at}] - {_double(origin)}) / {_double(unit)}" if unit else _double(without_unit)
+        for at, (origin, unit) in enumerate(zip(origins, units))
+    )
+    return _unrolled(f"array({', '.join(elements)})")
+
+
+def _unrolled(expression: str) -> Column:
+    """Arithmetic with a term per element. Compiled, it runs dozens of times faster than a lambda over the array.
+
+    In a fused stage it would become one method, too long for the JVM's just-in-time compiler. The higher-order
+    function, which is always true, keeps the projection out of such a stage, and Spark then splits the code up.
+    """
+    return F.when(F.forall(F.array(F.lit(True)), lambda always: always), F.expr(expression))
+
+
+def _sum_in_halves(terms: Sequence[str]) -> str:
+    """A balanced sum, because a chain as deep as a beat is long would strain the optimizer's stack."""
+    middle = len(terms) // 2
+    return f"({_sum_in_halves(terms[:middle])} + {_sum_in_halves(terms[middle:])})" if middle else terms[0]
+
+
+def _double(value: float) -> str:
+    return f"{float(value)!r}D"
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -13,6 +13,7 @@ from beatwatch.functions.numbers import NUMBER_CHARACTERS, made_of
 
 _CELL_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
 _QUOTED_TEXT = r'"[^"]*+"'
+_MAX_CELLS_OF_CSV_PARSER = 20_480
 
 
 def is_blank(line: Column) -> Column:
@@ -38,12 +39,12 @@ def count_cells(line: Column) -> Column:
 
 
 def numeric_cells(line: Column, count: int) -> Column:
-    """The line's first ``count`` cells as an unquoted line, with those emptied that can't be numbers."""
+    """An unquoted line that starts with this one's first ``count`` cells, with those emptied that aren't numeric."""
+    is_plain = made_of(line, NUMBER_CHARACTERS + ",") & (F.octet_length(line) < _MAX_CELLS_OF_CSV_PARSER)
     cleared = F.transform(
-        split_cells(line), lambda cell: F.when(made_of(cell, NUMBER_CHARACTERS), cell).otherwise("")
+        F.slice(split_cells(line), 1, count), lambda cell: F.when(made_of(cell, NUMBER_CHARACTERS), cell).otherwise("")
     )
-    plain = F.when(made_of(line, NUMBER_CHARACTERS + ","), line).otherwise(F.array_join(cleared, ","))
-    return F.substring_index(plain, ",", count)
+    return F.when(is_plain, line).otherwise(F.array_join(cleared, ","))
 
 
 def _unquote(cell: Column) -> Column:

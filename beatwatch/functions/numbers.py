@@ -21,7 +21,7 @@ _LARGEST_EXACT_DOUBLE = float(2**53)
 
 def made_of(text: Column, characters: str) -> Column:
     """Whether ``text`` has only characters of this regular-expression class."""
-    return text.rlike(rf"\A[{characters}]*+\z")
+    return text.rlike(rf"\A[{characters}]*\z")
 
 
 def is_finite(value: Column) -> Column:

@@ -14,6 +14,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 
+# Nearly every message is ASCII and ends at its first closing brace, which spares it the closer look.
+_FLAT_ASCII_OBJECT = r"\A[\x00-|]*\}\z"
+
 
 def topic_of(cohort: Column) -> Column:
     """The topic that carries a cohort's beats."""
@@ -38,7 +41,8 @@ def is_one_object(payload: Column, parsed: Column) -> Column:
     """Whether the payload is valid UTF-8 and exactly one JSON object; never null."""
     text = payload.cast("string")
     accepted = parsed.isNotNull() & parsed[_UNPARSED].isNull()
-    return F.coalesce(accepted & F.is_valid_utf8(text) & _nothing_follows(text), F.lit(False))
+    is_whole = text.rlike(_FLAT_ASCII_OBJECT) | (F.is_valid_utf8(text) & _is_lone_value(text))
+    return F.coalesce(accepted & is_whole, F.lit(False))
 
 
 def send_id() -> Column:
@@ -47,12 +51,8 @@ def send_id() -> Column:
     return F.unhex(F.sha2(F.concat(envelope.cast("binary"), F.col("payload")), 256))
 
 
-def _nothing_follows(text: Column) -> Column:
-    """Whether a text that starts with a JSON object ends with it too; ``from_json`` ignores the rest.
-
-    In nearly every message the first closing brace is the last character. Any other text is parsed again
-    inside an array and inside an object, and only a lone value fits both.
-    """
+def _is_lone_value(text: Column) -> Column:
+    """``from_json`` ignores whatever follows the first value. Only a lone one fits into an array and an object."""
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.json_object_keys(F.concat(F.lit('{"message":'), text, F.lit("}")))
-    return (F.instr(text, "}") == F.length(text)) | ((in_array == 1) & in_object.isNotNull())
+    return (in_array == 1) & in_object.isNotNull()

@@ -37,8 +37,8 @@ class ForestModel:
     def __post_init__(self) -> None:
         kernels.require_shippable(self.name, self.nodes.nbytes)
 
-    def score(self, samples: Column) -> Column:
-        """The probability of infarction; null for a null beat."""
+    def score(self, samples: str = "samples") -> Column:
+        """The probability of infarction for the named column of beats; null for a null beat."""
         score_block = partial(kernels.forest_scores, self.trees)
         return kernels.score_column(samples, self.scaling.minimum, self.scaling.span, score_block)
 

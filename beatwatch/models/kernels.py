@@ -54,7 +54,7 @@ def scaled_blocks(samples: pa.Array, minimum: np.ndarray, span: np.ndarray) -> I
 
 
 def score_column(
-    samples: Column, minimum: np.ndarray, span: np.ndarray, score_block: Callable[[np.ndarray], np.ndarray]
+    samples: str, minimum: np.ndarray, span: np.ndarray, score_block: Callable[[np.ndarray], np.ndarray]
 ) -> Column:
     """Scale and score a column of beats block by block. A null beat has a null score."""
 

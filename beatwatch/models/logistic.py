@@ -8,11 +8,9 @@ from typing import ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beatwatch.functions.arrays import double_array
+from beatwatch.functions.arrays import weighted_sum
 from beatwatch.functions.outcomes import sigmoid
-from beatwatch.models.kernels import SCALED_CONSTANT
 from beatwatch.models.scaling import Scaling
 
 
@@ -27,17 +25,13 @@ class LogisticModel:
     coefficients: np.ndarray
     intercept: float
 
-    def log_odds(self, samples: Column) -> Column:
+    def log_odds(self, samples: str = "samples") -> Column:
         """The log-odds of infarction. Scaling is linear, so it is folded into the weights beforehand."""
-        span = self.scaling.span
-        constant = span == 0
-        weights = np.divide(self.coefficients, span, out=np.zeros(len(span)), where=~constant)
-        offset = self.intercept + SCALED_CONSTANT * self.coefficients[constant].sum() - weights @ self.scaling.minimum
-        terms = F.zip_with(samples, double_array(weights), lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(float(offset)), lambda total, term: total + term)
-
-    def score(self, samples: Column) -> Column:
-        """The probability of infarction; null for a null beat."""
+        at_zero = self.intercept + self.coefficients @ self.scaling.of_beat(np.zeros(self.scaling.length))
+        return weighted_sum(samples, self.coefficients * self.scaling.slope) + float(at_zero)
+
+    def score(self, samples: str = "samples") -> Column:
+        """The probability of infarction for the named column of beats; null for a null beat."""
         return sigmoid(self.log_odds(samples))
 
     def describe(self, spark: SparkSession) -> DataFrame:

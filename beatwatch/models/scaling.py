@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from beatwatch.functions.arrays import double_array
+from beatwatch.functions.arrays import rescaled
 from beatwatch.models.kernels import SCALED_CONSTANT
 
 
@@ -33,10 +32,15 @@ class Scaling:
     def span(self) -> np.ndarray:
         return self.maximum - self.minimum
 
-    def apply(self, samples: Column) -> Column:
-        """Scale an array of finite samples."""
-        minimum, span = double_array(self.minimum), double_array(self.span)
-        return F.transform(
-            samples,
-            lambda value, at: F.when(span[at] == 0, SCALED_CONSTANT).otherwise((value - minimum[at]) / span[at]),
-        )
+    @property
+    def slope(self) -> np.ndarray:
+        """How much each scaled sample moves per unit of the raw one; 0 at a constant position."""
+        return np.divide(1.0, self.span, out=np.zeros(self.length), where=self.span != 0)
+
+    def of_beat(self, samples: np.ndarray) -> np.ndarray:
+        """Scale a single beat, such as the mean of many."""
+        return np.where(self.span != 0, (samples - self.minimum) * self.slope, SCALED_CONSTANT)
+
+    def apply(self, samples: str = "samples") -> Column:
+        """Scale the named column of complete beats."""
+        return rescaled(samples, self.minimum, self.span, SCALED_CONSTANT)

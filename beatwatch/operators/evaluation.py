@@ -44,13 +44,13 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     half. The pairs are counted, never formed: first within each range of scores, then between the ranges.
     """
     warned, positives, negatives = is_positive(F.col("score")), *map(F.col, CLASS_COUNTS)
-    tallied = dict(zip(OUTCOMES, ((warned, positives), (warned, negatives), (~warned, negatives), (~warned, positives))))
+    tp, fp = (F.when(warned, count).otherwise(0) for count in (positives, negatives))
     counts = [*CLASS_COUNTS, *OUTCOMES]
     sums = [F.sum(name).alias(name) for name in [*counts, "right_pairs"]]
     per_range = (
         with_range_no(score_tallies(scored, by), by, F.col("score"))
         .withColumn("right_pairs", positives * (_negatives_before([*by, "range_no"], "score") + negatives / 2))
-        .withColumns({name: F.when(case, count).otherwise(0) for name, (case, count) in tallied.items()})
+        .withColumns({"tp": tp, "fp": fp, "tn": negatives - fp, "fn": positives - tp})
         .groupBy(*by, "range_no")
         .agg(*sums)
     )

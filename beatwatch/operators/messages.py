@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.arrays import column_array, standard_header
 from beatwatch.functions.numbers import (
     all_finite,
     finite_elements,
+    finite_or_null,
     first_not_finite,
     first_null,
     parse_doubles,
@@ -24,9 +25,14 @@ def encode(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
 
     Every value is a text that reads back as the same number; one that is null, NaN or infinite is empty.
     """
-    samples = finite_elements(F.col("samples")).cast("array<string>")
-    values = F.concat(samples, F.array(F.col(LABEL).cast("string")))
-    texts = F.transform(values, lambda text: F.coalesce(text, F.lit("")))
+
+    def as_text(value: Column) -> Column:
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    samples = F.col("samples")
+    with_gaps = F.transform(samples, lambda value: as_text(finite_or_null(value)))
+    sample_texts = F.when(all_finite(samples), samples.cast("array<string>")).otherwise(with_gaps)
+    texts = F.concat(sample_texts, F.array(as_text(F.col(LABEL))))
     payload = to_payload(F.map_from_arrays(standard_header(length), texts))
     return beats.withColumns({"topic": topic_of(F.col("cohort")), "payload": payload}).drop("cohort", "samples", LABEL)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions import waveform
-from beatwatch.functions.numbers import all_finite
+from beatwatch.functions.numbers import all_finite, finite_elements
 from beatwatch.functions.texts import UNKNOWN, canonical
 from beatwatch.layout import LABEL
 from beatwatch.operators.beats import sample_rows
@@ -17,8 +17,6 @@ from beatwatch.operators.joins import join_lookup
 from beatwatch.operators.recordings import is_study_lead
 
 TOTAL = "all"
-BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-QUANTILE_RANK_ERROR = 0.002
 
 
 def cohort_counts(beats: DataFrame) -> DataFrame:
@@ -82,20 +80,21 @@ def lead_quality(signals: DataFrame) -> DataFrame:
 
     Each signal is reduced to a few numbers before repeated uploads are dropped, so no samples are shuffled.
     """
-    samples, bounded = F.col("samples"), F.col("bounded")
+    samples, finite = F.col("samples"), F.col("finite")
     lead_name = F.upper(F.trim("lead_name"))
+    has_infinite = F.array_contains(samples, math.inf) | F.array_contains(samples, -math.inf)
+    n_infinite = F.array_size(F.filter(samples, lambda value: F.abs(value) == math.inf))
     per_signal = (
-        signals.withColumn("bounded", F.array_remove(F.array_remove(samples, math.inf), -math.inf))
-        .withColumn("finite", F.array_remove(bounded, math.nan))
+        signals.withColumn("finite", finite_elements(samples))
         .select(
             "signal_id",
             F.when(lead_name != "", lead_name).otherwise(UNKNOWN.upper()).alias("lead_name"),
             F.coalesce(F.array_size(samples), F.lit(0)).alias("n_samples"),
             waveform.count_missing(samples).alias("n_missing"),
-            F.coalesce(F.array_size(samples) - F.array_size(bounded), F.lit(0)).alias("n_infinite"),
+            F.when(has_infinite, n_infinite).otherwise(0).alias("n_infinite"),
             waveform.longest_gap(samples).alias("longest_gap"),
-            F.array_min("finite").alias("min_mv"),
-            F.array_max("finite").alias("max_mv"),
+            F.array_min(finite).alias("min_mv"),
+            F.array_max(finite).alias("max_mv"),
         )
         .distinct()
     )
@@ -122,15 +121,3 @@ def mean_waveform(beats: DataFrame) -> DataFrame:
             F.count_if(F.col("sample_no") > F.col("unpadded_length")).alias("n_padding"),
         )
     )
-
-
-def quantile_bands(beats: DataFrame, rank_error: float = QUANTILE_RANK_ERROR) -> DataFrame:
-    """Per label and position of complete beats: the 5%, 50% and 95% quantile, from mergeable sketches."""
-    quantiles = F.percentile_approx("value", list(BAND_QUANTILES.values()), math.ceil(1 / rank_error))
-    return (
-        sample_rows(beats, LABEL)
-        .groupBy(LABEL, "sample_no")
-        .agg(F.count("*").alias("n_beats"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(BAND_QUANTILES)})
-        .drop("quantiles")
-    )

@@ -21,13 +21,13 @@ def predict(beats: DataFrame, model: Model) -> DataFrame:
 
     Only ``samples`` is read, nothing is shuffled, and ``beats`` may be a stream.
     """
-    scored = compute_once(beats.withColumn("score", model.score(F.col("samples"))), "score")
+    scored = compute_once(beats.withColumn("score", model.score()), "score")
     return scored.withColumn("prediction", predicted_class(F.col("score")))
 
 
 def score_side_by_side(beats: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Replace ``samples`` with a ``scores`` array that has each model's score. The beats are read once."""
-    scores = F.array(*(model.score(F.col("samples")) for model in models)).cast("array<double>")
+    scores = F.array(*(model.score() for model in models)).cast("array<double>")
     return compute_once(beats.withColumn("scores", scores).drop("samples"), "scores")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.draws import random_bits, uniform, uniform_per_subject
 from beatwatch.layout import LABEL, SEED
 from beatwatch.operators.beats import labelled
+from beatwatch.workspace import checkpoint
 
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = 0.75
@@ -64,7 +65,7 @@ def hold_out(
     )
 
     # Both broadcast sides have at most one row for each of the two classes.
-    last_tickets = (
+    last_tickets = checkpoint(
         drawn.join(F.broadcast(last_buckets), [LABEL, "bucket"])
         .withColumn("place", F.row_number().over(in_class.orderBy("ticket")))
         .where("place = still_due")

@@ -16,19 +16,19 @@ from beatwatch.workspace import output_folder
 
 def csv_typed_scan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Type both cohorts' training files by position and write them as one table."""
-    typed = lines.type_by_position(Archive(spark, data_dir).table("training_lines"))
+    typed = lines.type_by_position(Archive(spark, data_dir).lines("training_lines"))
     return replace_table(typed.select("cohort", "samples", "label"), output_folder(spark, output, "typed-beats"))
 
 
 def csv_conform_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the replay files by the names in their own headers, whatever the order of their columns."""
-    typed = lines.type_by_name(Archive(spark, data_dir).table("replay_lines"))
+    typed = lines.type_by_name(Archive(spark, data_dir).lines("replay_lines"))
     return typed.select("file_name", "line_no", "samples", "n_null", "label")
 
 
 def csv_reject_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Quarantine the training lines that can't be trained on, saying where and why."""
-    checked = lines.check_by_position(Archive(spark, data_dir).table("training_lines"))
+    checked = lines.check_by_position(Archive(spark, data_dir).lines("training_lines"))
     return replace_table(lines.rejected_lines(checked), output_folder(spark, output, "rejected-lines"))
 
 
@@ -42,8 +42,8 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_cohorts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the usable beats as CSV files in a folder per cohort, and return what the files hold."""
-    folder = output_folder(spark, output, "cohort-files")
-    csv_files.write_beat_files(beats.unpack(Archive(spark, data_dir).usable_beats()), folder, ["cohort"])
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "cohort-files")
+    csv_files.write_beat_files(beats.unpack(archive.on_all_cores("beats", archive.usable_beats())), folder, ["cohort"])
     return beats.pack(csv_files.read_beat_files(spark, folder, ["cohort"])).select("cohort", "samples", "label")
 
 
@@ -69,24 +69,26 @@ def csv_incremental_load(spark: SparkSession, data_dir: str, *, output: str | No
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every stored beat as a message, and show what the payload decodes to."""
-    encoded = messages.encode(Archive(spark, data_dir).beats()).select("beat_id", "topic", "payload")
+    archive = Archive(spark, data_dir)
+    encoded = messages.encode(archive.on_all_cores("beats", archive.beats())).select("beat_id", "topic", "payload")
     n_fields = F.array_size(F.json_object_keys(F.col("payload").cast("string")))
     return messages.decode_unchecked(encoded.withColumn("n_fields", n_fields))
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages of the log as typed rows in the wide layout, for tools that want a column per sample."""
-    valid = messages.valid_beats(Archive(spark, data_dir).log.read())
+    valid = messages.valid_beats(Archive(spark, data_dir).messages())
     return beats.unpack(valid.select(*MESSAGE_KEY, "label", "samples"))
 
 
 def message_rejects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stream the log and quarantine the messages that can't be scored, saying why."""
-    job = ingestion.quarantine_rejects(Archive(spark, data_dir).log.subscribe(), output_folder(spark, output, "rejects"))
+    folder = output_folder(spark, output, "rejects")
+    job = ingestion.quarantine_rejects(Archive(spark, data_dir).message_stream(), folder)
     return job.catch_up().select(*MESSAGE_KEY, "reason", "sample_no", "payload")
 
 
 def message_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stream the log into a typed table in which a retried send appears once."""
-    job = ingestion.archive_sends(Archive(spark, data_dir).log.subscribe(), output_folder(spark, output, "sends"))
+    job = ingestion.archive_sends(Archive(spark, data_dir).message_stream(), output_folder(spark, output, "sends"))
     return job.catch_up().drop("send_id")

@@ -14,44 +14,44 @@ def stream_early_warnings(
 ) -> DataFrame:
     """One warning per high-risk heartbeat, with the patient's sex and age."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "warnings")
-    stream, subjects = archive.log.subscribe(), archive.table("subjects")
+    stream, subjects = archive.message_stream(), archive.table("subjects")
     return patients.early_warnings(stream, archive.logistic(), subjects, folder, threshold).catch_up().drop("send_id")
 
 
 def stream_sustained_warnings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The episodes in which five or more of a patient's beats in a row are classed as infarction."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "episodes")
-    return patients.sustained_warnings(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return patients.sustained_warnings(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_latest_risk_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """One current row per patient with their newest and their highest score."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "latest-risk")
-    return patients.latest_risk(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return patients.latest_risk(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The unbroken stretches in which each patient was monitored."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "sessions")
-    return patients.monitoring_sessions(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return patients.monitoring_sessions(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_running_metrics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The served model's outcome counts and metrics, per topic and in all."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "metrics")
-    return monitors.running_metrics(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return monitors.running_metrics(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_sliding_positive_rate(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Traffic, rejects and the positive rate per topic, over an hour that slides by quarters."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "positive-rate")
-    return monitors.sliding_positive_rate(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return monitors.sliding_positive_rate(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_range_drift(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Per day and position, the samples outside the range that the served model was trained on."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "drift")
-    return monitors.range_drift(archive.log.subscribe(), archive.logistic(), folder).catch_up()
+    return monitors.range_drift(archive.message_stream(), archive.logistic(), folder).catch_up()
 
 
 def stream_active_subjects(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -88,5 +88,5 @@ def minmax_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the log's valid messages with the ranges of the usable beats; without such beats there are no rows."""
     archive = Archive(spark, data_dir)
     scaling = features.fit_scaling(archive.usable_beats())
-    arrived = messages.valid_beats(archive.log.read()).select(*MESSAGE_KEY, F.col("samples").alias("features"))
-    return arrived.withColumn("features", scaling.apply(F.col("features"))) if scaling else arrived.limit(0)
+    arrived = messages.valid_beats(archive.messages()).select(*MESSAGE_KEY, F.col("samples").alias("features"))
+    return arrived.withColumn("features", scaling.apply("features")) if scaling else arrived.limit(0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatwatch.operators import profiles
+from beatwatch.operators import profiles, quantiles
 from beatwatch.sources.archive import Archive
 
 
@@ -31,4 +31,4 @@ def class_mean_waveform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_quantile_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each class's median beat and the band that holds nine beats in ten."""
-    return profiles.quantile_bands(Archive(spark, data_dir).usable_beats())
+    return quantiles.quantile_bands(Archive(spark, data_dir).usable_beats())

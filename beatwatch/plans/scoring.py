@@ -83,7 +83,7 @@ def rescore_log_merge(
 ) -> DataFrame:
     """Store the prior model's predictions up to the change of model, then merge in the live model's for all."""
     archive, path = Archive(spark, data_dir), output_folder(spark, output, "predictions")
-    log = archive.log.read()
+    log = archive.messages()
     workflows.rescore(log.where(F.col("arrived_at") < changed_at), archive.logistic(PRIOR_LOGISTIC), path)
     return workflows.rescore(log, archive.logistic(), path).drop("model_name")
 

@@ -80,13 +80,13 @@ def serve_from_start_time(
     spark: SparkSession, data_dir: str, *, output: str | None = None, start: datetime = MODEL_CHANGED_AT
 ) -> DataFrame:
     """Start a new consumer at a point in the log, and account per partition for what it skips and handles."""
-    archive = Archive(spark, data_dir)
-    offsets = serving.start_offsets(archive.log.read(), start)
-    consumed = serving.from_offsets(archive.log.subscribe(), offsets)
-    results = serving.serve(consumed, archive.logistic(), output_folder(spark, output, "serving")).catch_up()
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "serving")
+    offsets = serving.start_offsets(archive.log.read(), start, folder)
+    consumed = serving.from_offsets(archive.message_stream(), offsets)
+    results = serving.serve(consumed, archive.logistic(), folder).catch_up()
     return serving.account_for(archive.log.read(), offsets, results)
 
 
 def _serve_log(archive: Archive, model: Model, output: str | None) -> DataFrame:
-    job = serving.serve(archive.log.subscribe(), model, output_folder(archive.spark, output, "serving"))
+    job = serving.serve(archive.message_stream(), model, output_folder(archive.spark, output, "serving"))
     return serving.predictions(job.catch_up()).select(*MESSAGE_KEY, *_VERDICT)

@@ -34,7 +34,7 @@ def train_evaluate_save_mlp(spark: SparkSession, data_dir: str, *, output: str |
 def publish_replay_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish each line of the replay files on its cohort's topic, and list what the topics then hold."""
     topics = TopicFolder(spark, output_folder(spark, output, "topics"))
-    topics.publish(lines.to_messages(Archive(spark, data_dir).table("replay_lines")))
+    topics.publish(lines.to_messages(Archive(spark, data_dir).lines("replay_lines")))
     return messages.list_fields(topics.read().select("topic", F.col("payload").cast("string")))
 
 
@@ -42,22 +42,22 @@ def replay_and_serve(spark: SparkSession, data_dir: str, *, output: str | None =
     """Publish the replay files and score the topics with the live logistic regression."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "replay")
     topics = TopicFolder(spark, f"{folder}/topics")
-    served = workflows.publish_and_serve(archive.table("replay_lines"), topics, archive.logistic(), folder)
+    served = workflows.publish_and_serve(archive.lines("replay_lines"), topics, archive.logistic(), folder)
     return served.select(*_PREDICTION_COLUMNS)
 
 
 def train_publish_serve(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Train and save a logistic regression, publish the replay files, and score the topics with the saved model."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "system")
-    run = workflows.train(archive.table("training_lines"), Logistic(), f"{folder}/model", f"{folder}/rejected_lines")
+    run = workflows.train(archive.lines("training_lines"), Logistic(), f"{folder}/model", f"{folder}/rejected_lines")
     topics = TopicFolder(spark, f"{folder}/topics")
-    served = workflows.publish_and_serve(archive.table("replay_lines"), topics, run.require_model(), folder)
+    served = workflows.publish_and_serve(archive.lines("replay_lines"), topics, run.require_model(), folder)
     return served.select(*_PREDICTION_COLUMNS)
 
 
 def _train(archive: Archive, classifier: Classifier, folder: str) -> workflows.TrainingRun:
     """Leave the ``model``, the ``rejected_lines`` and a ``preview`` of scored lines in the folder."""
-    run = workflows.train(archive.table("training_lines"), classifier, f"{folder}/model", f"{folder}/rejected_lines")
+    run = workflows.train(archive.lines("training_lines"), classifier, f"{folder}/model", f"{folder}/rejected_lines")
     if run.model:
         replace_table(run.preview(), f"{folder}/preview")
     return run

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatwatch.filesystem import Location
 from beatwatch.layout import wide_schema
 from beatwatch.models import Model
 from beatwatch.operators.beats import labelled, pack, usable
@@ -35,6 +36,10 @@ TABLE_SCHEMAS = {
     "beat_windows": "window_id bigint, record_id bigint, start_sample int, n_samples int",
 }
 MODEL_TABLES = ("logistic_models", "forest_models", "mlp_models")
+LOG_TABLE = "topic_messages"
+
+_MIN_BYTES_PER_TASK = 128 * 2**10
+_BYTES_PER_ROW_GROUP = 64 * 2**20
 
 
 class Archive:
@@ -50,6 +55,27 @@ class Archive:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
+    def lines(self, name: str) -> DataFrame:
+        """A table of CSV lines, ready to be parsed on all cores."""
+        return self.on_all_cores(name, self.table(name))
+
+    def messages(self) -> DataFrame:
+        """The log as a table, ready to be decoded on all cores."""
+        return self.on_all_cores(LOG_TABLE, self.log.read())
+
+    def message_stream(self) -> DataFrame:
+        """The log as a stream, ready to be decoded on all cores."""
+        return self.on_all_cores(LOG_TABLE, self.log.subscribe())
+
+    def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal out the rows of a table that is too small to give each core a part, ahead of costly work on text.
+
+        Spark sizes tasks by compressed bytes and can't split a row group. A large table is left as it lies.
+        """
+        n_bytes, n_cores = Location(self.spark, self.path(name)).n_bytes(), self.spark.sparkContext.defaultParallelism
+        n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
+        return rows.repartition(n_tasks) if n_tasks > max(1, n_bytes // _BYTES_PER_ROW_GROUP) else rows
+
     def beats(self) -> DataFrame:
         """All stored beats in the packed layout."""
         return pack(self.table("beats"))
@@ -60,12 +86,12 @@ class Archive:
 
     def labelled_messages(self) -> DataFrame:
         """The log's valid messages that carry a label, decoded. Retries are kept."""
-        return labelled(valid_beats(self.log.read()))
+        return labelled(valid_beats(self.messages()))
 
     @property
     def log(self) -> TopicFolder:
         """The messages of all topics, to be read as a table or as a stream."""
-        return TopicFolder(self.spark, self.path("topic_messages"))
+        return TopicFolder(self.spark, self.path(LOG_TABLE))
 
     def logistic(self, name: str = LIVE_LOGISTIC) -> Model:
         return load_model(self.spark, self.path("logistic_models"), name)

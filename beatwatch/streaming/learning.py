@@ -48,7 +48,7 @@ def learn_online(
     def step(batch: DataFrame, batch_no: int) -> None:
         model = load_model(spark, model_path(folder, batch_no - 1)) if batch_no else initial
         with cached(predict(batch, model)) as scored:
-            compared = scored.withColumn("initial_score", initial.score(F.col("samples")))
+            compared = scored.withColumn("initial_score", initial.score())
             write_batch(compared.select(*schema.names), path, batch_no)
             save_model(spark, improve(model, labelled(scored), inertia_beats), model_path(folder, batch_no))
 
@@ -77,9 +77,8 @@ def improve(model: LogisticModel, scored: DataFrame, inertia_beats: int = INERTI
         return model
     _, n_beats, mean_error, mean, variance, covariance = np.array(sorted(moments)).T
 
-    span = model.scaling.span
-    per_unit = np.divide(1.0, span, out=np.zeros(len(span)), where=span != 0)
+    slope = model.scaling.slope
     rate = n_beats[0] / (n_beats[0] + inertia_beats) / _MAX_CURVATURE
-    change = -rate * covariance * per_unit / max(variance @ per_unit**2, _MIN_TOTAL_VARIANCE)
-    intercept_change = -rate * mean_error[0] - change @ ((mean - model.scaling.minimum) * per_unit)
+    change = -rate * covariance * slope / max(variance @ slope**2, _MIN_TOTAL_VARIANCE)
+    intercept_change = -rate * mean_error[0] - change @ model.scaling.of_beat(mean)
     return replace(model, coefficients=model.coefficients + change, intercept=model.intercept + intercept_change)

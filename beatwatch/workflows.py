@@ -53,7 +53,7 @@ class TrainingRun:
             F.count_if(F.col(LABEL) == INFARCTION).alias("total_positive"),
             F.count("reason").alias("total_rejected"),
         ).first()
-        score = self.model.score(F.col("samples")) if self.model else F.lit(DECISION_THRESHOLD)
+        score = self.model.score() if self.model else F.lit(DECISION_THRESHOLD)
         metrics = evaluation.evaluate(beats.labelled(self.checked).withColumn("score", score), ["split"])
         both_splits = listed_rows(self.checked.sparkSession, [(splits.TRAIN,), (splits.TEST,)], "split string")
         return with_all_groups(metrics, both_splits, ["n_rows", *OUTCOMES]).select(
@@ -92,7 +92,8 @@ def prepare_beat_files(
     study = stage(recordings.study_beats(signals, windows, subjects, length))
     portioned = splits.hold_out(study, ["window_id", "signal_id"])
     cohort = F.lit(list(COHORTS))[F.col(LABEL).cast("int")]
-    write_beat_files(beats.unpack(portioned.withColumn("cohort", cohort), length), folder, ["portion", "cohort"], length)
+    wide = beats.unpack(portioned.withColumn("cohort", cohort), length)
+    write_beat_files(wide, folder, ["portion", "cohort"], length)
     return portioned
 
 

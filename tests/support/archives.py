@@ -46,7 +46,8 @@ SCHEMAS = {
     ),
 }
 
-NOT_NUMBERS = ["", " ", "n/a", "NaN", "Inf", "-Infinity", "1e999", "1f", "2d", "0x1p3", "1 2", "0.4.1", "−0.2", "٣", "e"]
+NOT_NUMBERS = ["", " ", "n/a", "NaN", "Inf", "-Infinity", "1e999", "1f", "2d", "0x1p3"]
+NOT_NUMBERS += ["1 2", "0.4.1", "−0.2", "٣", "e"]
 ODD_NUMBERS = [" 0.5 ", "+.5", "1.", "-0.0", "5E-1", "1e-999", "000.25", "1.5"]
 LABEL_TEXTS = ["0", "1", "1.0", " 0 ", "1.000e+00", "-0", "1.7", "2", "-1", "yes", "", "1e30"]
 

@@ -39,8 +39,12 @@ class ForestModel:
 
     def score(self, samples: str = "samples") -> Column:
         """The probability of infarction for the named column of beats; null for a null beat."""
+        return kernels.score_column(samples, self.scorer)
+
+    @property
+    def scorer(self) -> kernels.Scorer:
         score_block = partial(kernels.forest_scores, self.trees)
-        return kernels.score_column(samples, self.scaling.minimum, self.scaling.span, score_block)
+        return kernels.Scorer(self.scaling.minimum, self.scaling.span, score_block)
 
     @cached_property
     def trees(self) -> kernels.Trees:

@@ -7,6 +7,7 @@ NumPy and PyArrow, but no copy of the package.
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,14 @@ MAX_MODEL_BYTES = 256 * 2**20
 BLOCK_ROWS = 384
 
 
+class Scorer(NamedTuple):
+    """All that a task needs of a model: its scaling, and a function from a matrix of scaled beats to their scores."""
+
+    minimum: np.ndarray
+    span: np.ndarray
+    score_block: Callable[[np.ndarray], np.ndarray]
+
+
 class Trees(NamedTuple):
     """A forest as arrays indexed by node. A leaf is its own child, so a beat that reaches it stays there."""
 
@@ -53,9 +62,7 @@ def scaled_blocks(samples: pa.Array, minimum: np.ndarray, span: np.ndarray) -> I
         yield block
 
 
-def score_column(
-    samples: str, minimum: np.ndarray, span: np.ndarray, score_block: Callable[[np.ndarray], np.ndarray]
-) -> Column:
+def score_column(samples: str, scorer: Scorer) -> Column:
     """Scale and score a column of beats block by block. A null beat has a null score."""
 
     @F.arrow_udf("double")
@@ -64,19 +71,30 @@ def score_column(
         scores = np.zeros(len(beats))
         if not absent.all():
             with np.errstate(over="ignore"):
-                scores[~absent] = np.concatenate(list(map(score_block, scaled_blocks(beats, minimum, span))))
+                blocks = scaled_blocks(beats, scorer.minimum, scorer.span)
+                scores[~absent] = np.concatenate([scorer.score_block(block) for block in blocks])
         return pa.array(scores, mask=absent)
 
     return score(samples)
 
 
+def logistic_scores(coefficients: np.ndarray, intercept: float, block: np.ndarray) -> np.ndarray:
+    return _sigmoid((block * coefficients).sum(axis=1) + intercept)
+
+
 def leaves_reached(trees: Trees, block: np.ndarray) -> np.ndarray:
     """The leaf in which each beat (row) ends in each tree (column). All descend one level per step."""
+    # The indexes are valid by construction, and clipping them is faster than checking them.
+    pick = partial(np.take, mode="clip")
     row_start = np.arange(len(block))[:, None] * block.shape[1]
     node = np.tile(trees.roots, (len(block), 1))
     for _ in range(trees.depth):
-        goes_right = block.take(row_start + trees.position.take(node)) > trees.threshold.take(node)
-        node = trees.children.take(2 * node + goes_right)
+        cell = pick(trees.position, node)
+        cell += row_start
+        goes_right = pick(block, cell) > pick(trees.threshold, node)
+        node *= 2
+        node += goes_right
+        node = pick(trees.children, node)
     return node
 
 

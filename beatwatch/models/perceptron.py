@@ -34,8 +34,12 @@ class PerceptronModel:
 
     def score(self, samples: str = "samples") -> Column:
         """The probability of infarction for the named column of beats; null for a null beat."""
+        return kernels.score_column(samples, self.scorer)
+
+    @property
+    def scorer(self) -> kernels.Scorer:
         score_block = partial(kernels.network_scores, self.matrices())
-        return kernels.score_column(samples, self.scaling.minimum, self.scaling.span, score_block)
+        return kernels.Scorer(self.scaling.minimum, self.scaling.span, score_block)
 
     def matrices(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's weight matrix and biases."""

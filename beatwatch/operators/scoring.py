@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.outcomes import is_positive, predicted_class
 from beatwatch.layout import LABEL
-from beatwatch.models import Model
+from beatwatch.models import LogisticModel, Model, kernels
 from beatwatch.operators.frames import compute_once
 from beatwatch.operators.ordered import running_totals
 
@@ -27,7 +27,12 @@ def predict(beats: DataFrame, model: Model) -> DataFrame:
 
 def score_side_by_side(beats: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Replace ``samples`` with a ``scores`` array that has each model's score. The beats are read once."""
-    scores = F.array(*(model.score() for model in models)).cast("array<double>")
+    if all(isinstance(model, LogisticModel) for model in models):
+        columns = [model.score() for model in models]
+    else:
+        # The beats go to Python anyway, where one more dot product costs next to nothing.
+        columns = [kernels.score_column("samples", model.scorer) for model in models]
+    scores = F.array(*columns).cast("array<double>")
     return compute_once(beats.withColumn("scores", scores).drop("samples"), "scores")
 
 

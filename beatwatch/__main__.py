@@ -1,4 +1,4 @@
-"""``python -m beatwatch``, and the file to give to ``spark-submit``."""
+"""``python -m beatwatch``."""
 
 from beatwatch.cli import main
 

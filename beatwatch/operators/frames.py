@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,12 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 class TimeSpan(NamedTuple):
-    """Two constant timestamps. Being constants, they prune folders and row groups when used in a filter."""
+    """A stretch of time with both ends included."""
+
+    start: datetime
+    end: datetime
+
+    def touches(self, utc_day: date) -> bool:
+        return self.start.date() <= utc_day <= self.end.date()
 
-    start: Column
-    end: Column
+    def overlaps(self, start: str, end: str) -> Column:
+        """A filter on two timestamp columns. It compares them with constants, so a scan can skip row groups."""
+        return (F.col(end) >= self.start) & (F.col(start) <= self.end)
 
 
 def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -57,11 +67,11 @@ def with_all_groups(report: DataFrame, groups: DataFrame, counts: Sequence[str])
 
 
 def time_span(rows: DataFrame, start: str, end: str) -> TimeSpan | None:
-    """From the least ``start`` to the greatest ``end``; None without rows."""
+    """From the least ``start`` to the greatest ``end``, in UTC; None without rows."""
     first, last = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).first()
     if first is None:
         return None
-    return TimeSpan(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return TimeSpan(_EPOCH + timedelta(microseconds=first), _EPOCH + timedelta(microseconds=last))
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from beatwatch.functions.numbers import (
 )
 from beatwatch.functions.payloads import to_payload, topic_of
 from beatwatch.functions.waveform import count_missing
-from beatwatch.layout import BEAT_LENGTH, CLASSES, LABEL, sample_columns, wide_schema
+from beatwatch.layout import BEAT_LENGTH, CLASSES, INFARCTION, LABEL, sample_columns, wide_schema
 from beatwatch.operators.frames import compute_once
 from beatwatch.operators.joins import join_lookup
 from beatwatch.workspace import checkpoint
@@ -83,6 +83,17 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def count_checked(checked: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Count the beats, positive beats and rejects of ``check_by_position``; ``sample_sum`` is a control total."""
+    beat_sum = F.aggregate("samples", F.lit(0.0), lambda total, value: total + value)
+    return checked.groupBy(*by).agg(
+        F.count(LABEL).alias("n_loaded"),
+        F.count_if(F.col(LABEL) == INFARCTION).alias("n_positive"),
+        F.count("reason").alias("n_rejected"),
+        F.coalesce(F.sum(beat_sum), F.lit(0.0)).alias("sample_sum"),
+    )
+
+
 def type_by_name(lines: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     """Read every line after the header by that header's names, adding ``samples``, ``n_null`` and ``label``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwatch.layout import COHORTS, HEALTHY
 from beatwatch.operators import beats, lines, messages
 from beatwatch.sources import csv_files
 from beatwatch.sources.archive import Archive
@@ -48,23 +49,17 @@ def csv_export_cohorts(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def csv_incremental_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Restore the training files in two deliveries, run the loader after each, and account for every file."""
+    """Restore the training files cohort by cohort, run the loader after each delivery, and account for every file."""
     folder = output_folder(spark, output, "incremental-load")
     archived = Archive(spark, data_dir).table("training_lines")
-    source = csv_files.source_key(F.col("file_name"))
-    comes_first = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
-    for delivery in (comes_first, ~comes_first):
+    is_normal = F.col("cohort") == COHORTS[HEALTHY]
+    for delivery in (is_normal, ~is_normal):
         csv_files.restore_files(archived.where(delivery), f"{folder}/landing")
         loaded = ingestion.load_csv_files(csv_files.stream_text(spark, f"{folder}/landing"), folder).catch_up()
 
-    per_source = loaded.groupBy(csv_files.folder_value(F.col("file_name"), "source").alias("source")).agg(
-        F.count("label").alias("n_loaded"),
-        F.sum("label").alias("n_positive"),
-        F.count("reason").alias("n_rejected"),
-        F.sum(F.aggregate("samples", F.lit(0.0), lambda total, value: total + value)).alias("sample_sum"),
-    )
-    names = archived.select("file_name").distinct().withColumn("source", source)
-    return names.join(per_source, "source").drop("source").fillna(0)
+    traced = loaded.withColumn("source", csv_files.folder_value(F.col("file_name"), "source"))
+    names = archived.select("file_name").distinct().withColumn("source", csv_files.source_key(F.col("file_name")))
+    return names.join(lines.count_checked(traced, ["source"]), "source").drop("source")
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from beatwatch.filesystem import Location
 from beatwatch.layout import BEAT_LENGTH, wide_columns, wide_schema
 from beatwatch.operators.frames import union_all
 from beatwatch.operators.joins import join_lookup
+from beatwatch.sources.writers import adding, replacing
 from beatwatch.workspace import stage
 
 LINE_COLUMNS = ("file_name", "line_no", "cohort", "line_text")
@@ -64,8 +65,7 @@ def number_lines(rows: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def write_beat_files(wide: DataFrame, folder: str, by: Sequence[str], length: int = BEAT_LENGTH) -> None:
     """Write wide beats under the standard header, in a subfolder per value of ``by``, replacing earlier files."""
-    writer = wide.select(*by, *wide_columns(length)).write.partitionBy(*by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").csv(folder, header=True)
+    replacing(wide.select(*by, *wide_columns(length)), folder, by).csv(folder, header=True)
 
 
 def read_beat_files(spark: SparkSession, folder: str, by: Sequence[str], length: int = BEAT_LENGTH) -> DataFrame:
@@ -89,15 +89,12 @@ def restore_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PE
         .join(keyed.where(is_header).select("source", "line_text"), "source", "left")
         .fillna("", "line_text")
     )
-    (
+    in_order = (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition(*part_key)
         .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
-        .select(*part_key, "line_text")
-        .write.mode("append")
-        .partitionBy(*part_key)
-        .text(landing)
     )
+    adding(in_order.select(*part_key, "line_text"), part_key).text(landing)
 
 
 def source_key(file_name: Column) -> Column:

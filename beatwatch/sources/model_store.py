@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from beatwatch.filesystem import Location
 from beatwatch.models import ForestModel, LogisticModel, Model, PerceptronModel, Scaling
 from beatwatch.models.mllib import from_stages
+from beatwatch.sources.writers import replacing
 
 MAX_MODELS = 64
 
+_MLLIB_FOLDERS = ("metadata", "stages")
+
 # The columns of all kinds of model. A table lacks, or leaves null, those of the other kinds.
 _MODEL_SCHEMA = """
     model_name string, feature_min array<double>, feature_max array<double>,
@@ -36,12 +39,12 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         "feature_max": [model.scaling.maximum],
         **_classifier_columns(model),
     }
-    spark.createDataFrame(pa.table(row)).write.mode("overwrite").parquet(path)
+    replacing(spark.createDataFrame(pa.table(row)), path, also_replaces=_MLLIB_FOLDERS).parquet(path)
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
     """Load the model of a model folder, or the one called ``name`` from a table of models."""
-    if Location(spark, f"{path}/stages").exists():
+    if all(Location(spark, f"{path}/{folder}").exists() for folder in _MLLIB_FOLDERS):
         return from_stages(spark, name or path.rstrip("/").rpartition("/")[2], PipelineModel.load(path))
     rows = spark.read.schema(_MODEL_SCHEMA).parquet(path)
     found = _collect_models(rows.where(F.col("model_name") == name) if name else rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,19 +14,19 @@ from pyspark.sql.types import StructType
 from beatwatch.filesystem import Location
 from beatwatch.functions.times import utc_day
 from beatwatch.operators.frames import TimeSpan, cached, no_rows, time_span
+from beatwatch.sources.writers import adding, is_complete, replacing
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier table, and return what the table now holds."""
-    writer = rows.write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    replacing(rows, path, partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` unless an earlier run completed the table, and return what the table holds."""
-    if not _is_complete(rows.sparkSession, path):
-        _write_marked(rows, path)
+    if not is_complete(rows.sparkSession, path):
+        replacing(rows, path).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -60,12 +61,14 @@ class SendTable:
         self.schema = schema
 
     def read(self, sent: TimeSpan | None = None) -> DataFrame:
-        """All rows, or those sent within a span, for which only the folders of its days are opened."""
-        rows = read_table(self.spark, self.path, StructType(list(self.schema)).add("sent_day", "date"))
-        if sent:
-            in_days = F.col("sent_day").between(utc_day(sent.start), utc_day(sent.end))
-            rows = rows.where(in_days & F.col("sent_at").between(sent.start, sent.end))
-        return rows.drop("sent_day")
+        """All rows, or those sent within a span, for which only the folders of its days are even listed."""
+        names = (entry.name for entry in Location(self.spark, self.path).entries())
+        days = [name.removeprefix("sent_day=") for name in names if name.startswith("sent_day=")]
+        folders = [f"{self.path}/sent_day={day}" for day in days if not sent or sent.touches(date.fromisoformat(day))]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.where(sent.overlaps("sent_at", "sent_at")) if sent else rows
 
     def add_unseen(self, sends: DataFrame) -> None:
         """Append those of these distinct sends that the table lacks."""
@@ -78,7 +81,7 @@ class SendTable:
 
     def _append(self, sends: DataFrame) -> None:
         rows = sends.select(*self.schema.names, utc_day(F.col("sent_at")).alias("sent_day"))
-        rows.write.mode("append").partitionBy("sent_day").parquet(self.path)
+        adding(rows, ["sent_day"]).parquet(self.path)
 
 
 class _Version(NamedTuple):
@@ -95,7 +98,7 @@ class KeyedTable:
 
     Parquet files can't be changed in place, so a version is a new folder: usually just the changed rows, and
     every ``snapshot_every`` versions the whole table, which bounds what a reader has to combine. A version
-    counts only once it is completely written, and writing the same number again replaces it.
+    counts only once it is completely written, and the latest one can be written again.
     """
 
     def __init__(
@@ -150,7 +153,7 @@ class KeyedTable:
         in_force: list[_Version] = []
         for version in sorted((_Version(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
             wanted = before is None or version.number < before
-            if wanted and _is_complete(self.spark, self._folder(version)):
+            if wanted and is_complete(self.spark, self._folder(version)):
                 in_force.insert(0, version)
                 if version.is_snapshot:
                     break
@@ -165,7 +168,9 @@ class KeyedTable:
         return stored.withColumn("row_age", F.row_number().over(newest_first)).where("row_age = 1 AND NOT row_deleted")
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
-        _write_marked(rows, self._folder(version))
+        if self.next_version() > version.number + 1:
+            raise RuntimeError(f"{self.path} is already past version {version.number}; was its writer's progress lost?")
+        replacing(rows, self._folder(version)).parquet(self._folder(version))
         self._written.add(version)
 
     def _discard_own_versions(self, before: int) -> None:
@@ -178,14 +183,5 @@ class KeyedTable:
         return f"{self.path}/{version.folder}"
 
 
-def _write_marked(rows: DataFrame, path: str) -> None:
-    """Write a folder with the marker that ``_is_complete`` looks for, also where a cluster has turned it off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("overwrite").parquet(path)
-
-
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    return Location(spark, f"{path}/_SUCCESS").exists()
-
-
 def _stamped(rows: DataFrame, version: int, *, deleted: bool) -> DataFrame:
     return rows.withColumns({"row_version": F.lit(version).cast("bigint"), "row_deleted": F.lit(deleted)})

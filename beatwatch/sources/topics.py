@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatwatch.filesystem import Location
 from beatwatch.layout import TOPICS
+from beatwatch.sources.writers import adding
 
 PARTITION_KEY = ("topic", "partition_no")
 MESSAGE_KEY = (*PARTITION_KEY, "msg_offset")
@@ -54,7 +55,7 @@ class TopicFolder:
 
     def append(self, logged: DataFrame) -> None:
         """Add messages from another log, keeping their offsets and times."""
-        logged.select(*MESSAGE_COLUMNS).write.mode("append").partitionBy("topic").parquet(self.path)
+        adding(logged.select(*MESSAGE_COLUMNS), ["topic"]).parquet(self.path)
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages logged so far, of these topics or of all."""

@@ -6,10 +6,11 @@ resumes it, and the two can't get out of step by one being reused without the ot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from beatwatch.sources.tables import KeyedTable, read_table
@@ -19,11 +20,17 @@ BATCH_INTERVAL_SECONDS = 2.0
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream with its sink. ``output`` reads what the sink holds at that moment."""
+    """A stream with its sink. ``output`` reads what the sink holds at that moment.
 
+    Each state partition writes files in every batch, even when empty. A job with few groups therefore sets
+    ``max_state_partitions`` rather than inherit a partition count that is meant for large shuffles.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     output: Callable[[], DataFrame]
+    max_state_partitions: int | None = None
 
     def start(self, interval_seconds: float = BATCH_INTERVAL_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, starting a batch at most once per interval."""
@@ -38,7 +45,8 @@ class StreamJob:
         return self._finish(self.start(interval_seconds), StreamingQuery.processAllAvailable)
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with _at_most_partitions(self.spark, self.max_state_partitions):
+            return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def _finish(self, query: StreamingQuery, wait: Callable[[StreamingQuery], object]) -> DataFrame:
         try:
@@ -50,23 +58,40 @@ class StreamJob:
 
 def appending(stream: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append each row exactly once to the Parquet table ``<folder>/<table>``."""
-    path = f"{folder}/{table}"
+    spark, path = stream.sparkSession, f"{folder}/{table}"
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return StreamJob(writer, folder, lambda: read_table(stream.sparkSession, path, stream.schema))
+    return StreamJob(spark, writer, folder, lambda: read_table(spark, path, stream.schema))
 
 
-def upserting(aggregated: DataFrame, folder: str, table: str, key: Sequence[str]) -> StreamJob:
+def upserting(
+    aggregated: DataFrame, folder: str, table: str, key: Sequence[str], max_state_partitions: int | None = None
+) -> StreamJob:
     """Keep the current row of each group of a streaming aggregation in the table ``<folder>/<table>``.
 
     The aggregation's state is rolled back with a failed batch, so a repeated batch writes the same rows again.
     """
     current = KeyedTable(aggregated.sparkSession, f"{folder}/{table}", aggregated.schema, key)
-    writer = aggregated.writeStream.outputMode("update")
-    return StreamJob(writer.foreachBatch(lambda rows, batch_no: current.merge(batch_no, rows)), folder, current.read)
+    writer = aggregated.writeStream.foreachBatch(lambda rows, batch_no: current.merge(batch_no, rows))
+    return StreamJob(aggregated.sparkSession, writer.outputMode("update"), folder, current.read, max_state_partitions)
 
 
 def per_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], output: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch and its number to ``handle``, which must tolerate getting the last one again."""
-    return StreamJob(stream.writeStream.foreachBatch(handle), folder, output)
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder, output)
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
+    """Lower the session's shuffle partitions for a moment. A query that starts meanwhile keeps that number."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    if limit is None or int(usual) <= limit:
+        yield
+        return
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

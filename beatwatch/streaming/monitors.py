@@ -24,6 +24,7 @@ from beatwatch.streaming.serving import REJECTED, SCORED, score_messages
 ALL_TOPICS = "all"
 LATE_AFTER_MS = 60_000
 
+_STATE_PARTITIONS = 8
 _QUANTILE_ACCURACY = 1000
 # Exact up to 16,384 subjects in an hour, and with a standard error of 0.8% beyond.
 _SUBJECT_SKETCH_BITS = 14
@@ -45,7 +46,7 @@ def running_metrics(messages: DataFrame, model: Model, folder: str) -> StreamJob
         )
         .withColumns(ratios())
     )
-    job = upserting(per_topic, folder, "metrics", ["topic"])
+    job = upserting(per_topic, folder, "metrics", ["topic"], _STATE_PARTITIONS)
 
     def with_total() -> DataFrame:
         topics = job.output()
@@ -72,7 +73,7 @@ def sliding_positive_rate(
             F.avg("score").alias("mean_score"),
         )
     )
-    return upserting(windows, folder, "windows", ["topic", "window_start"])
+    return upserting(windows, folder, "windows", ["topic", "window_start"], _STATE_PARTITIONS)
 
 
 def range_drift(messages: DataFrame, model: Model, folder: str) -> StreamJob:
@@ -91,7 +92,7 @@ def range_drift(messages: DataFrame, model: Model, folder: str) -> StreamJob:
             F.avg(value).alias("mean_value"),
         )
     )
-    return upserting(drift, folder, "drift", ["sent_day", "sample_no"])
+    return upserting(drift, folder, "drift", ["sent_day", "sample_no"], _STATE_PARTITIONS)
 
 
 def active_subjects(messages: DataFrame, folder: str) -> StreamJob:
@@ -102,7 +103,7 @@ def active_subjects(messages: DataFrame, folder: str) -> StreamJob:
         F.count_if(F.col("subject_id").isNull()).alias("n_anonymous"),
         F.theta_sketch_estimate(subjects).alias("n_subjects"),
     )
-    return upserting(activity, folder, "activity", ["hour_start"])
+    return upserting(activity, folder, "activity", ["hour_start"], _STATE_PARTITIONS)
 
 
 def delivery_delay(messages: DataFrame, folder: str, late_after_ms: int = LATE_AFTER_MS) -> StreamJob:
@@ -120,4 +121,4 @@ def delivery_delay(messages: DataFrame, folder: str, late_after_ms: int = LATE_A
             quantiles[1].alias("p95_delay_ms"),
         )
     )
-    return upserting(delays, folder, "delays", ["topic", "hour_start"])
+    return upserting(delays, folder, "delays", ["topic", "hour_start"], _STATE_PARTITIONS)

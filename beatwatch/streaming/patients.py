@@ -136,5 +136,5 @@ def _stored_within(table: KeyedTable, batch_no: int, reach: DataFrame) -> DataFr
     """The stretches, as they were before this batch, that overlap their subject's row of ``reach``."""
     stored = table.read(before=batch_no)
     if span := time_span(reach, "started_at", "ended_at"):
-        stored = stored.where((F.col("ended_at") >= span.start) & (F.col("started_at") <= span.end))
+        stored = stored.where(span.overlaps("started_at", "ended_at"))
     return stretches.overlapping(stored, reach)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from beatwatch.session import build_session
 from beatwatch.workspace import SHARED_FOLDER_SETTING
-from tests.support import archives
+from tests.support import LARGE_DATA_SETTINGS, archives
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -49,9 +49,8 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Makes small data take the paths of large data: many partitions, and no lookup fits a broadcast."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in LARGE_DATA_SETTINGS.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -1 +1,7 @@
 """Test data, comparisons and slow but plain versions of the computations."""
+
+# Make small data take the paths of large data: many partitions, and no lookup that fits a broadcast.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}

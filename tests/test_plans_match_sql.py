@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns just that, on the sample archive and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatwatch.plans import (
@@ -20,6 +22,7 @@ from beatwatch.plans import (
     system,
     system_sql,
 )
+from tests.support import LARGE_DATA_SETTINGS
 from tests.support.compare import assert_matches_sql
 
 JOBS_WITH_SQL = {
@@ -79,6 +82,27 @@ JOBS_WITH_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts the selected comparisons several at a time: on tables this small, a job mostly plans and waits."""
+    like_a_cluster = spark.newSession()
+    for key, value in LARGE_DATA_SETTINGS.items():
+        like_a_cluster.conf.set(key, value)
+
+    def compare(job, session, archive):
+        assert_matches_sql(job(session, archive), JOBS_WITH_SQL[job], archive)
+
+    def submit(job, archive_name):
+        session = like_a_cluster if archive_name == "awkward" else spark
+        return pool.submit(compare, job, session, request.getfixturevalue(f"{archive_name}_archive"))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(params["job"], params["archive_name"]): submit(**params) for params in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_SQL, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, any_archive, job):
-    assert_matches_sql(job(spark, any_archive), JOBS_WITH_SQL[job], any_archive)
+@pytest.mark.parametrize("archive_name", ["sample", "awkward", "empty"])
+def test_job_returns_what_its_sql_states(comparisons, job, archive_name):
+    comparisons[job, archive_name].result()

@@ -28,7 +28,7 @@ def assert_a_fifth_of_each_class_is_replayed(rows):
 
 def test_beat_files_hold_exactly_the_study_beats(spark, any_archive, tmp_path):
     (tmp_path / "portion=replay" / "cohort=normal").mkdir(parents=True)
-    (tmp_path / "portion=replay" / "cohort=normal" / "earlier.csv").write_text("left by an earlier run")
+    (tmp_path / "portion=replay" / "cohort=normal" / "part-earlier.csv").write_text("left by an earlier run")
 
     prepared = preparation.prepare_beat_files(spark, any_archive, output=str(tmp_path))
     assert_matches_sql(prepared.drop("portion"), preparation_sql.STUDY_BEATS, any_archive)

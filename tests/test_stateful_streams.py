@@ -133,6 +133,15 @@ def test_active_subjects_are_exact_while_they_are_few(spark, any_archive):
     assert_same_rows(monitoring.stream_active_subjects(spark, any_archive), expected)
 
 
+def test_a_monitor_keeps_few_state_partitions_and_leaves_the_session_as_it_was(
+    spark, awkward_archive, tmp_path, configure
+):
+    configure("spark.sql.shuffle.partitions", 500)
+    monitoring.stream_active_subjects(spark, awkward_archive, output=str(tmp_path))
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_many_subjects_are_estimated_closely_and_never_counted_again(feed, tmp_path):
     def after(subject_ids, sent_at=MIDNIGHT):
         feed.deliver([(NORMAL, 0, 0, subject_id, sent_at, sent_at, None) for subject_id in subject_ids])

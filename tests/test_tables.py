@@ -1,5 +1,6 @@
 """Tables that are updated in versions, and the shared folder for intermediate results."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwatch import workflows, workspace
-from beatwatch.operators.frames import listed_rows
+from beatwatch.operators.frames import TimeSpan, listed_rows
 from beatwatch.plans import scoring, scoring_sql
 from beatwatch.sources.archive import Archive
-from beatwatch.sources.tables import KeyedTable
+from beatwatch.sources.tables import KeyedTable, SendTable, replace_table
+from tests.support.archives import MIDNIGHT
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
 SCHEMA = "key int, value string"
@@ -59,6 +61,40 @@ def test_a_failed_version_is_invisible_and_can_be_written_again(open_table, rows
     assert_same_rows(table.read(before=1), [(1, "old")])
 
 
+def test_a_writer_that_lost_its_progress_cannot_rewrite_history(open_table, rows):
+    for version in range(2):
+        open_table().merge(version, rows((1, f"version {version}")))
+    with pytest.raises(RuntimeError, match="already past version 0"):
+        open_table().merge(0, rows((1, "starting over")))
+
+
+def test_what_a_crashed_append_left_behind_is_never_published(spark, tmp_path):
+    sends = listed_rows(spark, [(b"a", MIDNIGHT), (b"b", MIDNIGHT)], "send_id binary, sent_at timestamp")
+    leftover = tmp_path / "_temporary" / "0" / "task_1_0000_m_000000" / f"sent_day={MIDNIGHT.date()}"
+    sends.write.parquet(str(leftover))
+    table = SendTable(spark, str(tmp_path), sends.schema)
+    table.add_unseen(sends)
+    assert_same_rows(table.read(), sends)
+
+
+def test_only_the_days_of_a_span_are_read(spark, tmp_path):
+    instants = [MIDNIGHT + timedelta(days=days, microseconds=micros) for days in range(3) for micros in (-1, 0, 1)]
+    sends = listed_rows(spark, [(str(at).encode(), at) for at in instants], "send_id binary, sent_at timestamp")
+    table = SendTable(spark, str(tmp_path), sends.schema)
+    table.add_unseen(sends)
+    within = table.read(TimeSpan(instants[2], instants[4]))
+    assert_same_rows(within.select("sent_at"), [(at,) for at in instants[2:5]])
+    assert {path.split("/")[-2] for path in within.inputFiles()} == {"sent_day=2025-03-04", "sent_day=2025-03-05"}
+
+
+def test_a_folder_with_other_files_is_not_replaced(rows, tmp_path):
+    (tmp_path / "notes.txt").write_text("somebody's work")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            replace_table(rows((1, "a")), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "somebody's work"
+
+
 def test_merging_the_same_results_again_changes_nothing(spark, awkward_archive, tmp_path):
     archive = Archive(spark, awkward_archive)
     scoring.rescore_log_merge(spark, awkward_archive, output=str(tmp_path))

@@ -28,6 +28,11 @@ def to_payload(fields: Column) -> Column:
     return F.to_json(fields).cast("binary")
 
 
+def payload_fields(payload: Column) -> Column:
+    """The inverse of ``to_payload``: all names and values, unchecked."""
+    return F.from_json(payload.cast("string"), "map<string, string>")
+
+
 def parse_payload(payload: Column, length: int) -> Column:
     """The wide layout's fields as a struct of texts; of a repeated name the last value counts.
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from beatwatch.functions.arrays import column_array, standard_header
 from beatwatch.functions.numbers import (
     all_finite,
-    finite_elements,
     finite_or_null,
     first_not_finite,
     first_null,
     parse_doubles,
     parse_whole_number,
 )
-from beatwatch.functions.payloads import is_one_object, parse_payload, send_id, to_payload, topic_of
+from beatwatch.functions.payloads import is_one_object, parse_payload, payload_fields, send_id, to_payload, topic_of
 from beatwatch.layout import BEAT_LENGTH, CLASSES, LABEL, sample_columns
 from beatwatch.operators.frames import compute_once
 
@@ -67,10 +66,23 @@ def decode(messages: DataFrame, length: int = BEAT_LENGTH, *, strict: bool = Fal
     return compute_once(checked.select(*messages.columns, *verdict, "reason"), *verdict, "reason")
 
 
-def decode_unchecked(messages: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
-    """Add whatever ``samples`` and whole-number ``label`` each payload holds, with null for the rest."""
-    samples = finite_elements(F.col("samples")).alias("samples")
-    return _with_fields(messages, length).select(*messages.columns, samples, LABEL)
+def read_back(encoded: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
+    """Add the ``n_fields``, ``samples`` and ``label`` that payloads made by ``encode`` hold, valid or not.
+
+    The last two are null unless a payload has exactly the standard names in their order.
+    """
+    fields, texts = F.col("fields"), F.col("texts")
+    return (
+        encoded.withColumn("fields", payload_fields(F.col("payload")))
+        .select(
+            *encoded.columns,
+            F.size(fields).alias("n_fields"),
+            F.when(F.map_keys(fields) == standard_header(length), F.map_values(fields)).alias("texts"),
+        )
+        .withColumn("samples", parse_doubles(F.slice(texts, 1, length)))
+        .withColumn(LABEL, parse_whole_number(texts[length]))
+        .drop("texts")
+    )
 
 
 def valid_beats(messages: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
@@ -90,7 +102,7 @@ def with_send_id(messages: DataFrame) -> DataFrame:
 
 def list_fields(messages: DataFrame) -> DataFrame:
     """Add each payload's ``field_names`` in code point order, and its ``field_values`` in the same order."""
-    fields = F.sort_array(F.map_entries(F.from_json(F.col("payload").cast("string"), "map<string, string>")))
+    fields = F.sort_array(F.map_entries(payload_fields(F.col("payload"))))
     return messages.withColumn("fields", fields).select(
         *messages.columns, F.col("fields.key").alias("field_names"), F.col("fields.value").alias("field_values")
     )

@@ -66,8 +66,7 @@ def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every stored beat as a message, and show what the payload decodes to."""
     archive = Archive(spark, data_dir)
     encoded = messages.encode(archive.on_all_cores("beats", archive.beats())).select("beat_id", "topic", "payload")
-    n_fields = F.array_size(F.json_object_keys(F.col("payload").cast("string")))
-    return messages.decode_unchecked(encoded.withColumn("n_fields", n_fields))
+    return messages.read_back(encoded)
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

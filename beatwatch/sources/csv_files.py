@@ -19,7 +19,7 @@ from beatwatch.sources.writers import adding, replacing
 from beatwatch.workspace import stage
 
 LINE_COLUMNS = ("file_name", "line_no", "cohort", "line_text")
-LINES_PER_PART = 100_000
+LINES_PER_PART = 50_000
 
 _BLOCK_KEY = ("file_name", "block_start")
 

@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from beatwatch import workflows
 from beatwatch.operators import evaluation, lines, scoring, selection, splits
 from beatwatch.operators.frames import listed_rows
-from beatwatch.operators.training import Forest, Logistic, Perceptron
+from beatwatch.operators.training import Forest, Logistic, Perceptron, TrainingSet
 from beatwatch.plans import ingestion_sql, system, system_sql, training
 from beatwatch.sources.archive import Archive
 from beatwatch.sources.model_store import load_model
@@ -141,6 +142,23 @@ def test_the_listed_weights_make_a_network_that_separates_the_beats(spark, sampl
     assert plain.roc_auc(plain.network_scores(rows, scaled), labels) > 0.97
 
 
+def test_shards_train_on_every_beat_within_the_iterations_and_hold_on_the_messages(spark, sample_archive, monkeypatch):
+    archive, mllib_fit, turns = Archive(spark, sample_archive), MultilayerPerceptronClassifier.fit, []
+
+    def recorded_fit(estimator, rows):
+        turns.append((estimator.getMaxIter(), [row.beat_id for row in rows.select("beat_id").collect()]))
+        return mllib_fit(estimator, rows)
+
+    monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", recorded_fit)
+    beats = TrainingSet.of(archive.usable_beats(), keep=["beat_id"])
+    model = beats.fit(Perceptron(hidden=(16,), max_iterations=80, min_beats_per_shard=800))
+
+    trained_on = [beat_id for _, beat_ids in turns for beat_id in beat_ids]
+    assert [iterations for iterations, _ in turns] == [26] * 3
+    assert len(trained_on) == len(set(trained_on)) == beats.n_beats
+    assert evaluation.evaluate(scoring.predict(archive.labelled_messages(), model)).first().roc_auc > 0.85
+
+
 def test_each_fold_is_scored_as_by_a_model_scaled_and_fitted_without_it(spark, sample_archive):
     rows = records(training.cross_validate_by_subject(spark, sample_archive))
     stored = {row["beat_id"]: [row[name] for name in NAMES] for row in read_rows(sample_archive, "beats")}

@@ -14,12 +14,13 @@ from beatwatch import workflows
 from beatwatch.layout import BEAT_LENGTH, TOPICS
 from beatwatch.models import LogisticModel, Model
 from beatwatch.operators.lines import to_messages
+from beatwatch.operators.scoring import PREVIEW_ROWS
 from beatwatch.operators.training import CLASSIFIERS
 from beatwatch.plans.catalogue import JOBS
 from beatwatch.session import LARGE_STATE_SETTINGS, build_session
 from beatwatch.sources import csv_files
 from beatwatch.sources.model_store import load_model
-from beatwatch.sources.tables import replace_table
+from beatwatch.sources.tables import KeyedTable, replace_table
 from beatwatch.sources.topics import KafkaTopics, TopicFolder, Topics
 from beatwatch.streaming import ingestion, lag, learning, monitors, patients, serving
 from beatwatch.streaming.jobs import BATCH_INTERVAL_SECONDS, StreamJob
@@ -99,6 +100,12 @@ def watch(options: Namespace) -> None:
     _run_stream(job, options)
 
 
+def show(options: Namespace) -> None:
+    """Print the current rows of a table that is updated in place, such as the episodes or the metrics."""
+    table = KeyedTable.open(_spark(), options.table)
+    table.read().orderBy(*table.key).show(options.rows, truncate=False)
+
+
 def learn(options: Namespace) -> None:
     """Serve a logistic regression that goes on learning from the labels on the topics."""
     model = _model(options)
@@ -267,6 +274,10 @@ def _parser() -> ArgumentParser:
     watch_command.add_argument("table", choices=[*_WATCHES_WITH_MODEL, *_WATCHES_WITHOUT_MODEL])
     _model_options(watch_command, required=False)
 
+    show_command = command("show", show)
+    show_command.add_argument("table", help="the table's folder, inside the --output of the command that keeps it")
+    show_command.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+
     command("learn", learn, _consumer_options, _model_options)
 
     job_command = command("job", run_job)

@@ -77,6 +77,9 @@ def time_span(rows: DataFrame, start: str, end: str) -> TimeSpan | None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so a lost partition is computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -29,10 +29,18 @@ def join_lookup(
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark the lookup for broadcast if it is measured to be small. For joins to streams, which can't be salted."""
+    """Mark the lookup for broadcast if it is measured to be small."""
     return F.broadcast(lookup) if measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
 
 
+def matching(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table, unique in ``key``, that a stream's batch mentions.
+
+    While the batch is small the table is only scanned, so a batch doesn't pay for shuffling all of it.
+    """
+    return table.join(broadcast_if_small(batch.select(key).distinct()), key, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge the saved models on labelled beats."""
+"""Measure the saved models on labelled beats."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from beatwatch.sources.archive import Archive
 from beatwatch.sources.tables import replace_table
 from beatwatch.sources.topics import MESSAGE_KEY
 from beatwatch.streaming import ingestion
-from beatwatch.workspace import output_folder
+from beatwatch.workspace import empty_output_folder, output_folder
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def csv_export_cohorts(spark: SparkSession, data_dir: str, *, output: str | None
 
 def csv_incremental_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Restore the training files cohort by cohort, run the loader after each delivery, and account for every file."""
-    folder = output_folder(spark, output, "incremental-load")
+    folder = empty_output_folder(spark, output, "incremental-load")
     archived = Archive(spark, data_dir).table("training_lines")
     is_normal = F.col("cohort") == COHORTS[HEALTHY]
     for delivery in (is_normal, ~is_normal):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch.sources.archive import Archive
 from beatwatch.streaming import lag, learning, monitors, patients, replay
-from beatwatch.workspace import output_folder
+from beatwatch.workspace import empty_output_folder, output_folder
 
 
 def stream_early_warnings(
@@ -70,7 +70,7 @@ def stream_online_learning(
     spark: SparkSession, data_dir: str, *, output: str | None = None, messages_per_batch: int | None = None
 ) -> DataFrame:
     """Replay the log as it arrived through a model that learns from each batch after scoring it."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "learning")
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "learning")
     stream = replay.in_arrival_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
     return learning.learn_online(stream, archive.logistic(), folder).catch_up()
 
@@ -79,6 +79,6 @@ def stream_scoring_lag(
     spark: SparkSession, data_dir: str, *, output: str | None = None, messages_per_batch: int | None = None
 ) -> DataFrame:
     """Work the log off in batches, and report per topic and batch how far behind scoring was and who waited."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "lag")
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "lag")
     stream = replay.in_arrival_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
     return lag.lag_report(archive.log.read(), lag.serve_with_progress(stream, archive.logistic(), folder).catch_up())

@@ -13,7 +13,7 @@ from beatwatch.sources.model_store import load_model, save_model
 from beatwatch.sources.topics import MESSAGE_KEY, TopicFolder
 from beatwatch.streaming import replay, serving
 from beatwatch.streaming.jobs import BATCH_INTERVAL_SECONDS
-from beatwatch.workspace import output_folder
+from beatwatch.workspace import empty_output_folder, output_folder
 
 _VERDICT = ("label", "prediction", "score")
 
@@ -38,7 +38,7 @@ def serve_mlp_stream(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def serve_after_restart(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Serve the first half of the log, stop, let the rest arrive, and resume. Every message is handled once."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "serving")
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "serving")
     log, model, topics = archive.log.read(), archive.logistic(), TopicFolder(spark, f"{folder}/topics")
     before_stop = replay.first_half(log)
     for run_no, delivery in enumerate((before_stop, ~before_stop), start=1):
@@ -51,7 +51,7 @@ def serve_model_rollover(
     spark: SparkSession, data_dir: str, *, output: str | None = None, changed_at: datetime = MODEL_CHANGED_AT
 ) -> DataFrame:
     """Serve the prior model up to the change, stop, replace it in its folder with the live one, and resume."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "serving")
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "serving")
     log, topics, model_path = archive.log.read(), TopicFolder(spark, f"{folder}/topics"), f"{folder}/model"
     before_change = F.col("arrived_at") < changed_at
     for model_name, delivery in ((PRIOR_LOGISTIC, before_change), (LIVE_LOGISTIC, ~before_change)):
@@ -70,7 +70,7 @@ def serve_rate_limited(
     interval_seconds: float = BATCH_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Work the log off as a backlog in paced batches, by default of a quarter of it at most."""
-    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "serving")
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "serving")
     backlog = replay.in_offset_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
     results = serving.serve_numbered(backlog, archive.logistic(), folder).drain(interval_seconds)
     return results.select(*MESSAGE_KEY, "prediction", "score", "batch_no")

@@ -14,8 +14,11 @@ from pyspark.sql.types import StructType
 from beatwatch.filesystem import Location
 from beatwatch.functions.times import utc_day
 from beatwatch.operators.frames import TimeSpan, cached, no_rows, time_span
+from beatwatch.operators.joins import matching
 from beatwatch.sources.writers import adding, is_complete, replacing
 
+_KEY_MARK = {"is_key": True}
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier table, and return what the table now holds."""
@@ -77,7 +80,8 @@ class SendTable:
             return
         with cached(sends):
             if span := time_span(sends, "sent_at", "sent_at"):
-                self._append(sends.join(self.read(span).select("send_id"), "send_id", "left_anti"))
+                seen = matching(self.read(span).select("send_id"), sends, "send_id")
+                self._append(sends.join(seen, "send_id", "left_anti"))
 
     def _append(self, sends: DataFrame) -> None:
         rows = sends.select(*self.schema.names, utc_day(F.col("sent_at")).alias("sent_day"))
@@ -111,21 +115,30 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self._written: set[_Version] = set()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table that some job keeps at ``path``. Its columns and its key are read from the files."""
+        versions = _versions_in_force(spark, path)
+        if not versions:
+            raise FileNotFoundError(f"{path} holds no complete version of a table")
+        schema = spark.read.parquet(f"{path}/{versions[0].folder}").drop("row_version", "row_deleted").schema
+        return cls(spark, path, schema, [field.name for field in schema if field.metadata == _KEY_MARK])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a version. Filters on the key reach the files."""
-        versions = self._versions_in_force(before)
+        versions = _versions_in_force(self.spark, self.path, before)
         if not versions:
             return no_rows(self.spark, self.schema)
         stored = self._stored(versions)
         return (stored if len(versions) == 1 else self._newest(stored)).select(*self.schema.names)
 
     def next_version(self) -> int:
-        versions = self._versions_in_force()
+        versions = _versions_in_force(self.spark, self.path)
         return versions[-1].number + 1 if versions else 0
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the rows with the keys of ``deletes``, then update or insert ``upserts``."""
-        earlier = self._versions_in_force(version)
+        earlier = _versions_in_force(self.spark, self.path, version)
         if not earlier:
             self.replace(version, upserts)
             return
@@ -140,25 +153,12 @@ class KeyedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from earlier versions of this table."""
-        earlier = self._versions_in_force(version)
+        earlier = _versions_in_force(self.spark, self.path, version)
         snapshot = _stamped(rows.select(*self.schema.names), version, deleted=False)
         self._write(snapshot, _Version(version, is_snapshot=True))
         if earlier:
             self._discard_own_versions(before=earlier[0].number)
 
-    def _versions_in_force(self, before: int | None = None) -> list[_Version]:
-        """The newest complete snapshot and the complete versions after it, oldest first."""
-        names = (entry.name for entry in Location(self.spark, self.path).entries())
-        matches = filter(None, (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in names))
-        in_force: list[_Version] = []
-        for version in sorted((_Version(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
-            wanted = before is None or version.number < before
-            if wanted and is_complete(self.spark, self._folder(version)):
-                in_force.insert(0, version)
-                if version.is_snapshot:
-                    break
-        return in_force
-
     def _stored(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType(list(self.schema)).add("row_version", "long").add("row_deleted", "boolean")
         return self.spark.read.schema(schema).parquet(*map(self._folder, versions))
@@ -170,6 +170,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: _Version) -> None:
         if self.next_version() > version.number + 1:
             raise RuntimeError(f"{self.path} is already past version {version.number}; was its writer's progress lost?")
+        for name in self.key:
+            rows = rows.withMetadata(name, _KEY_MARK)
         replacing(rows, self._folder(version)).parquet(self._folder(version))
         self._written.add(version)
 
@@ -183,5 +185,18 @@ class KeyedTable:
         return f"{self.path}/{version.folder}"
 
 
+def _versions_in_force(spark: SparkSession, path: str, before: int | None = None) -> list[_Version]:
+    """The newest complete snapshot and the complete versions after it, oldest first."""
+    names = (entry.name for entry in Location(spark, path).entries())
+    matches = filter(None, (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in names))
+    in_force: list[_Version] = []
+    for version in sorted((_Version(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
+        if (before is None or version.number < before) and is_complete(spark, f"{path}/{version.folder}"):
+            in_force.insert(0, version)
+            if version.is_snapshot:
+                break
+    return in_force
+
+
 def _stamped(rows: DataFrame, version: int, *, deleted: bool) -> DataFrame:
     return rows.withColumns({"row_version": F.lit(version).cast("bigint"), "row_deleted": F.lit(deleted)})

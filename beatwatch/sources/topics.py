@@ -117,7 +117,9 @@ class KafkaTopics:
         start: str | datetime = "earliest",
         messages_per_batch: int | None = None,
     ) -> dict[str, str]:
-        options = {**self._connection, "subscribe": ",".join(topics or TOPICS)}
+        """The connector's options. ``minPartitions`` lets several tasks share a busy partition's offsets."""
+        cores = self.spark.sparkContext.defaultParallelism
+        options = {**self._connection, "subscribe": ",".join(topics or TOPICS), "minPartitions": str(cores)}
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(int(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"

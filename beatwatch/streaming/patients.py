@@ -11,7 +11,7 @@ from beatwatch.functions.payloads import send_id
 from beatwatch.models import Model
 from beatwatch.operators import stretches
 from beatwatch.operators.frames import cached, time_span
-from beatwatch.operators.joins import join_lookup
+from beatwatch.operators.joins import join_lookup, matching
 from beatwatch.operators.messages import valid_beats
 from beatwatch.operators.scoring import predict
 from beatwatch.operators.stretches import MAX_GAP_SECONDS, MIN_EPISODE_BEATS, STRETCH_KEY
@@ -32,8 +32,9 @@ def early_warnings(
     warnings = SendTable(messages.sparkSession, f"{folder}/warnings", schema)
 
     def warn(batch: DataFrame, _: int) -> None:
-        with cached(batch.dropDuplicates(["send_id"])) as sends:
-            warnings.add_unseen(join_lookup(sends, details, ["subject_id"], spread_by="send_id", how="left"))
+        sends = batch.dropDuplicates(["send_id"])
+        with cached(sends), cached(matching(details, sends, "subject_id")) as warned:
+            warnings.add_unseen(join_lookup(sends, warned, ["subject_id"], spread_by="send_id", how="left"))
 
     return per_batch(alarming, folder, warn, warnings.read)
 

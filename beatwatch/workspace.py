@@ -32,6 +32,13 @@ def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     return chosen or _unused_path(spark, purpose)
 
 
+def empty_output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Like ``output_folder``, for a job that delivers its own input and so can't go on from an earlier run."""
+    if chosen and Location(spark, chosen).entries():
+        raise FileExistsError(f"{chosen} is not empty, and this job would deliver its input there a second time")
+    return output_folder(spark, chosen, purpose)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that is removed when the application ends."""
     path = _unused_path(spark, purpose)

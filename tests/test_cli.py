@@ -64,7 +64,7 @@ def test_landed_files_are_loaded(spark, files, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("warn", "warnings"), ("learn", "predictions"), ("watch metrics", "metrics"), ("watch delays", "delays")],
+    [("warn", "warnings"), ("learn", "predictions"), ("watch metrics", "metrics")],
 )
 def test_stream_commands_fill_their_table(spark, awkward_archive, tmp_path, command, table):
     options = {"subjects": f"{awkward_archive}/subjects.parquet"} if command == "warn" else {}
@@ -81,6 +81,12 @@ def test_stream_commands_fill_their_table(spark, awkward_archive, tmp_path, comm
     assert not spark.read.parquet(*map(str, (tmp_path / table).rglob("part-*.parquet"))).isEmpty()
 
 
+def test_a_table_that_a_stream_keeps_can_be_shown(spark, awkward_archive, tmp_path, capsys):
+    run("watch", "activity", broker=f"{awkward_archive}/topic_messages.parquet", output=tmp_path, until="caught-up")
+    run("show", str(tmp_path / "activity"), rows=2)
+    assert capsys.readouterr().out.count("|2025-03-0") == 2
+
+
 def test_any_job_runs_by_name(spark, awkward_archive, tmp_path, capsys):
     run("jobs")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

@@ -125,6 +125,7 @@ def test_kafka_is_asked_for_the_topics_start_and_rate(spark):
     assert kafka.reader_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "ecg_data_normal,ecg_data_abnormal",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "startingOffsets": "earliest",
     }
     options = kafka.reader_options(["ward"], datetime(1970, 1, 1, 0, 1, tzinfo=UTC), messages_per_batch=500)

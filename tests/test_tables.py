@@ -28,7 +28,7 @@ def rows(spark):
     return lambda *pairs: listed_rows(spark, pairs, SCHEMA)
 
 
-def test_updates_inserts_and_deletes_hold_across_snapshots(open_table, rows):
+def test_updates_inserts_and_deletes_hold_across_snapshots(spark, open_table, rows, tmp_path):
     table, expected = open_table(), {}
     assert table.read().isEmpty()
     for version in range(7):
@@ -36,7 +36,7 @@ def test_updates_inserts_and_deletes_hold_across_snapshots(open_table, rows):
         deletes = [version % 3, 8 + version]
         table.merge(version, rows(*upserts.items()), rows(*((key, None) for key in deletes)))
         expected = {key: value for key, value in expected.items() if key not in deletes} | upserts
-        assert_same_rows(open_table().read(), expected.items())
+        assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
 
 
 def test_a_writer_removes_only_superseded_versions_that_it_wrote_itself(open_table, rows, tmp_path):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatwatch.functions.outcomes import is_positive, predicted_class
@@ -106,13 +106,16 @@ def sample_importance(beats: DataFrame, forest: ForestModel) -> DataFrame:
     # The parent's impurity minus its children's, in a form that is exactly 0 where a split separates nothing.
     contrast = F.try_divide(left_1, n_left) - F.try_divide(right_1, n_right)
     gain = 2 * n_left * F.try_divide(n_right, n_left + n_right) * contrast**2
-    visited = splits.groupBy("sample_no").agg(F.sum(n_left + n_right).alias("n_visits"), F.sum(gain).alias("gain"))
+    visited = checkpoint(
+        splits.groupBy("sample_no").agg(F.sum(n_left + n_right).alias("n_visits"), F.sum(gain).alias("gain"))
+    )
+    total_gain = visited.agg(F.sum("gain")).first()[0] or 0.0
 
     n_splits = enumerate(forest.splits_per_position().tolist(), start=1)
-    positions = listed_rows(beats.sparkSession, n_splits, "sample_no int, n_splits bigint")
     return (
-        positions.join(visited, "sample_no", "left")
-        .withColumn("importance", F.try_divide("gain", F.sum("gain").over(Window.partitionBy())))
+        listed_rows(beats.sparkSession, n_splits, "sample_no int, n_splits bigint")
+        .join(visited, "sample_no", "left")
+        .withColumn("importance", F.try_divide("gain", F.lit(total_gain)))
         .fillna(0, ["n_visits", "importance"])
         .drop("gain")
     )

@@ -56,8 +56,7 @@ def listed_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType |
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
+    return listed_rows(spark, [], schema)
 
 
 def with_all_groups(report: DataFrame, groups: DataFrame, counts: Sequence[str]) -> DataFrame:

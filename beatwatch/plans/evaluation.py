@@ -44,7 +44,9 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_precision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the served model's ROC and precision-recall curves."""
-    return thresholds.curve_points(_scored_by_served(Archive(spark, data_dir)))
+    archive = Archive(spark, data_dir)
+    scored = scoring.score_with_each(archive.usable_beats(), [archive.logistic()])
+    return thresholds.curve_points(scored, _PER_MODEL).drop(*_PER_MODEL)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

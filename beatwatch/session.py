@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Without this, even a few cached rows stay spread over all shuffle partitions, and are written as that many files.
+COALESCE_CACHED_ROWS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     # A batch of raw recordings holds thousands of doubles per row.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    COALESCE_CACHED_ROWS: "true",
 }
 
 # Per-patient stream state outgrows the heap long before it outgrows the executors' disks.

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from beatwatch.session import COALESCE_CACHED_ROWS
 from beatwatch.sources.tables import KeyedTable, read_table
 
 BATCH_INTERVAL_SECONDS = 2.0
@@ -79,7 +80,13 @@ def per_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], output: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch and its number to ``handle``, which must tolerate getting the last one again."""
-    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder, output)
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        # A batch belongs to the query's own copy of the session, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set(COALESCE_CACHED_ROWS, True)
+        handle(batch, batch_no)
+
+    return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(run), folder, output)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatwatch.operators import joins, ordered, stretches
-from beatwatch.operators.frames import listed_rows
+from beatwatch.operators.frames import listed_rows, no_rows
 from beatwatch.operators.lines import check_by_position, rejected_lines
 from beatwatch.plans import evaluation, preparation, profiling, scoring
 from beatwatch.sources.archive import Archive
@@ -76,6 +76,10 @@ def test_jobs_that_need_no_samples_read_none(spark, sample_archive, plan_of):
     assert "samples" not in plan_of(profiling.diagnosis_profile(spark, sample_archive))
 
 
+def test_a_join_to_a_table_that_is_still_empty_is_planned_away(spark, skewed, plan_of):
+    assert "Join" not in plan_of(no_rows(spark, "key bigint, name string").join(skewed, "key", "full"))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_measured_to_be_small(skewed, lookup, plan_of, monkeypatch):
     assert "salt" not in plan_of(joins.join_lookup(skewed, lookup, ["key"], spread_by="id"))
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", joins.measured_bytes(lookup))

@@ -71,5 +71,6 @@ def sample_rows(beats: DataFrame, *keep: str) -> DataFrame:
 
     Aggregate these by position: the rows then exist only inside a task, which shuffles one per group.
     """
+    # For a plain explode Spark adds a filter on the array's size, which would build the array twice more.
     exploded = beats.select(*keep, F.posexplode_outer("samples").alias("position", "value"))
     return exploded.select(*keep, (F.col("position") + 1).alias("sample_no"), "value")

@@ -101,9 +101,10 @@ def type_by_name(lines: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     """
     names, cells = F.col("names"), F.col("cells")
     wanted = standard_header(length)
-    headed = _with_header(
-        lines, {"in_order": _in_standard_order(names, length) & ~_has_repeats(names), "at": _last_at(wanted, names)}
-    )
+    in_order = _in_standard_order(names, length) & ~_has_repeats(names)
+    in_header = F.when(in_order, F.sequence(F.lit(0), F.lit(length))).otherwise(_last_at(wanted, names))
+    headed = _with_header(lines, {"in_order": in_order, "at": in_header})
+
     loses_a_repeat = (F.array_size(cells) < F.array_size(names)) & _has_repeats(names)
     at = F.when(loses_a_repeat, _last_at(wanted, F.slice(names, 1, F.array_size(cells)))).otherwise(F.col("at"))
     in_place = F.col("in_order") & (F.array_size(cells) > length)

@@ -47,8 +47,8 @@ def _kinds(table: pa.Table) -> list[tuple[str, int]]:
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     rows = records(rows) if isinstance(rows, DataFrame) else rows
     values = [tuple(row.values() if isinstance(row, dict) else row) for row in rows]
-    # Exact columns decide the order first, so that the last digits of a double can't pair the wrong rows.
-    return sorted(values, key=lambda row: ([_order(value, 0) for value in row], _order(row, 7)))
+    # Exact columns decide the order first and the last digits of a double last, so that noise can't mispair rows.
+    return sorted(values, key=lambda row: [_order(row, digits) for digits in (0, 7, 12)])
 
 
 def _order(value: object, digits: int) -> tuple:

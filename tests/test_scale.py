@@ -106,6 +106,14 @@ def test_running_totals_cut_a_large_group_into_ranges(skewed, as_on_a_cluster):
         assert {row["total_id"] for row in group} == {group[-1]["running_id"]}
 
 
+def test_rows_fall_into_the_same_ranges_when_lost_shuffle_output_is_computed_again(spark, skewed, as_on_a_cluster):
+    ranged = ordered.with_range_no(skewed.distinct(), ["key"], F.col("id"))
+    before = ranged.collect()
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(ranged.collect(), before)
+
+
 def test_top_rows_are_thinned_before_the_shuffle(skewed, plan_of):
     top = ordered.top_rows(skewed, ["key"], [F.desc("id")], 2)
     assert plan_of(top).count("2, Partial") == 2

@@ -1,8 +1,8 @@
 """The matrix arithmetic that tasks run on Arrow batches of beats.
 
 A hundred trees or a dense network have no practical form as a SQL expression, so these two models score with
-NumPy. This module imports nothing from the library and travels inside the tasks that use it: executors need
-NumPy and PyArrow, but no copy of the package.
+NumPy, and so does a logistic regression that is scored beside them. This module imports nothing from the library
+and travels inside the tasks that use it: executors need NumPy and PyArrow, but no copy of the package.
 """
 
 import sys

@@ -105,6 +105,7 @@ def type_by_name(lines: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     in_header = F.when(in_order, F.sequence(F.lit(0), F.lit(length))).otherwise(_last_at(wanted, names))
     headed = _with_header(lines, {"in_order": in_order, "at": in_header})
 
+    # The header's indexes serve all its lines, but for a short one that may end before a name's last use.
     loses_a_repeat = (F.array_size(cells) < F.array_size(names)) & _has_repeats(names)
     at = F.when(loses_a_repeat, _last_at(wanted, F.slice(names, 1, F.array_size(cells)))).otherwise(F.col("at"))
     in_place = F.col("in_order") & (F.array_size(cells) > length)

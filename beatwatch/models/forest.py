@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,19 +62,18 @@ class ForestModel:
         """How many nodes test each sample position."""
         return np.bincount(self._field("sample_no"), minlength=self.scaling.length + 1)[1:]
 
-    def cut_back(self, name: str, n_trees: int, max_depth: int) -> ForestModel:
-        """The first ``n_trees`` trees, with their nodes at ``max_depth`` turned into leaves.
-
-        Trees grow independently and from the top down, so this is a random forest of the smaller size.
-        """
-        depth = np.zeros(len(self.nodes), dtype=int)
-        for level_no, level in enumerate(self._levels):
-            depth[level] = level_no
-        columns = dict(zip(self.nodes.column_names, self.nodes.columns))
-        columns.update({field: pc.if_else(depth < max_depth, columns[field], None) for field in SPLIT_FIELDS})
-        tree_no = self._field("tree_no")
-        kept = np.isin(tree_no, np.unique(tree_no)[:n_trees]) & (depth <= max_depth)
-        return replace(self, name=name, nodes=pa.table(columns).filter(kept))
+    def numbered_from_the_top(self) -> pa.Table:
+        """``nodes``, numbered anew within each tree so that there are no gaps and children follow their parents."""
+        order = np.concatenate(self._levels)
+        order = order[np.argsort(self._field("tree_no")[order], kind="stable")]
+        _, first, tree_no = np.unique(self._field("tree_no")[order], return_index=True, return_inverse=True)
+        node_no = np.zeros(len(self.nodes), np.int32)
+        node_no[order] = np.arange(len(order)) - first[tree_no]
+        is_leaf = self._field("sample_no")[order] == 0
+        left, right = (pa.array(node_no[side], mask=is_leaf) for side in self._children[order].T)
+        columns = dict(zip(self.nodes.column_names, self.nodes.take(order).columns))
+        columns.update(tree_no=tree_no.astype(np.int32), node_no=node_no[order], left_node=left, right_node=right)
+        return pa.table(columns)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per node, with its threshold in unscaled units and its share of infarction beats."""

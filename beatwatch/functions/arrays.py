@@ -26,6 +26,16 @@ def column_array(names: Iterable[str], within: str | None = None) -> Column:
     return F.expr(f"array({', '.join(prefix + _quoted(name) for name in names)})")
 
 
+def count_at_most(ascending: Column, n_values: int, key: Column) -> Column:
+    """How many of the ``n_values`` in a constant, sorted array are at most ``key``, by binary search."""
+    strides = F.lit([2**power for power in reversed(range(n_values.bit_length()))]).cast("array<int>")
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, count + stride - 1) <= key, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def weighted_sum(array: str, weights: Sequence[float]) -> Column:
     """The dot product of the named array column with constant weights; null for a null array."""
     terms = [f"{_quoted(array)}[{at}] * {_double(weight)}" for at, weight in enumerate(weights)]

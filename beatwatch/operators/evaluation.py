@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.outcomes import OUTCOMES, RATIOS, is_positive, outcome_counts, ratios
 from beatwatch.layout import HEALTHY, INFARCTION, LABEL
 from beatwatch.operators.frames import with_all_groups
-from beatwatch.operators.ordered import with_range_no
+from beatwatch.operators.ordered import even_ranges
 from beatwatch.workspace import checkpoint
 
 CLASS_COUNTS = ("n_positive", "n_negative")
@@ -47,8 +47,9 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tp, fp = (F.when(warned, count).otherwise(0) for count in (positives, negatives))
     counts = [*CLASS_COUNTS, *OUTCOMES]
     sums = [F.sum(name).alias(name) for name in [*counts, "right_pairs"]]
+    tallies = checkpoint(score_tallies(scored, by))
     per_range = (
-        with_range_no(score_tallies(scored, by), by, F.col("score"))
+        tallies.withColumn("range_no", even_ranges(tallies, "score"))
         .withColumn("right_pairs", positives * (_negatives_before([*by, "range_no"], "score") + negatives / 2))
         .withColumns({"tp": tp, "fp": fp, "tn": negatives - fp, "fn": positives - tp})
         .groupBy(*by, "range_no")

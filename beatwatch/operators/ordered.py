@@ -11,8 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.arrays import count_at_most, double_array
 from beatwatch.workspace import checkpoint
 
+_RANGES_PER_PARTITION = 4
 _TOP_ROWS_FAN_IN = 64
 
 
@@ -24,6 +26,16 @@ def with_range_no(rows: DataFrame, by: Sequence[str], order: Column) -> DataFram
     return rows.repartitionByRange(*by, order).withColumn("range_no", F.spark_partition_id())
 
 
+def even_ranges(rows: DataFrame, value: str) -> Column:
+    """The number of the range that a row's ``value`` lies in, among about equally full ones.
+
+    The bounds are read from ``rows`` once and become constants, so numbering the rows takes no shuffle.
+    """
+    n_ranges = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = rows.approxQuantile(value, [no / n_ranges for no in range(1, n_ranges)], 0.25 / n_ranges)
+    return count_at_most(double_array(bounds), len(bounds), F.col(value)) if bounds else F.lit(0)
+
+
 def running_totals(rows: DataFrame, by: Sequence[str], order: Column, values: Sequence[str]) -> DataFrame:
     """Add, for each of ``values``, ``running_<value>`` up to and including the row and its group's ``total_<value>``.
 

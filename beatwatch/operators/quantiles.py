@@ -1,70 +1,41 @@
-"""Quantiles of the beats at every sample position, with a guaranteed rank error.
+"""Quantiles of the beats at every sample position, from mergeable sketches.
 
-``percentile_approx`` would need a sketch for each class and position. That is more than Spark keeps in a hash
-table, so it would sort one row per sample. Here tasks sort whole blocks of beats and pass on a few values of each.
+Each position has a KLL sketch of its own column, so the aggregation has one group per class. A task passes on one row
+per class, of a size that doesn't depend on how many beats it read.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping
-from itertools import islice
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.layout import LABEL
-from beatwatch.operators.ordered import running_totals
+from beatwatch.layout import BEAT_LENGTH, LABEL
 
 BAND_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 RANK_ERROR = 0.005
 
-_ARROW_BATCHES_PER_BLOCK = 5
-_SLICE_SCHEMA = f"{LABEL} bigint, sample_no int, value double, n bigint"
+# With this size, 99 ranks in 100 are off by less than a third of RANK_ERROR.
+_SKETCH_SIZE = 2048
 
 
 def quantile_bands(
-    beats: DataFrame, quantiles: Mapping[str, float] = BAND_QUANTILES, rank_error: float = RANK_ERROR
+    beats: DataFrame, quantiles: Mapping[str, float] = BAND_QUANTILES, length: int = BEAT_LENGTH
 ) -> DataFrame:
     """Per label and position of complete beats, their number and the named quantiles.
 
-    Each quantile is a value that occurs there, and its rank is off by less than ``rank_error`` of the beats.
+    Each quantile is a value that occurs there. Its rank is all but surely off by less than ``RANK_ERROR`` of the beats.
     """
-    by = [LABEL, "sample_no"]
-    tallies = _slice_tops(beats, math.ceil(1 / rank_error)).groupBy(*by, "value").agg(F.sum("n").alias("n"))
-    share_so_far = F.col("running_n") / F.col("total_n")
+    sketches = ", ".join(f"kll_sketch_agg_double(samples[{at}], {_SKETCH_SIZE})" for at in range(length))
     return (
-        running_totals(tallies, by, F.col("value"), ["n"])
-        .groupBy(*by)
-        .agg(
-            F.sum("n").alias("n_beats"),
-            *(F.min(F.when(share_so_far >= share, F.col("value"))).alias(name) for name, share in quantiles.items()),
+        beats.groupBy(LABEL)
+        .agg(F.count("*").alias("n_beats"), F.expr(f"array({sketches})").alias("sketches"))
+        .select(LABEL, "n_beats", F.posexplode_outer("sketches").alias("position", "sketch"))
+        .select(
+            LABEL,
+            (F.col("position") + 1).alias("sample_no"),
+            "n_beats",
+            *(F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in quantiles.items()),
         )
     )
-
-
-def _slice_tops(beats: DataFrame, n_slices: int) -> DataFrame:
-    """Cut each block's sorted values into equal slices, and let the top ``value`` of a slice stand for all ``n``."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while parts := list(islice(batches, _ARROW_BATCHES_PER_BLOCK)):
-            block = pa.Table.from_batches(parts)
-            labels = block[LABEL].to_numpy()
-            samples = block["samples"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
-            for label in np.unique(labels):
-                by_position = np.sort(samples[labels == label].T.copy())
-                length, n_beats = by_position.shape
-                edges = np.unique(np.arange(n_slices + 1) * n_beats // n_slices)
-                tops = by_position[:, edges[1:] - 1]
-                yield pa.record_batch(
-                    {
-                        LABEL: np.full(tops.size, label),
-                        "sample_no": np.repeat(np.arange(1, length + 1, dtype=np.int32), tops.shape[1]),
-                        "value": tops.ravel(),
-                        "n": np.tile(np.diff(edges), length),
-                    }
-                )
-
-    return beats.select(LABEL, "samples").mapInArrow(summarise, _SLICE_SCHEMA)

@@ -15,7 +15,7 @@ from beatwatch.functions.numbers import is_finite
 from beatwatch.functions.texts import canonical
 from beatwatch.layout import BEAT_LENGTH, HEALTHY, INFARCTION, LABEL
 from beatwatch.operators.frames import compute_once
-from beatwatch.operators.joins import join_lookup
+from beatwatch.operators.joins import broadcast_if_small, join_lookup
 from beatwatch.workspace import checkpoint
 
 # The lead and the two diagnoses that the study uses, as ``canonical`` spells them.
@@ -56,25 +56,50 @@ def study_signals(signals: DataFrame, subjects: DataFrame) -> DataFrame:
     return join_lookup(signals.where(is_study_lead(F.col("lead_name"))), labels, ["subject_id"], spread_by="signal_id")
 
 
-def crop(signals: DataFrame, windows: DataFrame, windows_per_share: int = WINDOWS_PER_SHARE) -> DataFrame:
+def crop(
+    signals: DataFrame, windows: DataFrame, chosen: DataFrame | None = None, windows_per_share: int = WINDOWS_PER_SHARE
+) -> DataFrame:
     """One row per signal and window of its record that starts inside it, with that run as ``samples``.
 
-    ``truncated`` says that the signal ended before the window did.
+    ``truncated`` says that the signal ended before the window did. If given, ``chosen`` lists the signals to cut by
+    ``signal_id`` and ``record_id``, and its further columns are passed on.
+
+    Windows are matched on the ids alone. The raw samples cross the network once, in the exchange that both drops their
+    repeats and brings them their windows. A record with very many windows would leave all its cutting to a few tasks,
+    so its windows are dealt into shares, and each share gets its own copy of the signals.
     """
     samples, start, length = F.col("samples"), F.col("start_sample"), F.col("n_samples")
     marked = checkpoint(windows.where((start >= 0) & (length > 0)).dropDuplicates(["window_id"]))
+    shares = F.ceil(F.count("*") / windows_per_share).alias("n_shares")
+    crowded = broadcast_if_small(checkpoint(marked.groupBy("record_id").agg(shares).where("n_shares > 1")))
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    every_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+
+    def shared_out(rows: DataFrame, share: Column) -> DataFrame:
+        return rows.join(crowded, "record_id", "left").withColumn("share", share).drop("n_shares")
+
+    ids = (signals.select("signal_id", "record_id") if chosen is None else chosen).distinct()
+    dealt = shared_out(marked, F.pmod(F.xxhash64("window_id"), n_shares))
+    cuts = join_lookup(shared_out(ids, every_share), dealt, ["record_id", "share"], spread_by="signal_id")
+    copies = shared_out(signals.where(F.array_size(samples) > 0), every_share).dropDuplicates(["signal_id", "share"])
     remaining = F.array_size(samples) - start
     return (
-        _pair(signals.where(F.array_size(samples) > 0), marked, windows_per_share)
+        copies.join(cuts.drop("record_id"), ["signal_id", "share"])
         .where(remaining > 0)
         .withColumns({"samples": waveform.crop(samples, start, length), "truncated": remaining < length})
-        .select("window_id", *signals.columns, "truncated")
+        .drop("share", "n_samples")
     )
 
 
-def marked_beats(signals: DataFrame, windows: DataFrame, factor: int = waveform.DOWNSAMPLING_FACTOR) -> DataFrame:
+def marked_beats(
+    signals: DataFrame,
+    windows: DataFrame,
+    chosen: DataFrame | None = None,
+    factor: int = waveform.DOWNSAMPLING_FACTOR,
+) -> DataFrame:
     """The runs of ``crop`` at the beats' sampling rate. They still differ in length."""
-    return crop(signals, windows).withColumn("samples", waveform.downsample(F.col("samples"), factor)).drop("truncated")
+    thinned = waveform.downsample(F.col("samples"), factor)
+    return crop(signals, windows, chosen).withColumn("samples", thinned).drop("truncated")
 
 
 def pad_to_length(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
@@ -91,7 +116,8 @@ def pad_to_length(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
 
 def study_beats(signals: DataFrame, windows: DataFrame, subjects: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     """The study cohort's labelled beats: cropped, downsampled, filled and brought to ``length``."""
-    beats = marked_beats(study_signals(signals, subjects), windows)
+    chosen = study_signals(signals, subjects).select("signal_id", "record_id", LABEL)
+    beats = marked_beats(signals.where(is_study_lead(F.col("lead_name"))), windows, chosen)
     filled = beats.withColumn("samples", waveform.fill_missing(F.col("samples")))
     return pad_to_length(filled, length).select("window_id", "signal_id", "subject_id", LABEL, "samples")
 
@@ -115,24 +141,3 @@ def screening_beats(signals: DataFrame, windows: DataFrame, length: int = BEAT_L
         .withColumn("samples", waveform.fit_length(samples, length))
         .drop("least", "greatest")
     )
-
-
-def _pair(signals: DataFrame, windows: DataFrame, windows_per_share: int) -> DataFrame:
-    """Join each distinct signal with the windows of its record.
-
-    A record with very many windows would leave all their cutting to the few tasks that hold its signals. Its
-    windows are therefore dealt into shares, and each share gets its own copy of the signals.
-    """
-    shares = F.ceil(F.count("*") / windows_per_share).alias("n_shares")
-    crowded = windows.groupBy("record_id").agg(shares).where("n_shares > 1")
-    if crowded.isEmpty():
-        return join_lookup(distinct_signals(signals), windows, ["record_id"], spread_by="signal_id")
-
-    def shared_out(rows: DataFrame, row_id: str, share: Column) -> DataFrame:
-        counted = join_lookup(rows, crowded, ["record_id"], spread_by=row_id, how="left")
-        return counted.withColumn("share", share).drop("n_shares")
-
-    n_shares = F.coalesce("n_shares", F.lit(1))
-    copies = shared_out(distinct_signals(signals), "signal_id", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    dealt = shared_out(windows, "window_id", F.pmod(F.xxhash64("window_id"), n_shares))
-    return join_lookup(copies.repartition("signal_id", "share"), dealt, ["record_id", "share"], spread_by="signal_id")

@@ -132,10 +132,10 @@ def test_quantile_bands_keep_their_rank_error(spark, request, archive_name):
     assert_bands_are_near(records(profiling.class_quantile_bands(spark, archive)), samples, labels)
 
 
-def test_quantile_bands_keep_their_rank_error_over_many_unlike_blocks(spark, configure, as_on_a_cluster):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+def test_quantile_bands_keep_their_rank_error_over_many_unlike_blocks(spark, as_on_a_cluster):
     random = np.random.default_rng(5)
     samples = np.column_stack([np.arange(30_000.0), random.pareto(1, 30_000), random.random(30_000) < 0.06])
     labels = (random.random(30_000) < 0.9).astype(int)
     beats = listed_rows(spark, zip(labels.tolist(), samples.tolist()), "label bigint, samples array<double>")
-    assert_bands_are_near(records(quantiles.quantile_bands(beats)), samples, labels)
+    bands = quantiles.quantile_bands(beats.repartitionByRange(20, F.col("samples")[0]), length=3)
+    assert_bands_are_near(records(bands), samples, labels)

@@ -6,20 +6,25 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatwatch import workflows
-from beatwatch.layout import BEAT_LENGTH, TOPICS
+from beatwatch.layout import ANONYMOUS_TOPIC, BEAT_LENGTH, COHORTS, PATIENT_TOPIC, SEED, TOPICS, WARNING_THRESHOLD
 from beatwatch.models import LogisticModel, Model
+from beatwatch.models.online import Pace
+from beatwatch.operators import beats, splits
 from beatwatch.operators.lines import to_messages
 from beatwatch.operators.scoring import PREVIEW_ROWS
-from beatwatch.operators.training import CLASSIFIERS
+from beatwatch.operators.training import CLASSIFIERS, Classifier
 from beatwatch.plans.catalogue import JOBS
 from beatwatch.session import LARGE_STATE_SETTINGS, build_session
 from beatwatch.sources import csv_files
-from beatwatch.sources.model_store import load_model
+from beatwatch.sources.model_store import export_model, load_model
 from beatwatch.sources.tables import KeyedTable, replace_table
 from beatwatch.sources.topics import KafkaTopics, TopicFolder, Topics
 from beatwatch.streaming import ingestion, lag, learning, monitors, patients, serving
@@ -28,6 +33,14 @@ from beatwatch.workspace import output_folder
 
 KAFKA_SCHEME = "kafka://"
 
+_SETTINGS = {
+    "penalty": {"type": float, "help": "logistic: strength of the L2 penalty (default: 0.01)"},
+    "max_iterations": {"type": int, "help": "logistic and mlp: iteration limit (default: 1000 and 200)"},
+    "n_trees": {"type": int, "help": "forest: number of trees (default: 100)"},
+    "max_depth": {"type": int, "help": "forest: depth of a tree (default: 10)"},
+    "hidden": {"type": int, "nargs": "+", "help": "mlp: sizes of the hidden layers (default: 128 64 32)"},
+    "block_size": {"type": int, "help": "mlp: beats per matrix (default: to suit the partitions)"},
+}
 _WATCHES_WITH_MODEL = {
     "episodes": patients.sustained_warnings,
     "sessions": patients.monitoring_sessions,
@@ -35,7 +48,6 @@ _WATCHES_WITH_MODEL = {
     "metrics": monitors.running_metrics,
     "positive-rate": monitors.sliding_positive_rate,
     "drift": monitors.range_drift,
-    "lag": lag.serve_with_progress,
 }
 _WATCHES_WITHOUT_MODEL = {
     "sends": ingestion.archive_sends,
@@ -57,9 +69,32 @@ def train(options: Namespace) -> None:
     _train(options)
 
 
+def promote(options: Namespace) -> None:
+    """Train a challenger on a table of beats, and let it replace the served model if it is better on held-out ones."""
+    usable = beats.usable(beats.pack(_spark().read.parquet(options.beats)))
+    split = splits.split_rows(usable, ["beat_id"], options.train_share, options.seed)
+    contest = workflows.challenge(split, _classifier(options), options.model)
+    print(f"Held-out ROC AUC: {contest.incumbent_auc} as served, {contest.challenger_auc} for the challenger")
+    print("The challenger is served now" if contest.promoted else "The served model stays")
+
+
+def export(options: Namespace) -> None:
+    """Write a saved model as a folder that plain Spark loads with PipelineModel.load."""
+    export_model(_spark(), _model(options), options.to)
+
+
 def publish(options: Namespace) -> None:
     """Publish each line of CSV files as a JSON message on its cohort's topic."""
-    _broker(options).publish(to_messages(_lines(options.normal, options.abnormal)))
+    messages = to_messages(_lines(options.normal, options.abnormal), dict(zip(COHORTS, options.topics)))
+    _broker(options).publish(messages.withColumn("subject_id", F.lit(options.subject_id).cast("bigint")))
+
+
+def monitor(options: Namespace) -> None:
+    """Publish the beats of raw recordings with their subject and time, and score them with a saved model."""
+    signals, windows = (_spark().read.parquet(path) for path in (options.signals, options.windows))
+    routes = workflows.by_known_subject(signals, options.patient_topic, options.anonymous_topic)
+    served = workflows.monitor_recordings(routes, windows, _broker(options), _model(options), options.output)
+    served.select("topic", "subject_id", "sent_at", "prediction", "score").show(truncate=False)
 
 
 def serve(options: Namespace) -> None:
@@ -72,7 +107,7 @@ def run_system(options: Namespace) -> None:
     """Train and save a model, publish the replay files, and score them with the saved model."""
     model = _train(options)
     replay = _lines(options.replay_normal, options.replay_abnormal)
-    served = workflows.publish_and_serve(replay, _broker(options), model, options.output)
+    served = workflows.publish_and_serve(replay, _broker(options), model, options.output, options.topics)
     served.select("topic", "label", "prediction", "score").show(truncate=False)
 
 
@@ -93,10 +128,13 @@ def watch(options: Namespace) -> None:
     """Keep a table about the patients or the traffic on the topics current."""
     if options.table in _WATCHES_WITHOUT_MODEL:
         job = _WATCHES_WITHOUT_MODEL[options.table](_subscribe(options), options.output)
-    elif options.model:
-        job = _WATCHES_WITH_MODEL[options.table](_subscribe(options), _model(options), options.output)
-    else:
+    elif not options.model:
         raise SystemExit(f"watching {options.table} needs --model")
+    elif options.table == "lag":
+        read_log = partial(_broker(options).read, options.topics)
+        job = lag.serve_with_lag(_subscribe(options), read_log, _model(options), options.output)
+    else:
+        job = _WATCHES_WITH_MODEL[options.table](_subscribe(options), _model(options), options.output)
     _run_stream(job, options)
 
 
@@ -111,7 +149,7 @@ def learn(options: Namespace) -> None:
     model = _model(options)
     if not isinstance(model, LogisticModel):
         raise SystemExit(f"only a logistic regression can learn online, and {model.name} is a {model.kind}")
-    _run_stream(learning.learn_online(_subscribe(options), model, options.output), options)
+    _run_stream(learning.learn_online(_subscribe(options), model, options.output, Pace(options.update_beats)), options)
 
 
 def run_job(options: Namespace) -> None:
@@ -138,10 +176,26 @@ def _lines(normal: str, abnormal: str) -> DataFrame:
     return csv_files.read_lines(_spark(), {"normal": normal, "abnormal": abnormal})
 
 
+def _classifier(options: Namespace) -> Classifier:
+    """The chosen kind with the settings that were given. One that it doesn't have is an error."""
+    default = CLASSIFIERS[options.classifier]
+    known = {setting.name for setting in fields(default)}
+    given = {name: getattr(options, name) for name in _SETTINGS if getattr(options, name) is not None}
+    if foreign := sorted(given.keys() - known):
+        raise SystemExit(f"a {options.classifier} classifier has no setting {', '.join(map(_flag, foreign))}")
+    return replace(default, **given, **({"seed": options.seed} if "seed" in known else {}))
+
+
+def _flag(setting: str) -> str:
+    return f"--{setting.replace('_', '-')}"
+
+
 def _train(options: Namespace) -> Model:
+    classifier, csv_lines = _classifier(options), _lines(options.normal, options.abnormal)
     rejects = output_folder(_spark(), options.rejects, "rejected-lines")
-    classifier = CLASSIFIERS[options.classifier]
-    run = workflows.train(_lines(options.normal, options.abnormal), classifier, options.model, rejects, options.length)
+    run = workflows.train(
+        csv_lines, classifier, options.model, rejects, options.length, options.train_share, options.seed
+    )
     if run.model is None:
         raise SystemExit(f"no line can be trained on; the reasons are in {rejects}")
     run.preview().show(truncate=False)
@@ -196,8 +250,16 @@ def _length_option(parser: ArgumentParser) -> None:
     parser.add_argument("--length", type=int, default=BEAT_LENGTH, help="samples per beat (default: %(default)s)")
 
 
-def _training_options(parser: ArgumentParser) -> None:
+def _classifier_options(parser: ArgumentParser) -> None:
     parser.add_argument("--classifier", choices=CLASSIFIERS, default=LogisticModel.kind)
+    parser.add_argument("--train-share", type=float, default=splits.TRAIN_SHARE, help="default: %(default)s")
+    parser.add_argument("--seed", type=int, default=SEED, help="of the split and the classifier (default: %(default)s)")
+    for setting, details in _SETTINGS.items():
+        parser.add_argument(_flag(setting), **details)
+
+
+def _training_options(parser: ArgumentParser) -> None:
+    _classifier_options(parser)
     parser.add_argument("--model", required=True, help="folder to save the model to; an earlier one is replaced")
     parser.add_argument("--rejects", help="folder for the lines that can't be trained on")
 
@@ -206,6 +268,11 @@ def _broker_option(parser: ArgumentParser) -> None:
     parser.add_argument("--broker", required=True, help=f"{KAFKA_SCHEME}host:port, or a folder that holds the topics")
 
 
+def _publisher_options(parser: ArgumentParser) -> None:
+    _broker_option(parser)
+    parser.add_argument("--topics", nargs=2, default=TOPICS, metavar=("NORMAL", "ABNORMAL"), help="the cohorts' topics")
+
+
 def _model_options(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--model", required=required, help="model folder or table of models")
     parser.add_argument("--model-name", help="which model of a table to use")
@@ -251,14 +318,29 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("train", train, _csv_options, _training_options, _length_option)
-    command("publish", publish, _csv_options, _broker_option)
+
+    promote_command = command("promote", promote, _classifier_options)
+    promote_command.add_argument("--beats", required=True, help="Parquet table with beat_id, t1..t187 and label")
+    promote_command.add_argument("--model", required=True, help="folder of the served model")
+
+    export_command = command("export", export, _model_options)
+    export_command.add_argument("--to", required=True, help="folder to write; an earlier model in it is replaced")
+
+    publish_command = command("publish", publish, _csv_options, _publisher_options)
+    publish_command.add_argument("--subject-id", type=int, help="the person whose beats these are")
+
+    monitor_command = command("monitor", monitor, _broker_option, _model_options, _output_option)
+    monitor_command.add_argument("--signals", required=True, help="Parquet table of raw leads")
+    monitor_command.add_argument("--windows", required=True, help="Parquet table of the beats marked in them")
+    monitor_command.add_argument("--patient-topic", default=PATIENT_TOPIC, help="for the beats of known subjects")
+    monitor_command.add_argument("--anonymous-topic", default=ANONYMOUS_TOPIC, help="for all other beats")
 
     serve_command = command("serve", serve, _consumer_options, _model_options)
     serve_command.add_argument("--sink", choices=("table", "console"), default="table")
     serve_command.add_argument("--strict", action="store_true", help="fail on an invalid message")
 
     system_command = command(
-        "system", run_system, _csv_options, _training_options, _length_option, _broker_option, _output_option
+        "system", run_system, _csv_options, _training_options, _length_option, _publisher_options, _output_option
     )
     system_command.add_argument("--replay-normal", required=True, help="CSV files to publish as normal")
     system_command.add_argument("--replay-abnormal", required=True, help="CSV files to publish as abnormal")
@@ -268,17 +350,18 @@ def _parser() -> ArgumentParser:
 
     warn_command = command("warn", warn, _consumer_options, _model_options)
     warn_command.add_argument("--subjects", required=True, help="Parquet table with subject_id, sex and age")
-    warn_command.add_argument("--threshold", type=float, default=patients.WARNING_THRESHOLD)
+    warn_command.add_argument("--threshold", type=float, default=WARNING_THRESHOLD)
 
     watch_command = command("watch", watch, _consumer_options)
-    watch_command.add_argument("table", choices=[*_WATCHES_WITH_MODEL, *_WATCHES_WITHOUT_MODEL])
+    watch_command.add_argument("table", choices=[*_WATCHES_WITH_MODEL, "lag", *_WATCHES_WITHOUT_MODEL])
     _model_options(watch_command, required=False)
 
     show_command = command("show", show)
     show_command.add_argument("table", help="the table's folder, inside the --output of the command that keeps it")
     show_command.add_argument("--rows", type=int, default=PREVIEW_ROWS)
 
-    command("learn", learn, _consumer_options, _model_options)
+    learn_command = command("learn", learn, _consumer_options, _model_options)
+    learn_command.add_argument("--update-beats", type=int, default=Pace().update_beats, help="beats per gradient step")
 
     job_command = command("job", run_job)
     job_command.add_argument("name", choices=JOBS, metavar="name", help="one of those that 'jobs' lists")

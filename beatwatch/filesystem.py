@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    name: str
-    modified_ms: int
-
-
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
@@ -26,23 +19,22 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def n_bytes(self) -> int:
-        """The size of the file, or of all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def n_bytes(self, enough: int) -> int:
+        """The size of the file, or of the files below the folder. The listing stops once they reach ``enough``."""
+        files, total = self._system.listFiles(self._path, True), 0
+        while total < enough and files.hasNext():
+            total += files.next().getLen()
+        return total
 
-    def entries(self) -> list[Entry]:
+    def names(self) -> list[str]:
         """What the folder holds directly; nothing if it doesn't exist."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path)
-        return [Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses]
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._system.setTimes(self._path, epoch_ms, -1)
-
     def delete(self) -> None:
         self._system.delete(self._path, True)
 

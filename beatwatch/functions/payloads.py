@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ _STRICT_JSON = {
 _FLAT_ASCII_OBJECT = r"\A[\x00-|]*\}\z"
 
 
-def topic_of(cohort: Column) -> Column:
-    """The topic that carries a cohort's beats."""
-    return F.concat(F.lit(TOPIC_PREFIX), cohort)
+def topic_of(cohort: Column, topics: Mapping[str, str] | None = None) -> Column:
+    """The topic that carries a cohort's beats: the one that ``topics`` gives for it, or else the standard one."""
+    named = (F.when(cohort == name, topic) for name, topic in (topics or {}).items())
+    return F.coalesce(*named, F.concat(F.lit(TOPIC_PREFIX), cohort))
 
 
 def to_payload(fields: Column) -> Column:

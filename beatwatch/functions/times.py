@@ -18,8 +18,13 @@ def period_start(instant: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
 
 
+def period_no(instant: Column, seconds: int) -> Column:
+    """How many whole periods of this length lie between the epoch and ``instant``."""
+    return _floor_divide(F.unix_micros(instant), seconds * MICROS_PER_SECOND)
+
+
 def utc_day(instant: Column) -> Column:
-    return F.date_from_unix_date(_floor_divide(F.unix_micros(instant), DAY * MICROS_PER_SECOND).cast("int"))
+    return F.date_from_unix_date(period_no(instant, DAY).cast("int"))
 
 
 def shifted(instant: Column, seconds: int) -> Column:

@@ -21,7 +21,12 @@ COHORTS = ("normal", "abnormal")
 TOPIC_PREFIX = "ecg_data_"
 TOPICS = tuple(TOPIC_PREFIX + cohort for cohort in COHORTS)
 
+# The topics for beats that come straight from recordings, and so belong to no cohort.
+PATIENT_TOPIC = "ecg_patients"
+ANONYMOUS_TOPIC = "ecg_anonymous"
+
 DECISION_THRESHOLD = 0.5
+WARNING_THRESHOLD = 0.9
 SEED = 42
 
 

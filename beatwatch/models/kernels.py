@@ -1,8 +1,8 @@
 """The matrix arithmetic that tasks run on Arrow batches of beats.
 
 A hundred trees or a dense network have no practical form as a SQL expression, so these two models score with
-NumPy, and so does a logistic regression that is scored beside them. This module imports nothing from the library
-and travels inside the tasks that use it: executors need NumPy and PyArrow, but no copy of the package.
+NumPy. This module imports nothing from the library and travels inside the tasks that use it: executors need NumPy
+and PyArrow, but no copy of the package.
 """
 
 import sys
@@ -78,10 +78,6 @@ def score_column(samples: str, scorer: Scorer) -> Column:
     return score(samples)
 
 
-def logistic_scores(coefficients: np.ndarray, intercept: float, block: np.ndarray) -> np.ndarray:
-    return _sigmoid((block * coefficients).sum(axis=1) + intercept)
-
-
 def leaves_reached(trees: Trees, block: np.ndarray) -> np.ndarray:
     """The leaf in which each beat (row) ends in each tree (column). All descend one level per step."""
     # The indexes are valid by construction, and clipping them is faster than checking them.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatwatch.functions.arrays import weighted_sum
 from beatwatch.functions.outcomes import sigmoid
-from beatwatch.models import kernels
 from beatwatch.models.scaling import Scaling
 
 
@@ -36,11 +34,6 @@ class LogisticModel:
         """The probability of infarction for the named column of beats; null for a null beat."""
         return sigmoid(self.log_odds(samples))
 
-    @property
-    def scorer(self) -> kernels.Scorer:
-        score_block = partial(kernels.logistic_scores, self.coefficients, self.intercept)
-        return kernels.Scorer(self.scaling.minimum, self.scaling.span, score_block)
-
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per position with its range and coefficient; ``sample_no`` 0 holds the intercept."""
         columns = {

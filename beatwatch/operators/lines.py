@@ -119,11 +119,11 @@ def type_by_name(lines: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     )
 
 
-def to_messages(lines: DataFrame) -> DataFrame:
+def to_messages(lines: DataFrame, topics: Mapping[str, str] | None = None) -> DataFrame:
     """Turn every line after the header into a ``(topic, payload)`` message for its cohort's topic.
 
     The payload pairs names with cells as far as both go, all as text and unchecked; of a repeated name the
-    last paired cell counts.
+    last paired cell counts. ``topics`` may name the topic of each cohort.
     """
     names, n_paired = F.col("names"), F.col("n_paired")
     headed = _with_header(lines, {"next_use": F.when(_has_repeats(names), _next_use(names))})
@@ -133,7 +133,7 @@ def to_messages(lines: DataFrame) -> DataFrame:
         F.map_from_entries(last_uses)
     )
     return headed.withColumn("n_paired", F.least(F.array_size(names), F.array_size("cells"))).select(
-        topic_of(F.col("cohort")).alias("topic"), to_payload(fields).alias("payload")
+        topic_of(F.col("cohort"), topics).alias("topic"), to_payload(fields).alias("payload")
     )
 
 

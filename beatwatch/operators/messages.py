@@ -36,6 +36,12 @@ def encode(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
     return beats.withColumns({"topic": topic_of(F.col("cohort")), "payload": payload}).drop("cohort", "samples", LABEL)
 
 
+def encode_unlabelled(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
+    """Replace the ``samples`` of complete beats with a ``payload`` that reads back as exactly the same numbers."""
+    fields = F.map_from_arrays(F.slice(standard_header(length), 1, length), F.col("samples").cast("array<string>"))
+    return beats.withColumn("payload", to_payload(fields)).drop("samples")
+
+
 def decode(messages: DataFrame, length: int = BEAT_LENGTH, *, strict: bool = False) -> DataFrame:
     """Add ``samples`` and ``label`` to the valid messages, and ``reason`` and ``sample_no`` to the others.
 

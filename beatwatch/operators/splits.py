@@ -1,4 +1,4 @@
-"""Random but reproducible divisions of the beats. None of them shuffles the beats."""
+"""Random but reproducible divisions of the beats. Only rows without a key have to be shuffled for it."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ TRAIN_SHARE = 0.75
 REPLAY_SHARE = Fraction(1, 5)
 
 _BUCKET_BITS = 18
+_COPIES_PER_TASK = 100_000
 
 
 def split_rows(rows: DataFrame, key: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
@@ -25,6 +26,29 @@ def split_rows(rows: DataFrame, key: Sequence[str], train_share: float = TRAIN_S
     return rows.withColumn("split", _split(uniform("split", seed, *key), train_share))
 
 
+def split_keyless(
+    rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED, copies_per_task: int = _COPIES_PER_TASK
+) -> DataFrame:
+    """Add a ``split`` to any table. Each row draws for itself, yet order and partitioning don't change the result.
+
+    Equal rows can't be told apart, so they are counted, and the n-th copy draws from the row's content and n. The
+    copies of a very frequent row are made again by many tasks.
+    """
+    n_copies, first_copy = F.col("count"), F.col("first_copy")
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").count()
+    rare = counted.where(n_copies <= copies_per_task).withColumn("first_copy", F.lit(0).cast("bigint"))
+    frequent = (
+        counted.where(n_copies > copies_per_task)
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), n_copies - 1, F.lit(copies_per_task))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    # Spark hashes no maps, but grouping has sorted their entries, so their text serves as well.
+    content = F.to_json("row") if "map<" in rows.schema.simpleString() else F.col("row")
+    copy_nos = F.sequence(first_copy, F.least(first_copy + copies_per_task, n_copies) - 1)
+    copies = rare.unionByName(frequent).select("row", F.xxhash64(content).alias("digest"), F.explode(copy_nos))
+    return copies.select("row.*", _split(uniform("keyless split", seed, "digest", "col"), train_share).alias("split"))
+
+
 def split_subjects(beats: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Add a ``split`` that is the same for all beats of a subject, so nobody is both trained and tested on."""
     return beats.withColumn("split", _split(uniform_per_subject("split", seed), train_share))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.outcomes import is_positive
-from beatwatch.functions.times import MINUTE, period_start, shifted
+from beatwatch.functions.times import HOUR, MINUTE, period_no, period_start, shifted
 
 MAX_GAP_SECONDS = MINUTE
 MIN_EPISODE_BEATS = 5
@@ -97,19 +97,29 @@ def find_episodes(
     )
 
 
-def reach_per_subject(stretches: DataFrame, margin_seconds: int = 0) -> DataFrame:
-    """Per subject, one stretch from a margin before the first ``started_at`` to as long after the last end."""
-    return stretches.groupBy("subject_id").agg(
+def reach(stretches: DataFrame, margin_seconds: int, max_gap_seconds: int = 0) -> DataFrame:
+    """Each subject's time within the margin of any of these stretches, as stretches that lie over the gap apart.
+
+    A message that comes hours late thus reaches only its own surroundings, and not the hours since.
+    """
+    pieces = stretches.groupBy("subject_id", period_start(F.col("started_at"), _BLOCK_SECONDS)).agg(
         shifted(F.min("started_at"), -margin_seconds).alias("started_at"),
         shifted(F.max("ended_at"), margin_seconds).alias("ended_at"),
     )
+    return _join_up(pieces, ["subject_id"], max_gap_seconds, {}).select(*STRETCH_KEY)
+
+
+def per_period(stretches: DataFrame, period_seconds: int) -> DataFrame:
+    """Each stretch once for every ``period_no`` that it touches, which lets a join match them by time."""
+    first, last = (period_no(F.col(name), period_seconds) for name in ("started_at", "ended_at"))
+    return stretches.withColumn("period_no", F.explode(F.sequence(first, last)))
 
 
-def overlapping(stretches: DataFrame, reach: DataFrame) -> DataFrame:
-    """The stretches that share an instant with their subject's row of ``reach``."""
-    bounds = reach.select(*(F.col(name).alias(f"reach_{name}") for name in STRETCH_KEY))
-    touches = "subject_id = reach_subject_id AND ended_at >= reach_started_at AND started_at <= reach_ended_at"
-    return stretches.join(bounds, F.expr(touches), "left_semi")
+def overlapping(stretches: DataFrame, reached: DataFrame) -> DataFrame:
+    """Those of some distinct stretches that share an instant with one of their subject's in ``reached``."""
+    bounds = per_period(reached, HOUR).withColumnsRenamed({"started_at": "reach_start", "ended_at": "reach_end"})
+    met = per_period(stretches, HOUR).join(bounds, ["subject_id", "period_no"])
+    return met.where("ended_at >= reach_start AND started_at <= reach_end").select(stretches.columns).distinct()
 
 
 def _join_up(

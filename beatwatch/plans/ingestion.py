@@ -56,10 +56,7 @@ def csv_incremental_load(spark: SparkSession, data_dir: str, *, output: str | No
     for delivery in (is_normal, ~is_normal):
         csv_files.restore_files(archived.where(delivery), f"{folder}/landing")
         loaded = ingestion.load_csv_files(csv_files.stream_text(spark, f"{folder}/landing"), folder).catch_up()
-
-    traced = loaded.withColumn("source", csv_files.folder_value(F.col("file_name"), "source"))
-    names = archived.select("file_name").distinct().withColumn("source", csv_files.source_key(F.col("file_name")))
-    return names.join(lines.count_checked(traced, ["source"]), "source").drop("source")
+    return lines.count_checked(loaded)
 
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +82,4 @@ def message_rejects(spark: SparkSession, data_dir: str, *, output: str | None =
 def message_archive_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Stream the log into a typed table in which a retried send appears once."""
     job = ingestion.archive_sends(Archive(spark, data_dir).message_stream(), output_folder(spark, output, "sends"))
-    return job.catch_up().drop("send_id")
+    return job.catch_up().drop("send_id", "sent_day")

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatwatch.functions.times import HOUR
+from beatwatch.layout import WARNING_THRESHOLD
+from beatwatch.models.online import Pace
 from beatwatch.sources.archive import Archive
-from beatwatch.streaming import lag, learning, monitors, patients, replay
+from beatwatch.streaming import lag, learning, monitors, patients
+from beatwatch.streaming.replay import Replay, by_arrival
 from beatwatch.workspace import empty_output_folder, output_folder
 
+REPLAY_BATCH_SECONDS = 12 * HOUR
+
 
 def stream_early_warnings(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, threshold: float = patients.WARNING_THRESHOLD
+    spark: SparkSession, data_dir: str, *, output: str | None = None, threshold: float = WARNING_THRESHOLD
 ) -> DataFrame:
     """One warning per high-risk heartbeat, with the patient's sex and age."""
     archive, folder = Archive(spark, data_dir), output_folder(spark, output, "warnings")
@@ -67,18 +73,27 @@ def stream_delivery_delay(spark: SparkSession, data_dir: str, *, output: str | N
 
 
 def stream_online_learning(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, messages_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    batch_seconds: int = REPLAY_BATCH_SECONDS,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Replay the log as it arrived through a model that learns from each batch after scoring it."""
+    """Replay the log as it arrived through a model that learns from every few messages after scoring them."""
     archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "learning")
-    stream = replay.in_arrival_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
-    return learning.learn_online(stream, archive.logistic(), folder).catch_up()
+    log = archive.log.read()
+    replay = Replay(log, f"{folder}/topics")
+    job = learning.learn_online(replay.stream(), archive.logistic(), folder, pace)
+    return replay.run(job, by_arrival(log, batch_seconds))
 
 
 def stream_scoring_lag(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, messages_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batch_seconds: int = REPLAY_BATCH_SECONDS
 ) -> DataFrame:
-    """Work the log off in batches, and report per topic and batch how far behind scoring was and who waited."""
+    """Score the log in a batch per period of its own clock, and report per topic the waits and the backlog."""
     archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "lag")
-    stream = replay.in_arrival_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
-    return lag.lag_report(archive.log.read(), lag.serve_with_progress(stream, archive.logistic(), folder).catch_up())
+    log = archive.log.read()
+    replay = Replay(log, f"{folder}/topics")
+    job = lag.serve_with_lag(replay.stream(), lambda: log, archive.logistic(), folder, replay.clock)
+    return replay.run(job, by_arrival(log, batch_seconds))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch import workflows
-from beatwatch.operators import beats, features, messages, recordings, splits
+from beatwatch.layout import SEED
+from beatwatch.operators import beats, features, lines, messages, recordings, splits
 from beatwatch.sources.archive import Archive
 from beatwatch.sources.tables import replace_table
 from beatwatch.sources.topics import MESSAGE_KEY
@@ -68,6 +69,14 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_rows(Archive(spark, data_dir).table("beats").select("beat_id", "label"), ["beat_id"])
 
 
+def split_keyless_rows(
+    spark: SparkSession, data_dir: str, *, train_share: float = splits.TRAIN_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Split the usable lines of the training files 75/25 by their content alone, with repeats kept."""
+    checked = lines.check_by_position(Archive(spark, data_dir).lines("training_lines"))
+    return splits.split_keyless(beats.labelled(checked).select("cohort", "samples", "label"), train_share, seed)
+
+
 def subject_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the beats 75/25 by person."""
     return splits.split_subjects(Archive(spark, data_dir).table("beats").select("beat_id", "subject_id", "label"))

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import quote
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch import workflows
+from beatwatch.functions.arrays import column_array
+from beatwatch.functions.numbers import all_finite
 from beatwatch.functions.outcomes import is_positive
+from beatwatch.layout import HEALTHY, INFARCTION, WARNING_THRESHOLD, sample_columns
 from beatwatch.models import Model
-from beatwatch.operators import beats, recordings, scoring
-from beatwatch.operators.frames import listed_rows, with_all_groups
+from beatwatch.operators import beats, explanation, recordings, scoring
+from beatwatch.operators.frames import listed_rows, union_all, with_all_groups
+from beatwatch.operators.messages import valid_beats
+from beatwatch.operators.training import concurrently
 from beatwatch.sources.archive import MODEL_CHANGED_AT, PRIOR_LOGISTIC, Archive
-from beatwatch.sources.model_store import load_models, save_model
+from beatwatch.sources.model_store import export_model, load_models, save_model
+from beatwatch.sources.topics import MESSAGE_KEY
 from beatwatch.workspace import output_folder
 
 
@@ -58,6 +67,32 @@ def model_save_and_reload(spark: SparkSession, data_dir: str, *, output: str | N
     return with_all_groups(summary, models, ["n_scored", "n_positive"])
 
 
+def export_models_to_plain_spark(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Export each model to a folder in MLlib's own format, and score the complete beats with plain Spark from there."""
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "exported-models")
+    wide = archive.table("beats").where(all_finite(column_array(sample_columns()))).drop("label")
+
+    def scored_by_export(model: Model) -> DataFrame:
+        path = f"{folder}/{model.kind}-{quote(model.name, safe='')}"
+        export_model(spark, model, path)
+        score = vector_to_array("probability")[INFARCTION].alias("score")
+        applied = PipelineModel.load(path).transform(wide)
+        return applied.select(F.lit(model.name).alias("model_name"), "beat_id", "prediction", score)
+
+    return union_all(concurrently(spark, scored_by_export, archive.models()))
+
+
+def explain_high_risk_beats(spark: SparkSession, data_dir: str, *, threshold: float = WARNING_THRESHOLD) -> DataFrame:
+    """For each high-risk message, the five moments that raise its score most above an average healthy beat's."""
+    archive = Archive(spark, data_dir)
+    model = archive.logistic()
+    healthy_mean = explanation.mean_beat(archive.usable_beats().where(F.col("label") == HEALTHY))
+    risky = scoring.predict(valid_beats(archive.messages()), model).where(F.col("score") > threshold)
+    if healthy_mean is None:
+        risky, healthy_mean = risky.limit(0), model.scaling.minimum
+    return explanation.top_contributions(risky.select(*MESSAGE_KEY, "samples"), model, healthy_mean)
+
+
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first twenty usable beats with both class probabilities."""
     archive = Archive(spark, data_dir)

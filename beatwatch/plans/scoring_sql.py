@@ -5,7 +5,7 @@ from beatwatch.plans.shared_sql import (
     MESSAGES,
     MODEL_CHANGED_AT,
     MODELS,
-    RECORDINGS,
+    SCREENING_BEATS,
     scored_by_all,
     scored_by_logistic,
 )
@@ -29,6 +29,31 @@ SELECT model_name, kind, count(score) AS n_scored, count(*) FILTER (score > 0.5)
 FROM models LEFT JOIN scored USING (model_name) GROUP BY ALL
 """
 
+SCORES_OF_ALL_MODELS = f"""
+WITH RECURSIVE {BEATS}, {scored_by_all("complete")}
+SELECT model_name, beat_id, prediction, score FROM scored
+"""
+
+TOP_CONTRIBUTIONS = f"""
+WITH {BEATS}, {MESSAGES},
+healthy AS (
+    SELECT sample_no, avg(samples[sample_no]) AS healthy_mean
+    FROM usable, range(1, 188) AS positions(sample_no) WHERE label = 0 GROUP BY sample_no
+),
+contributions AS (
+    SELECT topic, partition_no, msg_offset, sample_no, samples[sample_no] AS sample_value, healthy_mean,
+           coalesce(coefficients[sample_no] * (sample_value - healthy_mean)
+                    / nullif(feature_max[sample_no] - feature_min[sample_no], 0), 0) AS contribution
+    FROM ({scored_by_logistic("valid")}), healthy, logistic_models
+    WHERE score > 0.9 AND model_name = 'logistic_live'
+)
+SELECT topic, partition_no, msg_offset,
+       row_number() OVER (PARTITION BY topic, partition_no, msg_offset ORDER BY contribution DESC, sample_no)::INTEGER
+           AS rank_no,
+       sample_no::INTEGER AS sample_no, sample_value, healthy_mean, contribution
+FROM contributions QUALIFY rank_no <= 5
+"""
+
 PREVIEW = f"""
 WITH {BEATS}
 SELECT beat_id, label, prediction, 1 - score AS probability_0, score AS probability_1
@@ -36,12 +61,7 @@ FROM ({scored_by_logistic("usable")}) ORDER BY beat_id LIMIT 20
 """
 
 SCORES_PER_RECORD = f"""
-WITH {RECORDINGS},
-ranged AS (SELECT *, list_min(filled) AS low, list_max(filled) AS high FROM cropped WHERE lead = 'II'),
-stretched AS (
-    SELECT record_id, list_resize([(value - low) / (high - low) FOR value IN filled], 187, 0) AS samples
-    FROM ranged WHERE isfinite(low) AND isfinite(high) AND low < high
-)
+WITH {SCREENING_BEATS}
 SELECT record_id, count(*) AS n_beats, count(*) FILTER (score > 0.5) AS n_positive,
        avg(score) AS mean_score, max(score) AS max_score
 FROM ({scored_by_logistic("stretched")}) GROUP BY record_id

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.models import Model
+from beatwatch.operators.likelihood import fit_likelihoods
+from beatwatch.operators.scoring import predict
 from beatwatch.sources.archive import LIVE_LOGISTIC, MODEL_CHANGED_AT, PRIOR_LOGISTIC, Archive
-from beatwatch.sources.model_store import load_model, save_model
+from beatwatch.sources.model_store import load_model, save_mllib, save_model
 from beatwatch.sources.topics import MESSAGE_KEY, TopicFolder
 from beatwatch.streaming import replay, serving
 from beatwatch.streaming.jobs import BATCH_INTERVAL_SECONDS
@@ -71,8 +75,11 @@ def serve_rate_limited(
 ) -> DataFrame:
     """Work the log off as a backlog in paced batches, by default of a quarter of it at most."""
     archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "serving")
-    backlog = replay.in_offset_order(archive.log.read(), f"{folder}/backlog", messages_per_batch)
-    results = serving.serve_numbered(backlog, archive.logistic(), folder).drain(interval_seconds)
+    log = archive.log.read()
+    limit = max(1, math.ceil(log.count() / 4)) if messages_per_batch is None else messages_per_batch
+    backlog = replay.Replay(log, f"{folder}/topics")
+    job = serving.serve_numbered(backlog.stream(), archive.logistic(), folder)
+    results = backlog.run(job, replay.by_offset(log, limit), interval_seconds)
     return results.select(*MESSAGE_KEY, "prediction", "score", "batch_no")
 
 
@@ -87,6 +94,16 @@ def serve_from_start_time(
     return serving.account_for(archive.log.read(), offsets, results)
 
 
+def calibrated_likelihood(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Learn from the stored beats what likelihood each score stands for, save that, and serve it on the log."""
+    archive, folder = Archive(spark, data_dir), output_folder(spark, output, "likelihoods")
+    model, mapping_path = archive.logistic(), f"{folder}/mapping"
+    if mapping := fit_likelihoods(predict(archive.usable_beats(), model)):
+        save_mllib(spark, mapping, mapping_path)
+        mapping = IsotonicRegressionModel.load(mapping_path)
+    return serving.serve_likelihoods(archive.message_stream(), model, mapping, folder).catch_up()
+
+
 def _serve_log(archive: Archive, model: Model, output: str | None) -> DataFrame:
     job = serving.serve(archive.message_stream(), model, output_folder(archive.spark, output, "serving"))
     return serving.predictions(job.catch_up()).select(*MESSAGE_KEY, *_VERDICT)

@@ -179,6 +179,7 @@ RECORDINGS = """
 signals AS (SELECT DISTINCT ON (signal_id) *, upper(trim(lead_name, ' ')) AS lead FROM lead_signals),
 cropped AS (
     SELECT window_id, signal_id, record_id, subject_id, lead_name, lead,
+           recorded_at + to_milliseconds(start_sample) AS began_at,
            samples[start_sample::BIGINT + 1:start_sample::BIGINT + n_samples] AS run,
            len(run) < n_samples AS truncated, list_filter(run, lambda value, i: i % 8 = 1) AS beat,
            list_transform(beat[1:187], lambda value: CASE WHEN NOT isnan(value) THEN value ELSE 0 END) AS filled
@@ -190,6 +191,14 @@ study AS (
     FROM subjects WHERE lower(trim(diagnosis, ' ')) IN ('myocardial infarction', 'healthy control')
 )"""
 
+SCREENING_BEATS = f"""{RECORDINGS},
+ranged AS (SELECT *, list_min(filled) AS low, list_max(filled) AS high FROM cropped WHERE lead = 'II'),
+stretched AS (
+    SELECT record_id, subject_id, began_at,
+           list_resize([(value - low) / (high - low) FOR value IN filled], 187, 0) AS samples
+    FROM ranged WHERE isfinite(low) AND isfinite(high) AND low < high
+)"""
+
 MODELS = """
 models AS (
     SELECT model_name, 'logistic' AS kind FROM logistic_models

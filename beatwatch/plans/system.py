@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch import workflows
+from beatwatch.layout import ANONYMOUS_TOPIC, PATIENT_TOPIC
 from beatwatch.operators import lines, messages
 from beatwatch.operators.training import Classifier, Forest, Logistic, Perceptron
 from beatwatch.sources.archive import Archive
 from beatwatch.sources.tables import replace_table
 from beatwatch.sources.topics import TopicFolder
-from beatwatch.workspace import output_folder
+from beatwatch.workspace import empty_output_folder, output_folder
 
 _PREDICTION_COLUMNS = ("topic", "label", "prediction", "score")
 
@@ -55,6 +56,22 @@ def train_publish_serve(spark: SparkSession, data_dir: str, *, output: str | Non
     return served.select(*_PREDICTION_COLUMNS)
 
 
+def monitor_raw_recordings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    patient_topic: str = PATIENT_TOPIC,
+    anonymous_topic: str = ANONYMOUS_TOPIC,
+) -> DataFrame:
+    """Publish the beats of the raw recordings with their subject and time, and score them as they arrive."""
+    archive, folder = Archive(spark, data_dir), empty_output_folder(spark, output, "monitoring")
+    routes = workflows.by_known_subject(archive.table("lead_signals"), patient_topic, anonymous_topic)
+    topics = TopicFolder(spark, f"{folder}/topics")
+    served = workflows.monitor_recordings(routes, archive.table("beat_windows"), topics, archive.logistic(), folder)
+    return served.select("topic", "subject_id", "sent_at", "prediction", "score")
+
+
 def _train(archive: Archive, classifier: Classifier, folder: str) -> workflows.TrainingRun:
     """Leave the ``model``, the ``rejected_lines`` and a ``preview`` of scored lines in the folder."""
     run = workflows.train(archive.lines("training_lines"), classifier, f"{folder}/model", f"{folder}/rejected_lines")

@@ -1,6 +1,6 @@
 """What the jobs of ``system`` return, in DuckDB's SQL."""
 
-from beatwatch.plans.shared_sql import REPLAY_LINES, scored_by_logistic
+from beatwatch.plans.shared_sql import REPLAY_LINES, SCREENING_BEATS, scored_by_logistic
 
 REPLAY_PREDICTIONS = f"""
 WITH {REPLAY_LINES},
@@ -9,3 +9,10 @@ valid AS (
 )
 SELECT 'ecg_data_' || cohort AS topic, label, prediction, score FROM ({scored_by_logistic("valid")})
 """
+
+MONITORED_BEATS = f"""
+WITH {SCREENING_BEATS}
+SELECT CASE WHEN subject_id IS NULL THEN 'ecg_anonymous' ELSE 'ecg_patients' END AS topic, subject_id,
+       began_at AS sent_at, prediction, score
+FROM ({scored_by_logistic("stretched")})
+"""

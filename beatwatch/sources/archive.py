@@ -38,8 +38,10 @@ TABLE_SCHEMAS = {
 MODEL_TABLES = ("logistic_models", "forest_models", "mlp_models")
 LOG_TABLE = "topic_messages"
 
+# A table below this size may well be a single row group.
+SMALL_TABLE_BYTES = 128 * 2**20
+
 _MIN_BYTES_PER_TASK = 128 * 2**10
-_BYTES_PER_ROW_GROUP = 64 * 2**20
 
 
 class Archive:
@@ -68,13 +70,13 @@ class Archive:
         return self.on_all_cores(LOG_TABLE, self.log.subscribe())
 
     def on_all_cores(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out the rows of a table that is too small to give each core a part, ahead of costly work on text.
+        """Deal out the rows of a small table, ahead of costly work on text.
 
         Spark sizes tasks by compressed bytes and can't split a row group. A large table is left as it lies.
         """
-        n_bytes, n_cores = Location(self.spark, self.path(name)).n_bytes(), self.spark.sparkContext.defaultParallelism
-        n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
-        return rows.repartition(n_tasks) if n_tasks > max(1, n_bytes // _BYTES_PER_ROW_GROUP) else rows
+        n_bytes = Location(self.spark, self.path(name)).n_bytes(enough=SMALL_TABLE_BYTES)
+        n_tasks = min(self.spark.sparkContext.defaultParallelism, n_bytes // _MIN_BYTES_PER_TASK)
+        return rows.repartition(n_tasks) if n_tasks > 1 and n_bytes < SMALL_TABLE_BYTES else rows
 
     def beats(self) -> DataFrame:
         """All stored beats in the packed layout."""

@@ -19,9 +19,9 @@ from beatwatch.sources.writers import adding, replacing
 from beatwatch.workspace import stage
 
 LINE_COLUMNS = ("file_name", "line_no", "cohort", "line_text")
-LINES_PER_PART = 50_000
 
 _BLOCK_KEY = ("file_name", "block_start")
+_NAME_FOLDER = "original_name"
 
 
 def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -74,32 +74,25 @@ def read_beat_files(spark: SparkSession, folder: str, by: Sequence[str], length:
     return spark.read.csv(folder, schema=schema, header=True, mode="FAILFAST")
 
 
-def restore_files(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write archived lines out as CSV text below ``<landing>/cohort=<name>/source=<source_key>/``.
+def restore_files(lines: DataFrame, landing: str) -> None:
+    """Write each archived file out whole, in a folder ``<landing>/cohort=<name>/original_name=<its name>/``.
 
-    A long file is written by many tasks, as parts that each start with the file's line 1.
+    A line that the archive lacks is left blank, so all others keep their numbers. A file can only be written from
+    start to end, so each takes one task; reading it again is split among many.
     """
-    part_key = ["cohort", "source", "part"]
-    is_header = F.col("line_no") == 1
-    keyed = lines.select("cohort", source_key(F.col("file_name")).alias("source"), "line_no", "line_text")
-    body = keyed.where(~is_header).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    headers = (
-        body.select(*part_key)
-        .distinct()
-        .join(keyed.where(is_header).select("source", "line_text"), "source", "left")
-        .fillna("", "line_text")
-    )
-    in_order = (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition(*part_key)
-        .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
-    )
-    adding(in_order.select(*part_key, "line_text"), part_key).text(landing)
-
-
-def source_key(file_name: Column) -> Column:
-    """A stand-in for an archived file's name that is safe as a folder name."""
-    return F.sha2(file_name, 256)
+    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    n_absent = F.col("line_no") - F.lag("line_no", default=0).over(in_file) - 1
+    text = F.concat(F.repeat(F.lit("\n"), n_absent.cast("int")), "line_text")
+    # With a tilde for the percent sign, neither Spark nor the file system escapes the name a second time.
+    name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    folders = ["cohort", _NAME_FOLDER]
+    in_order = lines.withColumns({_NAME_FOLDER: name, "text": text}).sortWithinPartitions(*folders, "line_no")
+    adding(in_order.select(*folders, "text"), folders).text(landing)
+
+
+def original_name(path: Column) -> Column:
+    """The archived name of a file that ``restore_files`` wrote, and the path itself for any other file."""
+    return F.coalesce(F.try_url_decode(F.translate(folder_value(path, _NAME_FOLDER), "~", "%")), path)
 
 
 def folder_value(path: Column, name: str) -> Column:

@@ -9,16 +9,19 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatwatch.filesystem import Location
-from beatwatch.models import ForestModel, LogisticModel, Model, PerceptronModel, Scaling
+from beatwatch.models import ForestModel, LogisticModel, Model, PerceptronModel, Scaling, kernels
+from beatwatch.models.export import to_pipeline
 from beatwatch.models.mllib import from_stages
-from beatwatch.sources.writers import replacing
-
-MAX_MODELS = 64
+from beatwatch.sources.writers import replacing, require_replaceable
 
+_BYTES_PER_WEIGHT = 8
+_BYTES_PER_NODE = 48
 _MLLIB_FOLDERS = ("metadata", "stages")
 
 # The columns of all kinds of model. A table lacks, or leaves null, those of the other kinds.
@@ -39,7 +42,19 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
         "feature_max": [model.scaling.maximum],
         **_classifier_columns(model),
     }
-    replacing(spark.createDataFrame(pa.table(row)), path, also_replaces=_MLLIB_FOLDERS).parquet(path)
+    schema = StructType([field for field in StructType.fromDDL(_MODEL_SCHEMA) if field.name in row])
+    replacing(spark.createDataFrame(pa.table(row)).to(schema), path, also_replaces=_MLLIB_FOLDERS).parquet(path)
+
+
+def export_model(spark: SparkSession, model: Model, path: str) -> None:
+    """Write the model as a folder that ``PipelineModel.load`` reads without this library, replacing an earlier one."""
+    save_mllib(spark, to_pipeline(spark, model), path)
+
+
+def save_mllib(spark: SparkSession, fitted: MLWritable, path: str) -> None:
+    """Write something that MLlib has fitted in its own format, wholly replacing an earlier model."""
+    require_replaceable(spark, path, [*_MLLIB_FOLDERS, "data"] if Location(spark, f"{path}/metadata").exists() else ())
+    fitted.write().overwrite().save(path)
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
@@ -47,21 +62,25 @@ def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model
     if all(Location(spark, f"{path}/{folder}").exists() for folder in _MLLIB_FOLDERS):
         return from_stages(spark, name or path.rstrip("/").rpartition("/")[2], PipelineModel.load(path))
     rows = spark.read.schema(_MODEL_SCHEMA).parquet(path)
-    found = _collect_models(rows.where(F.col("model_name") == name) if name else rows)
+    found = _collect_models((rows.where(F.col("model_name") == name) if name else rows).limit(2))
     if len(found) != 1:
-        raise LookupError(f"expected one model{f' called {name}' if name else ''} in {path}, found {len(found)}")
+        wanted = f"one model called {name}" if name else "one model"
+        raise LookupError(f"expected {wanted} in {path}, found {'several' if found else 'none'}")
     return found[0]
 
 
 def load_models(spark: SparkSession, *paths: str) -> list[Model]:
     """Load all models of these tables and model folders, in the order of their names."""
-    return _collect_models(spark.read.schema(_MODEL_SCHEMA).parquet(*paths))
+    rows = spark.read.schema(_MODEL_SCHEMA).parquet(*paths)
+    arrays = ("nodes", "feature_min", "feature_max", "coefficients", "weights")
+    n_nodes, *n_weights = (n or 0 for n in rows.agg(*(F.sum(F.array_size(name)) for name in arrays)).first())
+    if n_nodes * _BYTES_PER_NODE + sum(n_weights) * _BYTES_PER_WEIGHT > kernels.MAX_MODEL_BYTES:
+        raise ValueError(f"together these models exceed {kernels.MAX_MODEL_BYTES} bytes; load them by name")
+    return _collect_models(rows)
 
 
 def _collect_models(rows: DataFrame) -> list[Model]:
-    table = rows.limit(MAX_MODELS + 1).toArrow()
-    if len(table) > MAX_MODELS:
-        raise ValueError(f"at most {MAX_MODELS} models can be loaded together; load them by name")
+    table = rows.toArrow()
     models = [_model_of({name: table[name][at] for name in table.column_names}) for at in range(len(table))]
     return sorted(models, key=lambda model: model.name)
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwatch.filesystem import Location
-from beatwatch.functions.times import utc_day
-from beatwatch.operators.frames import TimeSpan, cached, no_rows, time_span
-from beatwatch.operators.joins import matching
-from beatwatch.sources.writers import adding, is_complete, replacing
+from beatwatch.functions.times import period_no
+from beatwatch.operators.frames import no_rows
+from beatwatch.sources.writers import is_complete, replacing
 
 _KEY_MARK = {"is_key": True}
 
@@ -26,11 +24,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def write_once(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` unless an earlier run completed the table, and return what the table holds."""
-    if not is_complete(rows.sparkSession, path):
-        replacing(rows, path).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+def write_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Compute and write a table unless an earlier run completed it, and return what it holds."""
+    if not is_complete(spark, path):
+        replacing(compute(), path).parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_batch(rows: DataFrame, path: str, batch_no: int, partition_by: Sequence[str] = ()) -> None:
@@ -51,41 +49,32 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return read_table(spark, path, StructType(list(schema)).add("batch_no", "long"))
 
 
-class SendTable:
-    """An append-only table with one row per ``send_id``, in a folder per UTC day of ``sent_at``.
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_no: int) -> DataFrame:
+    """One batch that ``write_batch`` added without other partitions. The rest of the table isn't listed."""
+    return read_table(spark, f"{path}/batch_no={batch_no}", schema)
 
-    The table is its own memory of what was seen. A retry is therefore recognised however late it comes and
-    across any restart, and the stream that fills it holds no state that grows.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+class PeriodTable:
+    """A stream's rows in a folder per period of ``sent_at``, so that a reader of some periods skips the rest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period_seconds: int):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.period_seconds = period_seconds
 
-    def read(self, sent: TimeSpan | None = None) -> DataFrame:
-        """All rows, or those sent within a span, for which only the folders of its days are even listed."""
-        names = (entry.name for entry in Location(self.spark, self.path).entries())
-        days = [name.removeprefix("sent_day=") for name in names if name.startswith("sent_day=")]
-        folders = [f"{self.path}/sent_day={day}" for day in days if not sent or sent.touches(date.fromisoformat(day))]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows.where(sent.overlaps("sent_at", "sent_at")) if sent else rows
+    def add(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch, in place of an earlier attempt at it. A busy period is written by several tasks."""
+        placed = rows.withColumn("period_no", period_no(F.col("sent_at"), self.period_seconds))
+        write_batch(placed.hint("rebalance", "period_no"), self.path, batch_no, ["period_no"])
 
-    def add_unseen(self, sends: DataFrame) -> None:
-        """Append those of these distinct sends that the table lacks."""
-        if not Location(self.spark, self.path).exists():
-            self._append(sends)
-            return
-        with cached(sends):
-            if span := time_span(sends, "sent_at", "sent_at"):
-                seen = matching(self.read(span).select("send_id"), sends, "send_id")
-                self._append(sends.join(seen, "send_id", "left_anti"))
-
-    def _append(self, sends: DataFrame) -> None:
-        rows = sends.select(*self.schema.names, utc_day(F.col("sent_at")).alias("sent_day"))
-        adding(rows, ["sent_day"]).parquet(self.path)
+    def read(self, period_nos: Iterable[int]) -> DataFrame:
+        """The rows of these periods, with their ``period_no``. No other folder is even listed."""
+        wanted = (f"{self.path}/period_no={number}" for number in period_nos)
+        folders = [folder for folder in wanted if Location(self.spark, folder).exists()]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*folders) if folders else no_rows(self.spark, self.schema)
+        return rows.withColumn("period_no", period_no(F.col("sent_at"), self.period_seconds))
 
 
 class _Version(NamedTuple):
@@ -136,6 +125,11 @@ class KeyedTable:
         versions = _versions_in_force(self.spark, self.path)
         return versions[-1].number + 1 if versions else 0
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of versions that no new reader needs. Their owner may remove them once old readers are done."""
+        in_force = _versions_in_force(self.spark, self.path)
+        return [self._folder(old) for old in _versions(self.spark, self.path) if in_force and old < in_force[0]]
+
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the rows with the keys of ``deletes``, then update or insert ``upserts``."""
         earlier = _versions_in_force(self.spark, self.path, version)
@@ -185,12 +179,15 @@ class KeyedTable:
         return f"{self.path}/{version.folder}"
 
 
+def _versions(spark: SparkSession, path: str) -> list[_Version]:
+    matches = (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in Location(spark, path).names())
+    return sorted(_Version(int(match[1]), match[2] == "snapshot") for match in matches if match)
+
+
 def _versions_in_force(spark: SparkSession, path: str, before: int | None = None) -> list[_Version]:
     """The newest complete snapshot and the complete versions after it, oldest first."""
-    names = (entry.name for entry in Location(spark, path).entries())
-    matches = filter(None, (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in names))
     in_force: list[_Version] = []
-    for version in sorted((_Version(int(match[1]), match[2] == "snapshot") for match in matches), reverse=True):
+    for version in reversed(_versions(spark, path)):
         if (before is None or version.number < before) and is_complete(spark, f"{path}/{version.folder}"):
             in_force.insert(0, version)
             if version.is_snapshot:

@@ -1,20 +1,21 @@
 """Topics of heartbeat messages, on Kafka or in a folder of Parquet files.
 
-Both kinds take ``(topic, payload)`` rows to publish, and both give rows of ``MESSAGE_COLUMNS`` back, so every
-job runs on either.
+Both kinds take rows of ``topic`` and ``payload`` to publish, with ``subject_id`` and ``sent_at`` if the sender knows
+them. Both give rows of ``MESSAGE_COLUMNS`` back, so every job runs on either.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.filesystem import Location
 from beatwatch.layout import TOPICS
+from beatwatch.operators.frames import union_all
 from beatwatch.sources.writers import adding
 
 PARTITION_KEY = ("topic", "partition_no")
@@ -38,7 +39,7 @@ class TopicFolder:
         self.path = path
 
     def publish(self, messages: DataFrame) -> None:
-        """Add keyless ``(topic, payload)`` messages. Each task writes one partition, with rising offsets.
+        """Add keyless messages. Each task writes one partition, with rising offsets.
 
         Offsets continue above those already logged, so only one publisher may write at a time.
         """
@@ -47,11 +48,9 @@ class TopicFolder:
         envelope = {
             "partition_no": F.spark_partition_id().cast("bigint"),
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK_ID_RANGE + first_offset,
-            "subject_id": F.lit(None).cast("bigint"),
-            "sent_at": F.current_timestamp(),
             "arrived_at": F.current_timestamp(),
         }
-        self.append(messages.withColumns(envelope))
+        self.append(_with_sender(messages).withColumns(envelope))
 
     def append(self, logged: DataFrame) -> None:
         """Add messages from another log, keeping their offsets and times."""
@@ -61,12 +60,17 @@ class TopicFolder:
         """The messages logged so far, of these topics or of all."""
         return _of_topics(self.spark.read.schema(_STORED_SCHEMA).parquet(self.path), topics)
 
-    def subscribe(self, topics: Sequence[str] | None = None, *, files_per_batch: int | None = None) -> DataFrame:
-        """The log as a stream, oldest file first. Batches are bounded by file count, or else by size."""
+    def subscribe(
+        self, topics: Sequence[str] | None = None, *, files_per_batch: int | None = None, bounded: bool = True
+    ) -> DataFrame:
+        """The log as a stream, oldest file first. Batches are bounded by file count, or else by size.
+
+        Unless ``bounded``, a batch takes all that has arrived.
+        """
         reader = self.spark.readStream.schema(_STORED_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
+        elif bounded:
             cores = self.spark.sparkContext.defaultParallelism
             reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
         return _of_topics(reader.parquet(self._stream_path()), topics)
@@ -92,9 +96,8 @@ class KafkaTopics:
         self._connection = {"kafka.bootstrap.servers": bootstrap_servers}
 
     def publish(self, messages: DataFrame) -> None:
-        """Send keyless ``(topic, payload)`` messages. The job fails unless the brokers accept them all."""
-        records = messages.select("topic", F.col("payload").alias("value"))
-        records.write.format("kafka").options(**self._connection).option("kafka.acks", "all").save()
+        """Send keyless messages. The job fails unless the brokers accept them all."""
+        to_kafka_records(messages).write.format("kafka").options(**self._connection).option("kafka.acks", "all").save()
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages that the brokers hold now."""
@@ -120,6 +123,7 @@ class KafkaTopics:
         """The connector's options. ``minPartitions`` lets several tasks share a busy partition's offsets."""
         cores = self.spark.sparkContext.defaultParallelism
         options = {**self._connection, "subscribe": ",".join(topics or TOPICS), "minPartitions": str(cores)}
+        options["includeHeaders"] = "true"
         if isinstance(start, datetime):
             options["startingTimestamp"] = str(int(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
@@ -133,19 +137,49 @@ class KafkaTopics:
 Topics = TopicFolder | KafkaTopics
 
 
+def route(messages_by_topic: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages of several frames together, each addressed to the topic that its frame is listed under."""
+    return union_all([rows.withColumn("topic", F.lit(topic)) for topic, rows in messages_by_topic.items()])
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Subject and send time travel as headers. As the key, a busy subject would crowd a single partition."""
+    sender = {"subject_id": F.col("subject_id"), "sent_at": F.unix_micros("sent_at")}
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in sender.items()
+    )
+    return _with_sender(messages).select("topic", F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as ``MESSAGE_COLUMNS``. A key names the subject, and the one timestamp serves as both."""
+    """Kafka's columns as ``MESSAGE_COLUMNS``. Without headers, a key names the subject and one time serves as both."""
+
+    def header(name: str) -> Column:
+        return F.try_element_at(F.filter("headers", lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
+    def as_number(value: Column) -> Column:
+        return value.cast("string").try_cast("bigint")
+
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
         F.col("offset").alias("msg_offset"),
-        F.col("key").cast("string").try_cast("bigint").alias("subject_id"),
-        F.col("timestamp").alias("sent_at"),
+        as_number(F.coalesce(header("subject_id"), "key")).alias("subject_id"),
+        F.coalesce(F.timestamp_micros(as_number(header("sent_at"))), "timestamp").alias("sent_at"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
     )
 
 
+def _with_sender(messages: DataFrame) -> DataFrame:
+    """Messages that don't say otherwise have no subject and are sent now."""
+    defaults = {"subject_id": F.lit(None).cast("bigint"), "sent_at": F.current_timestamp()}
+    return messages.withColumns(
+        {name: F.coalesce(name, default) if name in messages.columns else default for name, default in defaults.items()}
+    )
+
+
 def _of_topics(logged: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     if topics:
         logged = logged.where(F.col("topic").isin(*topics))

@@ -20,14 +20,18 @@ def replacing(
 
     It refuses a folder that holds anything else, so that a mistyped path can't cost anybody their files.
     """
-    expected = (*_WRITTEN_BY_SPARK, *(f"{name}=" for name in partition_by), *also_replaces)
-    for entry in Location(rows.sparkSession, path).entries():
-        if not entry.name.startswith(expected):
-            raise FileExistsError(f"{path} is not replaced, because {entry.name} is no earlier output of this kind")
+    require_replaceable(rows.sparkSession, path, [*(f"{name}=" for name in partition_by), *also_replaces])
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     return rows.write.mode("overwrite").options(**options).partitionBy(*partition_by)
 
 
+def require_replaceable(spark: SparkSession, path: str, expected: Sequence[str] = ()) -> None:
+    """Refuse a folder that holds anything but Spark's own files and names that begin as ``expected``."""
+    for name in Location(spark, path).names():
+        if not name.startswith((*_WRITTEN_BY_SPARK, *expected)):
+            raise FileExistsError(f"{path} is not replaced, because {name} is no earlier output of this kind")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a ``replacing`` writer finished this folder."""
     return Location(spark, f"{path}/_SUCCESS").exists()

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatwatch.functions.times import utc_day
 from beatwatch.layout import BEAT_LENGTH, LABEL
 from beatwatch.operators.frames import cached
 from beatwatch.operators.lines import check_by_position
 from beatwatch.operators.messages import rejected_messages, valid_beats, with_send_id
-from beatwatch.sources.csv_files import block_offsets, number_lines, with_read_order
-from beatwatch.sources.tables import SendTable, read_batches, write_batch
+from beatwatch.sources.csv_files import block_offsets, number_lines, original_name, with_read_order
+from beatwatch.sources.tables import read_batches, write_batch
 from beatwatch.streaming.jobs import StreamJob, appending, per_batch
+from beatwatch.streaming.retries import first_copies
 
 LOADED, REJECTED = "loaded", "rejected"
 
@@ -34,7 +36,8 @@ def load_csv_files(text: DataFrame, folder: str, length: int = BEAT_LENGTH) -> S
         with cached(block_offsets(rows)) as offsets:
             checked = check_by_position(number_lines(rows, offsets), length)
             status = F.when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
-            write_batch(checked.withColumn("status", status), path, batch_no, ["status"])
+            traced = checked.withColumns({"file_name": original_name(F.col("file_name")), "status": status})
+            write_batch(traced, path, batch_no, ["status"])
 
     schema = StructType.fromDDL(_LOADED_LINES_SCHEMA)
     return per_batch(text, folder, load, lambda: read_batches(text.sparkSession, path, schema))
@@ -46,9 +49,9 @@ def quarantine_rejects(messages: DataFrame, folder: str, length: int = BEAT_LENG
 
 
 def archive_sends(messages: DataFrame, folder: str, length: int = BEAT_LENGTH) -> StreamJob:
-    """Keep each valid send once in ``<folder>/sends``, typed, however often and however late it is retried."""
+    """Keep each valid send once, typed, in ``<folder>/sends/sent_day=<UTC day>``, however late it is retried."""
     sends = with_send_id(valid_beats(messages, length)).select(
         "send_id", "topic", "subject_id", "sent_at", "samples", LABEL
     )
-    table = SendTable(messages.sparkSession, f"{folder}/sends", sends.schema)
-    return per_batch(sends, folder, lambda batch, _: table.add_unseen(batch.dropDuplicates(["send_id"])), table.read)
+    dated = first_copies(sends).withColumn("sent_day", utc_day(F.col("sent_at")))
+    return appending(dated, folder, "sends", ["sent_day"]).with_large_state()

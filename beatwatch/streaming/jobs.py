@@ -6,32 +6,39 @@ resumes it, and the two can't get out of step by one being reused without the ot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatwatch.session import COALESCE_CACHED_ROWS
+from beatwatch.session import COALESCE_CACHED_ROWS, LARGE_STATE_SETTINGS
 from beatwatch.sources.tables import KeyedTable, read_table
 
 BATCH_INTERVAL_SECONDS = 2.0
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream with its sink. ``output`` reads what the sink holds at that moment.
 
-    Each state partition writes files in every batch, even when empty. A job with few groups therefore sets
-    ``max_state_partitions`` rather than inherit a partition count that is meant for large shuffles.
+    ``settings`` apply to this stream alone, in place of the session's.
     """
 
     spark: SparkSession
     writer: DataStreamWriter
     folder: str
     output: Callable[[], DataFrame]
-    max_state_partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_large_state(self) -> StreamJob:
+        """Keep the state in RocksDB rather than on the heap, and checkpoint only its changes."""
+        return replace(self, settings={**self.settings, **LARGE_STATE_SETTINGS})
 
     def start(self, interval_seconds: float = BATCH_INTERVAL_SECONDS) -> StreamingQuery:
         """Run in the background until stopped, starting a batch at most once per interval."""
@@ -46,7 +53,7 @@ class StreamJob:
         return self._finish(self.start(interval_seconds), StreamingQuery.processAllAvailable)
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        with _at_most_partitions(self.spark, self.max_state_partitions):
+        with _STARTING, _changed(self.spark, self.settings):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def _finish(self, query: StreamingQuery, wait: Callable[[StreamingQuery], object]) -> DataFrame:
@@ -70,10 +77,15 @@ def upserting(
     """Keep the current row of each group of a streaming aggregation in the table ``<folder>/<table>``.
 
     The aggregation's state is rolled back with a failed batch, so a repeated batch writes the same rows again.
+    Each state partition writes files in every batch, even when empty. A job with few groups therefore sets
+    ``max_state_partitions`` rather than inherit a partition count that is meant for large shuffles.
     """
-    current = KeyedTable(aggregated.sparkSession, f"{folder}/{table}", aggregated.schema, key)
+    spark = aggregated.sparkSession
+    current = KeyedTable(spark, f"{folder}/{table}", aggregated.schema, key)
     writer = aggregated.writeStream.foreachBatch(lambda rows, batch_no: current.merge(batch_no, rows))
-    return StreamJob(aggregated.sparkSession, writer.outputMode("update"), folder, current.read, max_state_partitions)
+    too_many = max_state_partitions and int(spark.conf.get(_SHUFFLE_PARTITIONS)) > max_state_partitions
+    settings = {_SHUFFLE_PARTITIONS: str(max_state_partitions)} if too_many else {}
+    return StreamJob(spark, writer.outputMode("update"), folder, current.read, settings)
 
 
 def per_batch(
@@ -90,15 +102,16 @@ def per_batch(
 
 
 @contextmanager
-def _at_most_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """Lower the session's shuffle partitions for a moment. A query that starts meanwhile keeps that number."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    if limit is None or int(usual) <= limit:
-        yield
-        return
-    spark.conf.set(setting, limit)
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A query that starts meanwhile keeps them."""
+    usual = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(setting, usual)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

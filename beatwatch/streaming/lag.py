@@ -5,75 +5,68 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwatch.functions.times import millis_between
 from beatwatch.models import Model
-from beatwatch.operators.frames import cached
-from beatwatch.sources.tables import read_batches, write_batch
+from beatwatch.operators.frames import time_span
+from beatwatch.operators.joins import broadcast_if_small
+from beatwatch.sources.tables import KeyedTable, read_batch, read_batches, write_batch
+from beatwatch.sources.topics import PARTITION_KEY
 from beatwatch.streaming.jobs import StreamJob, per_batch
 from beatwatch.streaming.serving import score_messages
 
-_PROGRESS_SCHEMA = "topic string, n_handled bigint, newest_arrival timestamp, mean_wait_ms double, max_wait_ms bigint"
+_POSITIONS_SCHEMA = "topic string, partition_no bigint, last_offset bigint"
+_LAG_SCHEMA = (
+    "topic string, scored_at timestamp, n_handled bigint, mean_wait_ms double, max_wait_ms bigint,"
+    " n_behind bigint, behind_ms bigint"
+)
 
 
 def _utc_now() -> datetime:
     return datetime.now(UTC)
 
 
-def serve_with_progress(
-    messages: DataFrame, model: Model, folder: str, clock: Callable[[], datetime] = _utc_now
+def serve_with_lag(
+    messages: DataFrame,
+    read_log: Callable[[], DataFrame],
+    model: Model,
+    folder: str,
+    clock: Callable[[], datetime] = _utc_now,
 ) -> StreamJob:
-    """Append results to ``<folder>/results``. The output, ``<folder>/progress``, has a row per batch and topic.
+    """Append results to ``<folder>/results``. The output, ``<folder>/lag``, has a row per batch and busy topic.
 
-    A message waits until its result is written, from its arrival or from the start of this run, whichever is
-    later. An old backlog thus shows how fast it is worked off rather than how old it is.
+    A message waits from its own arrival until ``scored_at``, when its result is written. ``n_behind`` counts the
+    messages that had arrived by then and were still to be scored, and ``behind_ms`` is the age of the oldest of them.
+    ``read_log`` gives the topics' current content, of which only the keys and times since the batch began are read.
     """
-    results = score_messages(messages, model)
-    progress_path = f"{folder}/progress"
-    run_started_at = F.lit(clock())
+    spark, results = messages.sparkSession, score_messages(messages, model)
+    positions = KeyedTable(spark, f"{folder}/positions", StructType.fromDDL(_POSITIONS_SCHEMA), PARTITION_KEY)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            write_batch(batch, f"{folder}/results", batch_no, ["status"])
-            wait = millis_between(F.greatest("arrived_at", run_started_at), F.lit(clock()))
-            progress = batch.groupBy("topic").agg(
-                F.count("*").alias("n_handled"),
-                F.max("arrived_at").alias("newest_arrival"),
-                F.avg(wait).alias("mean_wait_ms"),
-                F.max(wait).alias("max_wait_ms"),
-            )
-            write_batch(progress, progress_path, batch_no)
+        write_batch(batch, f"{folder}/results", batch_no)
+        scored_at = clock()
+        handled = read_batch(spark, f"{folder}/results", results.schema, batch_no)
+        if not (arrivals := time_span(handled, "arrived_at", "arrived_at")):
+            return
+        positions.merge(batch_no, handled.groupBy(*PARTITION_KEY).agg(F.max("msg_offset").alias("last_offset")))
 
-    schema = StructType.fromDDL(_PROGRESS_SCHEMA)
-    return per_batch(results, folder, handle, lambda: read_batches(messages.sparkSession, progress_path, schema))
-
-
-def lag_report(log: DataFrame, progress: DataFrame) -> DataFrame:
-    """Per topic and batch: the waits of its messages, and how far the end of the log was still ahead after it.
-
-    ``n_behind`` counts messages and ``behind_ms`` is in the log's own time. A topic that the consumer has not
-    reached yet has one row, without a ``batch_no``.
-    """
-    ends = log.groupBy("topic").agg(
-        F.count("*").alias("n_logged"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
-    )
-    so_far = Window.partitionBy("topic").orderBy("batch_no")
-    reached = F.coalesce(F.max("newest_arrival").over(so_far), "first_arrival")
-    return (
-        ends.join(progress, "topic", "left")
-        .fillna(0, "n_handled")
-        .select(
-            "topic",
-            "batch_no",
-            "n_handled",
-            (F.col("n_logged") - F.sum("n_handled").over(so_far)).alias("n_behind"),
-            millis_between(reached, F.col("last_arrival")).alias("behind_ms"),
-            "mean_wait_ms",
-            "max_wait_ms",
+        wait = millis_between(F.col("arrived_at"), F.lit(scored_at))
+        waits = handled.groupBy("topic").agg(
+            F.count("*").alias("n_handled"), F.avg(wait).alias("mean_wait_ms"), F.max(wait).alias("max_wait_ms")
+        )
+        backlog = (
+            read_log()
+            .where(F.col("arrived_at").between(arrivals.start, scored_at))
+            .join(broadcast_if_small(positions.read()), list(PARTITION_KEY), "left")
+            .where("last_offset IS NULL OR msg_offset > last_offset")
+            .groupBy("topic")
+            .agg(F.count("*").alias("n_behind"), F.max(wait).alias("behind_ms"))
         )
-    )
+        report = waits.join(backlog, "topic", "full").fillna(0, ["n_handled", "n_behind", "behind_ms"])
+        write_batch(report.withColumn("scored_at", F.lit(scored_at)), f"{folder}/lag", batch_no)
+
+    schema = StructType.fromDDL(_LAG_SCHEMA)
+    return per_batch(results, folder, handle, lambda: read_batches(spark, f"{folder}/lag", schema))

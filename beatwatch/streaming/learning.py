@@ -1,58 +1,65 @@
-"""Keep a logistic regression learning from the labelled messages that it serves."""
+"""Keep a logistic regression learning from the labelled messages that it serves.
+
+Learning from one message after another can't be spread over a cluster. So a batch is dealt into *lanes* of bounded
+size, each of which learns from its own messages in their order of arrival, and the lanes' models are averaged at the
+end of the batch (iterative parameter mixing). Given the batches, every score is reproducible.
+"""
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatwatch.functions.outcomes import predicted_class
 from beatwatch.layout import LABEL
 from beatwatch.models import LogisticModel
-from beatwatch.operators.beats import labelled, sample_rows
+from beatwatch.models.online import Pace, score_and_learn
 from beatwatch.operators.frames import cached
 from beatwatch.operators.messages import valid_beats
-from beatwatch.operators.scoring import predict
 from beatwatch.sources.model_store import load_model, save_model
 from beatwatch.sources.tables import read_batches, write_batch
 from beatwatch.sources.topics import MESSAGE_KEY
 from beatwatch.streaming.jobs import StreamJob, per_batch
 
-INERTIA_BEATS = 1000
-
-# The logistic loss never curves more than this, so a step sized for it can't overshoot.
-_MAX_CURVATURE = 0.25
-_MIN_TOTAL_VARIANCE = 1.0
+MESSAGES_PER_LANE = 20_000
 
-_PREDICTIONS_SCHEMA = (
-    "topic string, partition_no bigint, msg_offset bigint, label bigint,"
-    " prediction double, score double, initial_score double"
-)
+_MESSAGE_SCHEMA = "topic string, partition_no bigint, msg_offset bigint, label bigint"
+_LANE_SCHEMA = f"{_MESSAGE_SCHEMA}, initial_score double, score double, weights array<double>"
+_PREDICTIONS_SCHEMA = f"{_MESSAGE_SCHEMA}, prediction double, score double, initial_score double"
 
 
 def learn_online(
-    messages: DataFrame, initial: LogisticModel, folder: str, inertia_beats: int = INERTIA_BEATS
+    messages: DataFrame,
+    initial: LogisticModel,
+    folder: str,
+    pace: Pace = Pace(),
+    messages_per_lane: int = MESSAGES_PER_LANE,
 ) -> StreamJob:
-    """Score each batch with the model so far, and only then learn from its labels.
+    """Score each valid message with the model so far, and only then learn from its label.
 
     ``<folder>/predictions`` gets a row per valid message, with the ``initial_score`` that the unchanged model
     gives beside it. The model after each batch is saved under ``model_path``, ready to be served. A batch starts
     from the saved model of the one before, so repeating it after a failure learns nothing twice.
     """
     spark = messages.sparkSession
-    beats = valid_beats(messages, initial.scaling.length).select(*MESSAGE_KEY, LABEL, "samples")
     path, schema = f"{folder}/predictions", StructType.fromDDL(_PREDICTIONS_SCHEMA)
 
     def step(batch: DataFrame, batch_no: int) -> None:
         model = load_model(spark, model_path(folder, batch_no - 1)) if batch_no else initial
-        with cached(predict(batch, model)) as scored:
-            compared = scored.withColumn("initial_score", initial.score())
-            write_batch(compared.select(*schema.names), path, batch_no)
-            save_model(spark, improve(model, labelled(scored), inertia_beats), model_path(folder, batch_no))
+        n_lanes = max(1, math.ceil(batch.count() / messages_per_lane))
+        beats = valid_beats(batch, initial.scaling.length).withColumn("initial_score", initial.score())
+        with cached(_learn_in_lanes(beats, model, pace, n_lanes)) as scored:
+            predicted = scored.withColumn("prediction", predicted_class(F.col("score")))
+            write_batch(predicted.select(*schema.names), path, batch_no)
+            save_model(spark, _averaged(model, scored), model_path(folder, batch_no))
 
-    return per_batch(beats, folder, step, lambda: read_batches(spark, path, schema))
+    return per_batch(messages, folder, step, lambda: read_batches(spark, path, schema))
 
 
 def model_path(folder: str, batch_no: int) -> str:
@@ -60,25 +67,29 @@ def model_path(folder: str, batch_no: int) -> str:
     return f"{folder}/models/after-batch-{batch_no}"
 
 
-def improve(model: LogisticModel, scored: DataFrame, inertia_beats: int = INERTIA_BEATS) -> LogisticModel:
-    """Take one gradient step on labelled beats that the model has scored. It never raises their loss.
+def _learn_in_lanes(beats: DataFrame, model: LogisticModel, pace: Pace, n_lanes: int) -> DataFrame:
+    """Each beat with its ``score``. One row of each lane also has the ``weights`` that the lane ends with."""
+    weights = np.append(model.intercept, model.coefficients)
+    in_order = [(name, "ascending") for name in ("arrived_at", *MESSAGE_KEY)]
+    kept = [*MESSAGE_KEY, LABEL, "initial_score"]
 
-    The step is taken around the beats' mean, which lets it be far longer than around zero. It is shortened by
-    ``n / (n + inertia_beats)``, so that a handful of beats barely moves the model.
-    """
-    errors = scored.withColumn("error", F.col("score") - F.col(LABEL))
-    moments = (
-        sample_rows(errors, "error")
-        .groupBy("sample_no")
-        .agg(F.count("*"), F.avg("error"), F.avg("value"), F.var_pop("value"), F.covar_pop("value", "error"))
-        .collect()
-    )
-    if not moments:
-        return model
-    _, n_beats, mean_error, mean, variance, covariance = np.array(sorted(moments)).T
+    def learn(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by(in_order)
+        scaled = lane["scaled"].combine_chunks().flatten().to_numpy().reshape(len(lane), -1)
+        scores, learned = score_and_learn(weights, scaled, lane[LABEL].to_numpy(), pace)
+        on_first_row = pa.array([learned, *[None] * (len(lane) - 1)], pa.list_(pa.float64()))
+        return lane.select(kept).append_column("score", pa.array(scores)).append_column("weights", on_first_row)
 
-    slope = model.scaling.slope
-    rate = n_beats[0] / (n_beats[0] + inertia_beats) / _MAX_CURVATURE
-    change = -rate * covariance * slope / max(variance @ slope**2, _MIN_TOTAL_VARIANCE)
-    intercept_change = -rate * mean_error[0] - change @ model.scaling.of_beat(mean)
-    return replace(model, coefficients=model.coefficients + change, intercept=model.intercept + intercept_change)
+    lane_no = F.pmod(F.xxhash64(*MESSAGE_KEY), F.lit(n_lanes))
+    dealt = beats.select(*kept, "arrived_at", model.scaling.apply().alias("scaled"), lane_no.alias("lane_no"))
+    return dealt.groupBy("lane_no").applyInArrow(learn, _LANE_SCHEMA)
+
+
+def _averaged(model: LogisticModel, scored: DataFrame) -> LogisticModel:
+    """The mean of the lanes' models. Decimals add up to the same in any order."""
+    weight = F.col("col").cast("decimal(28, 18)")
+    means = scored.select(F.posexplode("weights")).groupBy("pos").agg(F.avg(weight).cast("double")).collect()
+    if not means:
+        return model
+    intercept, *coefficients = (mean for _, mean in sorted(means))
+    return replace(model, coefficients=np.array(coefficients), intercept=intercept)

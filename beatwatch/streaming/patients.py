@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from beatwatch.functions.outcomes import predicted_class
 from beatwatch.functions.payloads import send_id
+from beatwatch.functions.times import HOUR
+from beatwatch.layout import WARNING_THRESHOLD
 from beatwatch.models import Model
 from beatwatch.operators import stretches
 from beatwatch.operators.frames import cached, time_span
@@ -15,28 +17,25 @@ from beatwatch.operators.joins import join_lookup, matching
 from beatwatch.operators.messages import valid_beats
 from beatwatch.operators.scoring import predict
 from beatwatch.operators.stretches import MAX_GAP_SECONDS, MIN_EPISODE_BEATS, STRETCH_KEY
-from beatwatch.sources.tables import KeyedTable, SendTable
+from beatwatch.sources.tables import KeyedTable, PeriodTable, read_table, write_batch
 from beatwatch.streaming.jobs import StreamJob, per_batch, upserting
+from beatwatch.streaming.retries import first_copies
 from beatwatch.streaming.serving import predictions, score_messages
 
-WARNING_THRESHOLD = 0.9
-
 
 def early_warnings(
     messages: DataFrame, model: Model, subjects: DataFrame, folder: str, threshold: float = WARNING_THRESHOLD
 ) -> StreamJob:
     """Append one warning per send that scores above ``threshold`` to ``<folder>/warnings``, with sex and age."""
-    alarming = _scored_sends(messages, model).where(F.col("score") > threshold)
+    alarming = first_copies(_scored_sends(messages, model).where(F.col("score") > threshold))
     details = subjects.select("subject_id", "sex", "age")
-    schema = StructType([*alarming.schema, *details.drop("subject_id").schema])
-    warnings = SendTable(messages.sparkSession, f"{folder}/warnings", schema)
+    path, schema = f"{folder}/warnings", StructType([*alarming.schema, *details.drop("subject_id").schema])
 
-    def warn(batch: DataFrame, _: int) -> None:
-        sends = batch.dropDuplicates(["send_id"])
+    def warn(sends: DataFrame, batch_no: int) -> None:
         with cached(sends), cached(matching(details, sends, "subject_id")) as warned:
-            warnings.add_unseen(join_lookup(sends, warned, ["subject_id"], spread_by="send_id", how="left"))
+            write_batch(join_lookup(sends, warned, ["subject_id"], spread_by="send_id", how="left"), path, batch_no)
 
-    return per_batch(alarming, folder, warn, warnings.read)
+    return per_batch(alarming, folder, warn, lambda: read_table(messages.sparkSession, path, schema)).with_large_state()
 
 
 def latest_risk(messages: DataFrame, model: Model, folder: str) -> StreamJob:
@@ -73,7 +72,7 @@ def monitoring_sessions(
             sessions.replace(batch_no, stretches.join_sessions(pieces, max_gap_seconds))
             return
         with cached(pieces):
-            touched = _stored_within(sessions, batch_no, stretches.reach_per_subject(pieces, max_gap_seconds))
+            touched = _stored_within(sessions, batch_no, stretches.reach(pieces, max_gap_seconds))
             sessions.merge(batch_no, stretches.join_sessions(pieces.unionByName(touched), max_gap_seconds), touched)
 
     return per_batch(scored, folder, update, sessions.read)
@@ -85,38 +84,40 @@ def sustained_warnings(
     folder: str,
     min_beats: int = MIN_EPISODE_BEATS,
     max_gap_seconds: int = MAX_GAP_SECONDS,
+    period_seconds: int = HOUR,
 ) -> StreamJob:
     """Keep each subject's episodes of positive beats in a row current in ``<folder>/episodes``.
 
-    A late negative beat can split an episode, so every send's score is kept, in ``<folder>/scores``. A batch
-    rereads only what it can affect: per subject, the stored episodes near its beats, and as much time around
-    them as a run that is still too short to be an episode can span.
+    A late negative beat can split an episode, so every send's score is kept, in ``<folder>/scores``, in a folder per
+    ``period_seconds``. A batch revises only what it can affect: the stored episodes near each of its beats, and as
+    much time around the beat as a run that is still too short to be an episode can span. It reads only those periods.
     """
-    sends = _scored_sends(_of_known_subjects(messages), model)
-    scores = SendTable(messages.sparkSession, f"{folder}/scores", sends.schema)
+    sends = first_copies(_scored_sends(_of_known_subjects(messages), model)).select("subject_id", "sent_at", "score")
+    scores = PeriodTable(messages.sparkSession, f"{folder}/scores", sends.schema, period_seconds)
     episodes = _stretch_table(messages, f"{folder}/episodes", stretches.EPISODE_SCHEMA)
 
     def revise(beats: DataFrame, batch_no: int) -> None:
         instants = beats.withColumns({"started_at": F.col("sent_at"), "ended_at": F.col("sent_at")})
-        near = stretches.reach_per_subject(instants, min_beats * max_gap_seconds)
         with (
+            cached(stretches.reach(instants, min_beats * max_gap_seconds)) as near,
             cached(_stored_within(episodes, batch_no, near)) as touched,
-            cached(stretches.reach_per_subject(near.unionByName(touched.select(*STRETCH_KEY)))) as affected,
         ):
-            if span := time_span(affected, "started_at", "ended_at"):
-                history = join_lookup(scores.read(span), affected, ["subject_id"], spread_by="send_id")
+            affected = stretches.reach(near.unionByName(touched.select(*STRETCH_KEY)), 0, max_gap_seconds)
+            with cached(stretches.per_period(affected, period_seconds)) as periods:
+                stored = scores.read(number for (number,) in periods.select("period_no").distinct().collect())
+                history = join_lookup(stored, periods, ["subject_id", "period_no"], spread_by="sent_at")
                 reread = history.where("sent_at BETWEEN started_at AND ended_at").select(beats.columns)
                 episodes.merge(batch_no, stretches.find_episodes(reread, min_beats, max_gap_seconds), touched)
 
-    def update(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch.dropDuplicates(["send_id"])) as beats:
-            scores.add_unseen(beats)
+    def update(beats: DataFrame, batch_no: int) -> None:
+        with cached(beats):
+            scores.add(beats, batch_no)
             if batch_no == 0:
                 episodes.replace(batch_no, stretches.find_episodes(beats, min_beats, max_gap_seconds))
             else:
                 revise(beats, batch_no)
 
-    return per_batch(sends, folder, update, episodes.read)
+    return per_batch(sends, folder, update, episodes.read).with_large_state()
 
 
 def _of_known_subjects(messages: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def _stretch_table(messages: DataFrame, path: str, schema: str) -> KeyedTable:
 
 
 def _stored_within(table: KeyedTable, batch_no: int, reach: DataFrame) -> DataFrame:
-    """The stretches, as they were before this batch, that overlap their subject's row of ``reach``."""
+    """The stretches, as they were before this batch, that overlap one of their subject's in ``reach``."""
     stored = table.read(before=batch_no)
     if span := time_span(reach, "started_at", "ended_at"):
         stored = stored.where(span.overlaps("started_at", "ended_at"))

@@ -1,41 +1,55 @@
-"""Make an archived message log available to a consumer in portions, rather than all at once.
+"""Hand an archived message log to a consumer slice by slice, rather than all at once.
 
-Where no ``messages_per_batch`` is given, a batch takes at most a quarter of the log.
+Where the slices end is worked out from the log's keys and times alone, so it depends on nothing but the log and one
+parameter. A slice is a filter that reaches the scan; no payload is sorted or shuffled.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Sequence
+import time
+from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwatch.filesystem import Entry, Location
-from beatwatch.operators.joins import join_lookup
-from beatwatch.sources.topics import MESSAGE_COLUMNS, MESSAGE_KEY, PARTITION_KEY, TopicFolder
-from beatwatch.workspace import checkpoint
+from beatwatch.functions.times import period_no
+from beatwatch.operators.ordered import running_totals
+from beatwatch.sources.topics import MESSAGE_KEY, PARTITION_KEY, TopicFolder
+from beatwatch.streaming.jobs import StreamJob
 
-DEFAULT_BATCHES = 4
-MIN_MESSAGES_PER_FILE = 200
-MAX_MESSAGES_PER_FILE = 100_000
+_BY_OFFSET = ("msg_offset", *PARTITION_KEY)
 
-_DATA_FILE = re.compile(r"part-(\d+)-.*c(\d+)(\.\w+)*\.parquet")
 
+class Slice(NamedTuple):
+    """The messages that meet a condition and, for a slice of time, the instant by which they had all arrived."""
 
-def in_offset_order(log: DataFrame, folder: str, messages_per_batch: int | None = None) -> DataFrame:
-    """The log as a stream of bounded batches, which take from all partitions in turn and keep each one's order."""
-    first_offsets = checkpoint(log.groupBy(*PARTITION_KEY).agg(F.min("msg_offset").alias("first_offset")))
-    queued = join_lookup(log, first_offsets, PARTITION_KEY, spread_by="msg_offset")
-    return _as_bounded_stream(
-        queued, [F.col("msg_offset") - F.col("first_offset"), *PARTITION_KEY], folder, messages_per_batch
-    )
+    condition: Column
+    due_at: datetime | None = None
 
 
-def in_arrival_order(log: DataFrame, folder: str, messages_per_batch: int | None = None) -> DataFrame:
-    """The log as a stream of bounded batches in the order in which the messages arrived."""
-    return _as_bounded_stream(log, ["arrived_at", *MESSAGE_KEY], folder, messages_per_batch)
+def by_offset(log: DataFrame, n_messages: int) -> Iterator[Slice]:
+    """Slices of exactly ``n_messages``, but for the last, by rising offset. So each partition keeps its order."""
+    if n_messages < 1:
+        raise ValueError("a batch must be allowed at least one message")
+    position, offset = F.struct(*_BY_OFFSET), F.col("msg_offset")
+    counted = running_totals(log.select(*_BY_OFFSET, F.lit(1).alias("n")), [], position, ["n"])
+    is_last = (F.col("running_n") % n_messages == 0) | (F.col("running_n") == F.col("total_n"))
+    not_taken = F.lit(True)
+    for last in counted.where(is_last).select(*_BY_OFFSET).orderBy(*_BY_OFFSET).toLocalIterator():
+        end = F.struct(*(F.lit(last[name]).alias(name) for name in _BY_OFFSET))
+        yield Slice(not_taken & (offset <= last.msg_offset) & (position <= end))
+        not_taken = (offset >= last.msg_offset) & (position > end)
+
+
+def by_arrival(log: DataFrame, period_seconds: int) -> Iterator[Slice]:
+    """One slice for each period, counted from the epoch, in which any message arrived."""
+    arrived_at = F.col("arrived_at")
+    periods = log.select(period_no(arrived_at, period_seconds).alias("period_no")).distinct()
+    for (number,) in periods.orderBy("period_no").toLocalIterator():
+        start, end = (datetime.fromtimestamp(edge * period_seconds, UTC) for edge in (number, number + 1))
+        yield Slice((arrived_at >= start) & (arrived_at < end), end)
 
 
 def first_half(log: DataFrame) -> Column:
@@ -48,39 +62,27 @@ def first_half(log: DataFrame) -> Column:
     return (arrival <= (first + last.arrival) // 2) & ~is_last
 
 
-def _as_bounded_stream(
-    messages: DataFrame, order: Sequence[Column | str], folder: str, messages_per_batch: int | None
-) -> DataFrame:
-    """A file stream can limit only the number of files, so rewrite the messages as files of a known size."""
-    if messages_per_batch is None:
-        messages_per_batch = max(1, math.ceil(messages.count() / DEFAULT_BATCHES))
-    if messages_per_batch < 1:
-        raise ValueError("a batch must be allowed at least one message")
-    spark = messages.sparkSession
-    to_use_all_cores = min(spark.sparkContext.defaultParallelism, messages_per_batch // MIN_MESSAGES_PER_FILE)
-    files_per_batch = max(to_use_all_cores, math.ceil(messages_per_batch / MAX_MESSAGES_PER_FILE))
-    (
-        messages.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(*MESSAGE_COLUMNS)
-        .write.option("maxRecordsPerFile", messages_per_batch // files_per_batch)
-        .parquet(folder)
-    )
-    _age_in_order(spark, folder)
-    return TopicFolder(spark, folder).subscribe(files_per_batch=files_per_batch)
-
-
-def _age_in_order(spark: SparkSession, folder: str) -> None:
-    """A file stream takes the oldest files first, but these were written in parallel; date them by their order."""
-    files = _data_files(spark, folder)
-    for file_no, file in enumerate(files):
-        Location(spark, f"{folder}/{file.name}").set_modified(files[0].modified_ms + file_no)
-    times = [file.modified_ms for file in _data_files(spark, folder)]
-    if times != sorted(set(times)):
-        raise RuntimeError(f"the file system of {folder} can't set modification times, which keep a replay in order")
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[Entry]:
-    """The folder's data files by task, and within a task in the order of writing."""
-    matches = ((_DATA_FILE.fullmatch(entry.name), entry) for entry in Location(spark, folder).entries())
-    return [entry for *_, entry in sorted((int(match[1]), int(match[2]), entry) for match, entry in matches if match)]
+class Replay:
+    """Topics in ``folder`` that receive a log one slice at a time. Each slice is one batch of their ``stream``."""
+
+    def __init__(self, log: DataFrame, folder: str):
+        self._log = log
+        self._topics = TopicFolder(log.sparkSession, folder)
+        self._due_at: datetime | None = None
+        self._delivered = -float("inf")
+
+    def stream(self) -> DataFrame:
+        return self._topics.subscribe(bounded=False)
+
+    def clock(self) -> datetime:
+        """The log's own time: when the current slice of ``by_arrival`` was due, plus the real time since."""
+        return self._due_at + timedelta(seconds=time.monotonic() - self._delivered)
+
+    def run(self, job: StreamJob, slices: Iterable[Slice], interval_seconds: float = 0) -> DataFrame:
+        """Have a job on ``stream`` take the slices, at most one per interval, and return its output."""
+        for condition, due_at in slices:
+            self._topics.append(self._log.where(condition))
+            time.sleep(max(0.0, self._delivered + interval_seconds - time.monotonic()))
+            self._due_at, self._delivered = due_at, time.monotonic()
+            job.catch_up()
+        return job.output()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +17,13 @@ from beatwatch.layout import LABEL
 from beatwatch.models import Model
 from beatwatch.operators.frames import cached
 from beatwatch.operators.joins import broadcast_if_small
+from beatwatch.operators.likelihood import with_likelihood
 from beatwatch.operators.messages import decode
 from beatwatch.operators.scoring import PREVIEW_ROWS, predict
 from beatwatch.sources.tables import read_batches, write_batch, write_once
 from beatwatch.sources.topics import MESSAGE_KEY, PARTITION_KEY
 from beatwatch.streaming.jobs import StreamJob, appending, per_batch
+from beatwatch.workspace import checkpoint
 
 SCORED, REJECTED = "scored", "rejected"
 
@@ -68,34 +71,60 @@ def serve_numbered(messages: DataFrame, model: Model, folder: str) -> StreamJob:
 def serve_to_console(
     messages: DataFrame, model: Model, folder: str, *, n_rows: int = PREVIEW_ROWS, strict: bool = False
 ) -> StreamJob:
-    """Print the first ``n_rows`` predictions of each batch. The output is the quarantine, ``<folder>/rejects``."""
-    path = f"{folder}/rejects"
+    """Like ``serve_numbered``, which keeps every result, and also print the first ``n_rows`` predictions of a batch."""
+    path = f"{folder}/results"
     results = score_messages(messages, model, strict=strict)
 
     def show(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            write_batch(batch.where(F.col("status") == REJECTED), path, batch_no)
+            write_batch(batch, path, batch_no, ["status"])
             predictions(batch).select(*MESSAGE_KEY, LABEL, "prediction", "score").show(n_rows, truncate=False)
 
     return per_batch(results, folder, show, lambda: read_batches(messages.sparkSession, path, results.schema))
 
 
+def serve_likelihoods(
+    messages: DataFrame, model: Model, mapping: IsotonicRegressionModel | None, folder: str
+) -> StreamJob:
+    """Append each valid message's score, and the likelihood that ``mapping`` gives it, to ``<folder>/likelihoods``."""
+    scored = predictions(score_messages(messages, model)).select(*MESSAGE_KEY, "score")
+    return appending(with_likelihood(scored, mapping), folder, "likelihoods")
+
+
 def start_offsets(log: DataFrame, start: datetime | None, folder: str) -> DataFrame:
     """Fix where a new consumer begins: at a time, or without one at the end of the log.
 
     Per partition, ``start_offset`` is the first that arrived at or after ``start``, or null if the consumer
     begins after the ``last_offset``. The position is saved in the consumer's folder, and a restart keeps it.
     """
-    since_start = F.when(F.col("arrived_at") >= F.lit(start), F.col("msg_offset"))
-    offsets = log.groupBy(*PARTITION_KEY).agg(
-        F.min(since_start).alias("start_offset"), F.max("msg_offset").alias("last_offset")
-    )
-    return write_once(offsets, f"{folder}/start")
+
+    def positions() -> DataFrame:
+        since_start = F.when(F.col("arrived_at") >= F.lit(start), F.col("msg_offset"))
+        offsets = log.groupBy(*PARTITION_KEY).agg(
+            F.min(since_start).alias("start_offset"), F.max("msg_offset").alias("last_offset")
+        )
+        return (
+            _mark_skipped(log, checkpoint(offsets))
+            .groupBy(offsets.columns)
+            .agg(
+                F.min(F.when(~F.col("is_skipped"), F.col("arrived_at"))).alias("first_wanted_at"),
+                F.max("arrived_at").alias("last_arrived_at"),
+            )
+        )
+
+    return write_once(log.sparkSession, positions, f"{folder}/start")
 
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The messages from each partition's start on. All that are logged after ``offsets`` were taken pass."""
-    return _mark_skipped(messages, offsets).where("NOT is_skipped").select(messages.columns)
+    """The messages from each partition's start on. All that are logged after ``offsets`` were taken pass.
+
+    None of them arrived before a certain instant. That bound reaches the scan, which skips the older payloads unread.
+    """
+    bound = offsets.agg(F.unix_micros(F.least(F.min("first_wanted_at"), F.max("last_arrived_at")))).first()[0]
+    if bound is None:
+        return messages
+    recent = messages.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(bound)))
+    return _mark_skipped(recent, offsets).where("NOT is_skipped").select(messages.columns)
 
 
 def account_for(log: DataFrame, offsets: DataFrame, results: DataFrame) -> DataFrame:

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwatch.functions.outcomes import OUTCOMES
-from beatwatch.layout import BEAT_LENGTH, COHORTS, DECISION_THRESHOLD, INFARCTION, LABEL
+from beatwatch.functions.times import MICROS_PER_SECOND
+from beatwatch.layout import BEAT_LENGTH, COHORTS, DECISION_THRESHOLD, INFARCTION, LABEL, RECORDING_HZ, SEED, TOPICS
 from beatwatch.models import Model
 from beatwatch.operators import beats, evaluation, lines, recordings, rescoring, scoring, splits
 from beatwatch.operators.frames import listed_rows, with_all_groups
+from beatwatch.operators.messages import encode_unlabelled
 from beatwatch.operators.training import Classifier, TrainingSet
 from beatwatch.sources.csv_files import write_beat_files
 from beatwatch.sources.model_store import load_model, save_model
 from beatwatch.sources.tables import KeyedTable, replace_table
-from beatwatch.sources.topics import MESSAGE_KEY, Topics
+from beatwatch.sources.topics import MESSAGE_KEY, Topics, route
 from beatwatch.streaming.serving import predictions, score_messages, serve
 from beatwatch.workspace import stage
 
 logger = logging.getLogger(__name__)
 
-_LINE_KEY = ("file_name", "line_no")
+LINE_KEY = ("file_name", "line_no")
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class TrainingRun:
 
     def preview(self, n_rows: int = scoring.PREVIEW_ROWS) -> DataFrame:
         """Label, prediction and class probabilities of the first training lines."""
-        return scoring.preview(_training_beats(self.checked), self.require_model(), _LINE_KEY, n_rows)
+        return scoring.preview(_training_beats(self.checked), self.require_model(), LINE_KEY, n_rows)
 
     def report(self) -> DataFrame:
         """One row of metrics per split, with the numbers of usable, positive and rejected lines of all files."""
@@ -63,14 +66,33 @@ class TrainingRun:
         )
 
 
+@dataclass(frozen=True)
+class Contest:
+    """The beats with their ``split``, ``incumbent_score`` and ``challenger_score``, and both ROC AUCs on ``test``."""
+
+    scored: DataFrame
+    incumbent_auc: float | None
+    challenger_auc: float | None
+
+    @property
+    def promoted(self) -> bool:
+        return None not in (self.incumbent_auc, self.challenger_auc) and self.challenger_auc > self.incumbent_auc
+
+
 def train(
-    csv_lines: DataFrame, classifier: Classifier, model_path: str, rejects_path: str, length: int = BEAT_LENGTH
+    csv_lines: DataFrame,
+    classifier: Classifier,
+    model_path: str,
+    rejects_path: str,
+    length: int = BEAT_LENGTH,
+    train_share: float = splits.TRAIN_SHARE,
+    seed: int = SEED,
 ) -> TrainingRun:
-    """Check training lines, set the rejects aside, fit on three quarters of the rest and save the model."""
+    """Check training lines, set the rejects aside, fit on ``train_share`` of the rest and save the model."""
     spark = csv_lines.sparkSession
-    checked = stage(splits.split_rows(lines.check_by_position(csv_lines, length), _LINE_KEY))
+    checked = stage(splits.split_rows(lines.check_by_position(csv_lines, length), LINE_KEY, train_share, seed))
     replace_table(lines.rejected_lines(checked), rejects_path)
-    training = TrainingSet.of(_training_beats(checked))
+    training = TrainingSet.of(_training_beats(checked), is_staged=True)
     if training is None:
         logger.warning("no line can be trained on, so no model is saved; see the rejects in %s", rejects_path)
         return TrainingRun(checked, None)
@@ -79,10 +101,59 @@ def train(
     return TrainingRun(checked, load_model(spark, model_path))
 
 
-def publish_and_serve(csv_lines: DataFrame, topics: Topics, model: Model, folder: str) -> DataFrame:
-    """Publish replay lines to the topics, score all that is waiting there, and return the predictions."""
-    topics.publish(lines.to_messages(csv_lines))
-    return predictions(serve(topics.subscribe(), model, folder).catch_up())
+def challenge(split_beats: DataFrame, classifier: Classifier, served_path: str) -> Contest:
+    """Fit on the ``train`` split of usable beats, and replace the served model if that does better on ``test``.
+
+    Without both classes to train on there is no challenger, and its scores are null.
+    """
+    spark = split_beats.sparkSession
+    incumbent = load_model(spark, served_path)
+    training = TrainingSet.of(split_beats.where(F.col("split") == splits.TRAIN))
+    scored = split_beats.withColumn("incumbent_score", incumbent.score())
+    if not (training and training.has_both_classes):
+        return Contest(scored.withColumn("challenger_score", F.lit(None).cast("double")), None, None)
+
+    challenger = training.fit(classifier)
+    rivals = [replace(incumbent, name="incumbent"), replace(challenger, name="challenger")]
+    on_test = scoring.score_with_each(split_beats.where(F.col("split") == splits.TEST), rivals)
+    areas = dict(evaluation.evaluate(on_test, ["model_name"]).select("model_name", "roc_auc").collect())
+    scored = scored.withColumn("challenger_score", challenger.score())
+    contest = Contest(scored, areas.get("incumbent"), areas.get("challenger"))
+    if contest.promoted:
+        save_model(spark, challenger, served_path)
+    return contest
+
+
+def publish_and_serve(
+    csv_lines: DataFrame, topics: Topics, model: Model, folder: str, topic_names: Sequence[str] = TOPICS
+) -> DataFrame:
+    """Publish replay lines to their cohorts' topics, score all that is waiting there, and return the predictions."""
+    topics.publish(lines.to_messages(csv_lines, dict(zip(COHORTS, topic_names))))
+    return predictions(serve(topics.subscribe(topic_names), model, folder).catch_up())
+
+
+def by_known_subject(signals: DataFrame, patient_topic: str, anonymous_topic: str) -> dict[str, DataFrame]:
+    """Routes for ``monitor_recordings`` that part the signals of known subjects from the others."""
+    if patient_topic == anonymous_topic:
+        return {patient_topic: signals}
+    is_anonymous = F.col("subject_id").isNull()
+    return {patient_topic: signals.where(~is_anonymous), anonymous_topic: signals.where(is_anonymous)}
+
+
+def monitor_recordings(
+    signals_by_topic: Mapping[str, DataFrame], windows: DataFrame, topics: Topics, model: Model, folder: str
+) -> DataFrame:
+    """Publish the beats of raw signals to the topics that these are listed under, score them and return the results.
+
+    Each message carries its signal's subject, and the moment at which its beat began as the send time.
+    """
+    length = model.scaling.length
+    micros_in = F.col("start_sample").cast("bigint") * (MICROS_PER_SECOND // RECORDING_HZ)
+    began_at = F.timestamp_micros(F.unix_micros("recorded_at") + micros_in)
+    prepared = recordings.screening_beats(route(signals_by_topic), windows, length)
+    addressed = prepared.select("topic", "subject_id", began_at.alias("sent_at"), "samples")
+    topics.publish(encode_unlabelled(addressed, length))
+    return predictions(serve(topics.subscribe(list(signals_by_topic)), model, folder).catch_up())
 
 
 def prepare_beat_files(
@@ -106,6 +177,8 @@ def rescore(log: DataFrame, model: Model, path: str) -> DataFrame:
     schema = StructType([*log.select(*MESSAGE_KEY).schema, *StructType.fromDDL(rescoring.RESULT_SCHEMA)])
     table = KeyedTable(log.sparkSession, path, schema, MESSAGE_KEY)
     table.replace(table.next_version(), rescoring.merge_predictions(table.read(), results, MESSAGE_KEY))
+    if superseded := table.superseded_folders():
+        logger.info("once nobody reads them, these earlier versions can be removed: %s", ", ".join(superseded))
     return table.read()
 
 

@@ -5,6 +5,7 @@ Everything lives under the folder that the session names in ``spark.checkpoint.d
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -14,6 +15,8 @@ from beatwatch.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,13 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return chosen or _unused_path(spark, purpose)
+    """The folder that the caller chose for a job's output, or else a new one in the shared folder, which is logged."""
+    if chosen:
+        return chosen
+    path = _unused_path(spark, purpose)
+    logger.info("no folder was given for the %s output, so it goes to %s", purpose, path)
+    return path
 
 
 def empty_output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """Like ``output_folder``, for a job that delivers its own input and so can't go on from an earlier run."""
-    if chosen and Location(spark, chosen).entries():
+    if chosen and Location(spark, chosen).names():
         raise FileExistsError(f"{chosen} is not empty, and this job would deliver its input there a second time")
     return output_folder(spark, chosen, purpose)
 

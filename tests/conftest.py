@@ -1,11 +1,11 @@
 """One Spark session and the archives that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatwatch.session import build_session
 from beatwatch.workspace import SHARED_FOLDER_SETTING
@@ -53,6 +53,18 @@ def as_on_a_cluster(configure) -> None:
         configure(key, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure) -> Callable[[DataFrame], str]:
+    """Gives the physical plan of a DataFrame, with its pushed filters in full."""
+    configure("spark.sql.maxMetadataStringLength", 2000)
+
+    def explain(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -131,6 +131,19 @@ def network_scores(weights: Sequence[dict], scaled: np.ndarray) -> np.ndarray:
     return sigmoid(totals[:, 1] - totals[:, 0])
 
 
+def isotonic_levels(scored: Iterable[tuple[float, int]]) -> tuple[list[float], list[float]]:
+    """The distinct scores, and for each the level of the rising step function that is closest to the labels."""
+    labels = defaultdict(list)
+    for score, label in sorted(scored):
+        labels[score].append(label)
+    pools = []
+    for own in labels.values():
+        pools.append(np.array([sum(own), len(own), 1]))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            pools.append(pools.pop() + pools.pop())
+    return list(labels), [n_positive / n_beats for n_positive, n_beats, n_scores in pools for _ in range(n_scores)]
+
+
 def is_near_quantile(estimate: float, values: Sequence[float], share: float, rank_error: float) -> bool:
     values = np.asarray(values)
     return bool(

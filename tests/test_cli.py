@@ -1,12 +1,16 @@
 """The command line on real files. The beats, three samples long, are made up for the tests."""
 
 import random
+import re
+from dataclasses import replace
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from beatwatch.cli import main
 from beatwatch.plans.catalogue import JOBS
-from beatwatch.sources.model_store import load_model
+from beatwatch.sources.archive import Archive
+from beatwatch.sources.model_store import load_model, save_model
 
 BEATS_PER_FILE = 40
 
@@ -27,9 +31,11 @@ def files(spark, tmp_path):
 
 def test_train_then_publish_then_serve(spark, files, tmp_path, capsys):
     model, broker = tmp_path / "model", tmp_path / "topics"
-    run("train", **files, classifier="forest", length=3, model=model, rejects=tmp_path / "rejects")
-    assert "roc_auc" in capsys.readouterr().out
-    assert load_model(spark, str(model)).kind == "forest"
+    settings = {"classifier": "forest", "n_trees": 31, "max_depth": 2, "train_share": 1, "seed": 7}
+    run("train", **files, **settings, length=3, model=model, rejects=tmp_path / "rejects")
+    assert re.search(rf"n_rows +\| {2 * BEATS_PER_FILE} ", capsys.readouterr().out)
+    trees = load_model(spark, str(model)).trees
+    assert len(trees.roots) == 31 and trees.depth <= 2
     assert [row.line_no for row in spark.read.parquet(str(tmp_path / "rejects")).collect()] == [BEATS_PER_FILE + 2] * 2
 
     run("publish", **files, broker=broker)
@@ -47,9 +53,31 @@ def test_train_then_publish_then_serve(spark, files, tmp_path, capsys):
 def test_one_command_runs_the_whole_system(spark, files, tmp_path):
     replay = {f"replay_{cohort}": path for cohort, path in files.items()}
     folders = {name: tmp_path / name for name in ("model", "broker", "output")}
-    run("system", **files, **replay, **folders, length=3)
+    run("system", "--topics", "well", "ill", **files, **replay, **folders, length=3)
     results = spark.read.parquet(str(tmp_path / "output" / "results"))
-    assert results.where("prediction = label").count() == 2 * BEATS_PER_FILE
+    per_topic = results.where("prediction = label").groupBy("topic", "label").count()
+    assert sorted(per_topic.collect()) == [("ill", 1, BEATS_PER_FILE), ("well", 0, BEATS_PER_FILE)]
+
+
+def test_published_files_can_name_their_topics_and_their_subject(spark, files, tmp_path):
+    run("publish", "--topics", "bed-4", "bed-4", **files, subject_id=17, broker=tmp_path / "topics")
+    published = spark.read.parquet(str(tmp_path / "topics"))
+    assert published.select("topic", "subject_id").distinct().collect() == [("bed-4", 17)]
+
+
+def test_a_setting_of_another_classifier_is_refused(files, tmp_path):
+    with pytest.raises(SystemExit, match="has no setting --n-trees"):
+        run("train", **files, n_trees=5, model=tmp_path / "model")
+
+
+def test_only_a_better_challenger_is_promoted_and_the_winner_can_be_exported(spark, sample_archive, tmp_path):
+    live, served = Archive(spark, sample_archive).logistic(), str(tmp_path / "served")
+    save_model(spark, replace(live, coefficients=-live.coefficients), served)
+    beats = f"{sample_archive}/beats.parquet"
+    run("promote", "--hidden", "4", "3", beats=beats, model=served, classifier="mlp", max_iterations=25, block_size=64)
+    run("promote", beats=beats, model=served, classifier="forest", n_trees=1, max_depth=0)
+    run("export", model=served, to=tmp_path / "exported")
+    assert PipelineModel.load(str(tmp_path / "exported")).stages[-1].getLayers() == [187, 4, 3, 2]
 
 
 def test_training_fails_if_no_line_is_usable(files, tmp_path):
@@ -64,7 +92,7 @@ def test_landed_files_are_loaded(spark, files, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("warn", "warnings"), ("learn", "predictions"), ("watch metrics", "metrics")],
+    [("warn", "warnings"), ("learn", "predictions"), ("watch metrics", "metrics"), ("watch lag", "lag")],
 )
 def test_stream_commands_fill_their_table(spark, awkward_archive, tmp_path, command, table):
     options = {"subjects": f"{awkward_archive}/subjects.parquet"} if command == "warn" else {}

@@ -10,7 +10,7 @@ from beatwatch.operators.frames import listed_rows
 from beatwatch.plans import ingestion
 from beatwatch.sources import csv_files
 from beatwatch.streaming.ingestion import load_csv_files
-from tests.support.archives import HEADER, clean_beats
+from tests.support.archives import HEADER, clean_beats, write_archive
 from tests.support.compare import assert_same_rows, records
 from tests.support.streams import forget_last_commit
 
@@ -69,13 +69,22 @@ def test_an_export_has_headers_and_exact_values_and_replaces_the_last(spark, sam
     assert sorted(written) == sorted(clean_beats(awkward_archive))
 
 
-def test_a_long_file_is_restored_as_parts_that_each_have_its_header(spark, tmp_path):
-    rows = [("long.csv", no, "normal", f"line {no}") for no in range(1, 26)]
-    csv_files.restore_files(listed_rows(spark, rows, LINES_SCHEMA), str(tmp_path), lines_per_part=10)
-
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("cohort=normal/*/*/part-*"))]
-    assert [part[0] for part in parts] == ["line 1"] * 3
-    assert [text for part in parts for text in part[1:]] == [f"line {no}" for no in range(2, 26)]
+def test_a_bad_line_deep_in_an_archived_file_is_quarantined_under_its_own_name_and_number(
+    spark, awkward_archive, tmp_path, configure
+):
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    name, beat = "2025/a b~*%=é.csv", ",".join(["0.5"] * 187 + ["1"])
+    texts = {1: HEADER, **dict.fromkeys(range(2, 55_000), " "), 7: beat, 50_002: "cut short", 60_000: beat}
+    archive = write_archive(
+        tmp_path / "archive", awkward_archive, {"training_lines": [(name, no, "normal", texts[no]) for no in texts]}
+    )
+    totals = ingestion.csv_incremental_load(spark, archive, output=str(tmp_path / "job"))
+    assert_same_rows(totals, [(name, 2, 2, 1, 187.0)])
+    assert len(list((tmp_path / "job" / "landing").rglob("part-*"))) == 1
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "job" / "lines")).select("file_name", "line_no", "status"),
+        [(name, 7, "loaded"), (name, 50_002, "rejected"), (name, 60_000, "loaded")],
+    )
 
 
 def test_each_landed_file_is_loaded_once_across_restarts(spark, tmp_path):

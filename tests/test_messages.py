@@ -6,11 +6,19 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from beatwatch.operators import messages
 from beatwatch.operators.frames import listed_rows
 from beatwatch.plans import ingestion, system
-from beatwatch.sources.topics import MESSAGE_COLUMNS, KafkaTopics, TopicFolder, from_kafka_records
+from beatwatch.sources.topics import (
+    MESSAGE_COLUMNS,
+    KafkaTopics,
+    TopicFolder,
+    from_kafka_records,
+    route,
+    to_kafka_records,
+)
 from tests.support import plain
 from tests.support.archives import ABNORMAL, LENGTH, MIDNIGHT, NAMES, NORMAL, read_rows
 from tests.support.compare import assert_same_rows, records
@@ -126,6 +134,7 @@ def test_kafka_is_asked_for_the_topics_start_and_rate(spark):
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "ecg_data_normal,ecg_data_abnormal",
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "includeHeaders": "true",
         "startingOffsets": "earliest",
     }
     options = kafka.reader_options(["ward"], datetime(1970, 1, 1, 0, 1, tzinfo=UTC), messages_per_batch=500)
@@ -136,7 +145,22 @@ def test_kafka_is_asked_for_the_topics_start_and_rate(spark):
 def test_kafka_records_take_the_columns_of_a_topic_folder(spark, empty_archive):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     rows = [(key, b"{}", NORMAL, 2, offset, MIDNIGHT) for offset, key in enumerate([b"17", None, b"bed 4"])]
-    converted = from_kafka_records(listed_rows(spark, rows, schema))
+    no_headers = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    converted = from_kafka_records(listed_rows(spark, rows, schema).withColumn("headers", no_headers))
     assert converted.columns == list(MESSAGE_COLUMNS)
     assert converted.dtypes == TopicFolder(spark, f"{empty_archive}/topic_messages.parquet").read().dtypes
     assert [row["subject_id"] for row in records(converted)] == [17, None, None]
+
+
+def test_routed_messages_keep_their_subject_and_send_time_on_both_transports(spark, tmp_path):
+    sent_at = MIDNIGHT.replace(microsecond=7)
+    schema = "subject_id bigint, sent_at timestamp, payload binary"
+    rows = listed_rows(spark, [(17, sent_at, b"a"), (None, sent_at, b"b")], schema)
+    routed = route({"ward": rows.where("subject_id = 17"), "street": rows.where("subject_id IS NULL")})
+    folder = TopicFolder(spark, str(tmp_path / "topics"))
+    folder.publish(routed)
+    # What a broker adds to a keyless record.
+    logged = to_kafka_records(routed).selectExpr("*", "binary(NULL) key", "0 partition", "0L offset", "now() timestamp")
+    for received in (folder.read(), from_kafka_records(logged)):
+        found = received.where("arrived_at > sent_at").select("topic", *rows.columns)
+        assert_same_rows(found, [("ward", 17, sent_at, b"a"), ("street", None, sent_at, b"b")])

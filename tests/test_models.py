@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from beatwatch.models import ForestModel, Scaling, kernels
 from beatwatch.operators import beats, scoring
 from beatwatch.operators.frames import listed_rows
+from beatwatch.operators.training import Forest, Logistic, Perceptron, TrainingSet
 from beatwatch.sources.archive import Archive
-from beatwatch.sources.model_store import load_model, save_model
+from beatwatch.sources.model_store import export_model, load_model, load_models, save_model
 from tests.support.compare import assert_same_rows, records
 
 SAMPLES = ["t1", "t2", "t3"]
@@ -65,7 +66,6 @@ def test_a_forest_averages_leaf_shares_and_sends_a_value_on_the_threshold_left(s
     )
     signals = [[0.1, 0.5], [0.2, 0.5], None, [0.0, 0.6]]
     assert scores(spark, forest, signals) == [0.125, 0.375, None, 0.625]
-    assert scores(spark, forest.cut_back("stump", n_trees=1, max_depth=1), signals) == [0.25, 0.25, None, 1.0]
 
 
 @pytest.mark.parametrize(("right_node", "complaint"), [(7, "doesn't exist"), (0, "don't form trees")])
@@ -92,6 +92,40 @@ def test_a_beat_gets_the_very_same_score_wherever_it_lies_and_whatever_its_label
     )
 
 
+def test_a_logistic_score_is_the_same_alone_and_beside_other_models(spark, sample_archive):
+    archive = Archive(spark, sample_archive)
+    alone = scoring.predict(archive.usable_beats(), archive.logistic())
+    beside = scoring.score_with_each(archive.usable_beats(), archive.models()).where("model_name = 'logistic_live'")
+    assert_same_rows(beside.select("beat_id", "score"), alone.select("beat_id", "score"), tolerance=0)
+
+
+def test_many_small_models_load_together_until_they_take_too_many_bytes(spark, awkward_archive, tmp_path, monkeypatch):
+    stored = spark.read.parquet(f"{awkward_archive}/logistic_models.parquet")
+    stored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).write.parquet(str(tmp_path / "models"))
+    assert len(load_models(spark, str(tmp_path / "models"))) == 100
+    monkeypatch.setattr(kernels, "MAX_MODEL_BYTES", 100_000)
+    with pytest.raises(ValueError, match="load them by name"):
+        load_models(spark, str(tmp_path / "models"))
+
+
+def test_an_export_scores_alike_in_plain_spark_and_wholly_replaces_the_last(spark, wide_rows, tmp_path):
+    training, path = TrainingSet.of(beats.pack(wide_rows, SAMPLES)), tmp_path / "export"
+    unseen = wide_rows.select((F.col("t1") * 1.7).alias("t1"), "t2", F.col("t2").alias("t3"))
+    for classifier in (Forest(n_trees=5, max_depth=4), Perceptron(hidden=(3,), max_iterations=5), Logistic()):
+        model = training.fit(classifier)
+        export_model(spark, model, str(path))
+        assert len(list((path / "stages").iterdir())) == 3
+        by_spark = PipelineModel.load(str(path)).transform(unseen)
+        by_library = scoring.predict(beats.pack(unseen, SAMPLES), model).select("prediction", "score")
+        assert_same_rows(by_spark.select("prediction", vector_to_array("probability")[1]), by_library, tolerance=1e-12)
+
+
+def test_an_export_replaces_nothing_but_a_model(spark, awkward_archive, tmp_path):
+    (tmp_path / "data").mkdir()
+    with pytest.raises(FileExistsError, match="data"):
+        export_model(spark, Archive(spark, awkward_archive).logistic(), str(tmp_path))
+
+
 def test_saving_replaces_a_model_of_any_kind_and_loses_nothing(spark, awkward_archive, tmp_path):
     archive, path = Archive(spark, awkward_archive), str(tmp_path / "model")
     for model in archive.models():

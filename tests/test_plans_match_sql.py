@@ -27,6 +27,7 @@ from tests.support.compare import assert_matches_sql
 
 JOBS_WITH_SQL = {
     system.replay_and_serve: system_sql.REPLAY_PREDICTIONS,
+    system.monitor_raw_recordings: system_sql.MONITORED_BEATS,
     ingestion.csv_typed_scan: ingestion_sql.TYPED_LINES,
     ingestion.csv_conform_by_name: ingestion_sql.LINES_TYPED_BY_NAME,
     ingestion.csv_reject_lines: ingestion_sql.REJECTED_LINES,
@@ -52,6 +53,8 @@ JOBS_WITH_SQL = {
     scoring.score_forest: scoring_sql.FOREST_SCORES,
     scoring.score_mlp: scoring_sql.MLP_SCORES,
     scoring.model_save_and_reload: scoring_sql.SCORES_PER_MODEL,
+    scoring.export_models_to_plain_spark: scoring_sql.SCORES_OF_ALL_MODELS,
+    scoring.explain_high_risk_beats: scoring_sql.TOP_CONTRIBUTIONS,
     scoring.prediction_preview: scoring_sql.PREVIEW,
     scoring.score_raw_recordings: scoring_sql.SCORES_PER_RECORD,
     scoring.subject_risk_summary: scoring_sql.RISK_PER_SUBJECT,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatwatch.operators import beats, recordings, splits
-from beatwatch.plans import preparation, preparation_sql
+from beatwatch.plans import ingestion_sql, preparation, preparation_sql
 from beatwatch.sources.archive import Archive
 from tests.support.archives import HEADER, read_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
@@ -91,6 +91,24 @@ def test_a_beat_keeps_its_split_when_others_come_and_go(spark, sample_archive, s
     assert_same_rows(split(rows.where("label = 0").repartition(7)), split(rows).where("label = 0"))
 
 
+def test_equal_keyless_rows_draw_for_themselves_whatever_the_partitioning(spark):
+    kind = F.when(F.col("id") % 3 > 0, F.col("id") % 100)
+    rows = spark.range(6000).select(kind.alias("count"), F.create_map(F.lit("a"), F.array(kind)).alias("row"))
+    split = records(splits.split_keyless(rows, 0.6))
+    assert_same_rows([list(row.values())[:2] for row in split], rows)
+    assert_same_rows(splits.split_keyless(rows.repartition(7), 0.6, copies_per_task=16), split)
+    assert records(splits.split_keyless(rows, 0.6, seed=1)) != split
+    assert len({(row["count"], row["split"]) for row in split}) == 2 * 101
+    assert_drawn_with(0.6, (row["split"] == "train" for row in split if row["count"] is None))
+
+
+def test_the_keyless_split_keeps_every_usable_line(spark, any_archive):
+    split = preparation.split_keyless_rows(spark, any_archive)
+    usable = f"FROM ({ingestion_sql.TYPED_LINES}) WHERE list_count(samples) = 187 AND label IN (0, 1)"
+    assert_matches_sql(split.drop("split"), usable, any_archive)
+    assert_drawn_with(0.75, (row["split"] == "train" for row in records(split)))
+
+
 def test_no_subject_is_on_both_sides_of_the_subject_split(spark, sample_archive):
     rows = records(preparation.subject_split(spark, sample_archive))
     known = {(row["subject_id"], row["split"]) for row in rows if row["subject_id"] is not None}

@@ -1,16 +1,17 @@
 """What makes the jobs hold up on large and skewed data: the shape of their plans and the spread of their rows."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from beatwatch.operators import joins, ordered, stretches
+from beatwatch.operators import joins, ordered, recordings, stretches
 from beatwatch.operators.frames import listed_rows, no_rows
 from beatwatch.operators.lines import check_by_position, rejected_lines
-from beatwatch.plans import evaluation, preparation, profiling, scoring
+from beatwatch.plans import evaluation, ingestion, preparation, profiling, scoring
 from beatwatch.sources.archive import Archive
 from beatwatch.streaming.serving import predictions, score_messages
 from tests.support import plain
@@ -19,12 +20,9 @@ from tests.support.compare import assert_same_rows, records
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
+def no_small_tables(monkeypatch):
+    """Treats the sample tables like large ones, which are never dealt out to the cores first."""
+    monkeypatch.setattr("beatwatch.sources.archive.SMALL_TABLE_BYTES", 1)
 
 
 @pytest.fixture
@@ -44,33 +42,73 @@ def largest_share_of_a_task(rows):
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
+@pytest.mark.usefixtures("no_small_tables")
 def test_serving_parses_and_scores_a_message_once_without_a_shuffle_or_python(spark, sample_archive, plan_of):
     archive = Archive(spark, sample_archive)
-    results = predictions(score_messages(archive.log.read(), archive.logistic()))
+    results = predictions(score_messages(archive.messages(), archive.logistic()))
     plan = plan_of(results.where("score > 0.9 AND label = 1 AND topic = 'ecg_data_normal'"))
     assert (plan.count("from_json("), plan.count("EXP(")) == (1, 1)
     assert "EqualTo(topic,ecg_data_normal)" in plan
     assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.usefixtures("no_small_tables")
 def test_a_csv_line_is_parsed_once_where_it_lies(spark, sample_archive, plan_of):
-    plan = plan_of(rejected_lines(check_by_position(Archive(spark, sample_archive).table("training_lines"))))
+    plan = plan_of(rejected_lines(check_by_position(Archive(spark, sample_archive).lines("training_lines"))))
     assert plan.count("from_csv(") == 1
     assert "Exchange" not in plan
 
 
-@pytest.mark.parametrize("job", [scoring.score_logistic, scoring.score_forest, preparation.subject_split])
-def test_scoring_and_splitting_need_no_shuffle(spark, sample_archive, plan_of, job):
+@pytest.mark.usefixtures("no_small_tables")
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.message_decode,
+        ingestion.message_encode,
+        scoring.score_logistic,
+        scoring.score_forest,
+        scoring.explain_high_risk_beats,
+        preparation.subject_split,
+    ],
+)
+def test_decoding_scoring_and_splitting_need_no_shuffle(spark, sample_archive, plan_of, job):
     assert "Exchange" not in plan_of(job(spark, sample_archive))
 
 
 def test_all_models_share_one_scan_and_one_transfer_to_python(spark, sample_archive, plan_of):
-    plan = plan_of(evaluation.roc_auc_exact(spark, sample_archive))
+    plan = plan_of(evaluation.score_calibration(spark, sample_archive))
     assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
     assert "In(label, [0,1])" in plan
     assert "SinglePartition" not in plan and "NestedLoop" not in plan
 
 
+def test_the_exact_auc_shuffles_its_tallies_once_and_then_only_a_row_per_range(spark, sample_archive, plan_of):
+    plan = plan_of(evaluation.evaluation_report(spark, sample_archive))
+    assert plan.count("Exchange") == 2 and "rangepartitioning" not in plan and "SinglePartition" not in plan
+
+
+def test_quantile_bands_merge_sketches_in_one_shuffle_without_python(spark, sample_archive, plan_of):
+    plan = plan_of(profiling.class_quantile_bands(spark, sample_archive))
+    assert plan.count("Exchange") == 1 and "partial_kll_sketch" in plan
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_raw_samples_cross_the_network_once(spark, sample_archive, as_on_a_cluster, capsys):
+    tables = map(Archive(spark, sample_archive).table, ("lead_signals", "beat_windows", "subjects"))
+    jobs = preparation.signal_crop, preparation.signal_pad_to_length, scoring.score_raw_recordings
+    for result in (recordings.study_beats(*tables), *(job(spark, sample_archive) for job in jobs)):
+        result.explain("formatted")
+        moved = re.findall(r"\) \w*Exchange\nInput .*", capsys.readouterr().out)
+        assert sum(bool(re.search(r"\bsamples#|first#", columns.split(":", 1)[1])) for columns in moved) == 1, moved
+
+
+def test_the_cutting_of_a_crowded_record_is_shared_out(spark, as_on_a_cluster):
+    signals = listed_rows(spark, [(1, 1, [0.0] * 50)] * 2, "signal_id bigint, record_id bigint, samples array<double>")
+    windows = spark.range(3000).selectExpr("id AS window_id", "1L AS record_id", "0 AS start_sample", "2 AS n_samples")
+    cropped = recordings.crop(signals, windows, windows_per_share=30)
+    assert cropped.count() == 3000 and largest_share_of_a_task(cropped) < 0.25
+
+
 def test_jobs_that_need_no_samples_read_none(spark, sample_archive, plan_of):
     assert "t1#" not in plan_of(preparation.train_test_split(spark, sample_archive))
     assert "samples" not in plan_of(profiling.diagnosis_profile(spark, sample_archive))

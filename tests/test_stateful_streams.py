@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from beatwatch.plans import ingestion_sql, monitoring, monitoring_sql, scoring_sql
 from beatwatch.session import LARGE_STATE_SETTINGS
 from beatwatch.sources.archive import Archive
+from beatwatch.sources.tables import PeriodTable
 from beatwatch.streaming import ingestion, monitors, patients
 from tests.support import plain
 from tests.support.archives import MIDNIGHT, NAMES, NORMAL, payload_of, read_rows
@@ -79,7 +80,8 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_archive, fee
     forget_last_commit(folder)
     feed.deliver([])
     feed.deliver(log[330:])
-    assert_matches_sql(make_job(feed.stream(), archive, str(folder)).catch_up().drop("send_id"), sql, awkward_archive)
+    kept = make_job(feed.stream(), archive, str(folder)).catch_up()
+    assert_matches_sql(kept.drop("send_id", "sent_day"), sql, awkward_archive)
 
 
 def test_state_survives_a_restart_in_the_store_for_large_state(spark, awkward_archive, feed, tmp_path, configure):
@@ -96,7 +98,7 @@ def test_delivering_the_whole_log_again_adds_no_send(awkward_archive, feed, tmp_
     for _ in range(2):
         feed.deliver(read_rows(awkward_archive, "topic_messages"))
         sends = ingestion.archive_sends(feed.stream(), str(tmp_path / "job")).catch_up()
-        assert_matches_sql(sends.drop("send_id"), ingestion_sql.ARCHIVED_SENDS, awkward_archive)
+        assert_matches_sql(sends.drop("send_id", "sent_day"), ingestion_sql.ARCHIVED_SENDS, awkward_archive)
 
 
 def test_late_beats_complete_extend_join_and_split_episodes(spark, sample_archive, feed, tmp_path, beats_at):
@@ -113,6 +115,46 @@ def test_late_beats_complete_extend_join_and_split_episodes(spark, sample_archiv
     assert after(beats_at(130, 600, healthy=True)) == [(180, 540, 7), (600, 1261, 13)]
 
 
+def test_a_beat_that_is_hours_late_rereads_its_own_hour_and_not_those_since(
+    spark, sample_archive, feed, tmp_path, beats_at, monkeypatch
+):
+    read_periods, n_rows_read = PeriodTable.read, []
+
+    def counted_read(table, period_nos):
+        rows = read_periods(table, period_nos)
+        n_rows_read.append(rows.count())
+        return rows
+
+    def runs_in(*hours):
+        return beats_at(*(3600 * hour + 1800 + second for hour in hours for second in range(0, 20, 2)))
+
+    monkeypatch.setattr(PeriodTable, "read", counted_read)
+    feed.deliver(runs_in(*range(20)))
+    feed.deliver(runs_in(20) + beats_at(3600 * 18 + 1809, healthy=True))
+    feed.deliver(runs_in(21) + beats_at(1809, healthy=True))
+    model = Archive(spark, sample_archive).logistic()
+    episodes = patients.sustained_warnings(feed.stream(), model, str(tmp_path / "job")).catch_up()
+    assert n_rows_read == [21, 21]
+    assert_same_rows(episodes.groupBy("n_beats").count(), [(10, 20), (5, 4)])
+
+
+@pytest.mark.parametrize("name", ["sends", "warnings"])
+def test_a_retry_is_recognised_without_reading_the_table(spark, sample_archive, feed, tmp_path, beats_at, name):
+    def run():
+        return STREAMS[name][0](feed.stream(), Archive(spark, sample_archive), str(tmp_path / "job")).catch_up()
+
+    feed.deliver(beats_at(0, 20_000))
+    run()
+    written = {path: path.read_bytes() for path in (tmp_path / "job" / name).rglob("part-*.parquet")}
+    for path in written:
+        path.write_bytes(b"unreadable")
+    feed.deliver(beats_at(0, 20_002) * 50)
+    run()
+    for path, content in written.items():
+        path.write_bytes(content)
+    assert written and run().count() == 3
+
+
 def test_a_late_message_joins_two_sessions(spark, sample_archive, feed, tmp_path, beats_at):
     model = Archive(spark, sample_archive).logistic()
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatwatch import workflows, workspace
-from beatwatch.operators.frames import TimeSpan, listed_rows
+from beatwatch.operators.frames import listed_rows
 from beatwatch.plans import scoring, scoring_sql
 from beatwatch.sources.archive import Archive
-from beatwatch.sources.tables import KeyedTable, SendTable, replace_table
+from beatwatch.sources.tables import KeyedTable, PeriodTable, replace_table
+from beatwatch.sources.writers import adding
 from tests.support.archives import MIDNIGHT
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -68,23 +69,28 @@ def test_a_writer_that_lost_its_progress_cannot_rewrite_history(open_table, rows
         open_table().merge(0, rows((1, "starting over")))
 
 
-def test_what_a_crashed_append_left_behind_is_never_published(spark, tmp_path):
-    sends = listed_rows(spark, [(b"a", MIDNIGHT), (b"b", MIDNIGHT)], "send_id binary, sent_at timestamp")
-    leftover = tmp_path / "_temporary" / "0" / "task_1_0000_m_000000" / f"sent_day={MIDNIGHT.date()}"
-    sends.write.parquet(str(leftover))
-    table = SendTable(spark, str(tmp_path), sends.schema)
-    table.add_unseen(sends)
-    assert_same_rows(table.read(), sends)
+def test_superseded_versions_of_earlier_runs_are_listed_for_their_owner(open_table, rows, tmp_path):
+    for version in range(3):
+        open_table().replace(version, rows((1, f"run {version}")))
+    assert open_table().superseded_folders() == sorted(map(str, tmp_path.iterdir()))[:2]
 
 
-def test_only_the_days_of_a_span_are_read(spark, tmp_path):
-    instants = [MIDNIGHT + timedelta(days=days, microseconds=micros) for days in range(3) for micros in (-1, 0, 1)]
-    sends = listed_rows(spark, [(str(at).encode(), at) for at in instants], "send_id binary, sent_at timestamp")
-    table = SendTable(spark, str(tmp_path), sends.schema)
-    table.add_unseen(sends)
-    within = table.read(TimeSpan(instants[2], instants[4]))
-    assert_same_rows(within.select("sent_at"), [(at,) for at in instants[2:5]])
-    assert {path.split("/")[-2] for path in within.inputFiles()} == {"sent_day=2025-03-04", "sent_day=2025-03-05"}
+def test_what_a_crashed_append_left_behind_is_never_published(spark, rows, tmp_path):
+    rows((1, "lost")).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0000_m_000000"))
+    adding(rows((2, "added"))).parquet(str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(2, "added")])
+
+
+def test_only_the_wanted_periods_are_read_and_a_repeated_batch_counts_once(spark, tmp_path):
+    instants = [MIDNIGHT + timedelta(hours=hours, microseconds=micros) for hours in range(3) for micros in (-1, 0, 1)]
+    sends = listed_rows(spark, [(at,) for at in instants], "sent_at timestamp")
+    table = PeriodTable(spark, str(tmp_path), sends.schema, period_seconds=3600)
+    for _ in range(2):
+        table.add(sends, batch_no=0)
+    hour = int(MIDNIGHT.timestamp()) // 3600
+    within = table.read([hour, hour + 99])
+    assert_same_rows(within, [(at, hour) for at in instants[1:4]])
+    assert {path.split("/")[-3] for path in within.inputFiles()} == {f"period_no={hour}"}
 
 
 def test_a_folder_with_other_files_is_not_replaced(rows, tmp_path):
@@ -108,6 +114,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert staged.count() == 3
 
 
+def test_the_place_of_an_output_that_was_given_no_folder_is_logged(spark, caplog):
+    with caplog.at_level("INFO", "beatwatch"):
+        assert workspace.output_folder(spark, None, "model") in caplog.text
+
+
 @pytest.mark.parametrize("configured", ["hdfs://cluster.example/shared/", None])
 def test_a_cluster_must_name_its_shared_folder(configured):
     cluster = SimpleNamespace(

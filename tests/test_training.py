@@ -142,21 +142,41 @@ def test_the_listed_weights_make_a_network_that_separates_the_beats(spark, sampl
     assert plain.roc_auc(plain.network_scores(rows, scaled), labels) > 0.97
 
 
-def test_shards_train_on_every_beat_within_the_iterations_and_hold_on_the_messages(spark, sample_archive, monkeypatch):
-    archive, mllib_fit, turns = Archive(spark, sample_archive), MultilayerPerceptronClassifier.fit, []
+def test_a_perceptron_gets_every_beat_and_all_its_iterations_in_one_fit(spark, monkeypatch):
+    mllib_fit, fits = MultilayerPerceptronClassifier.fit, []
 
     def recorded_fit(estimator, rows):
-        turns.append((estimator.getMaxIter(), [row.beat_id for row in rows.select("beat_id").collect()]))
+        fits.append((estimator.getMaxIter(), rows.count()))
         return mllib_fit(estimator, rows)
 
     monkeypatch.setattr(MultilayerPerceptronClassifier, "fit", recorded_fit)
-    beats = TrainingSet.of(archive.usable_beats(), keep=["beat_id"])
-    model = beats.fit(Perceptron(hidden=(16,), max_iterations=80, min_beats_per_shard=800))
+    beats = spark.range(210_000).selectExpr("id % 2 AS label", "array(id % 2 + id % 7 / 10, id % 5 / 5) AS samples")
+    model = TrainingSet.of(beats).fit(Perceptron(hidden=(2,)))
+    assert fits == [(200, 210_000)]
+    assert scoring.predict(beats, model).where("prediction != label").isEmpty()
 
-    trained_on = [beat_id for _, beat_ids in turns for beat_id in beat_ids]
-    assert [iterations for iterations, _ in turns] == [26] * 3
-    assert len(trained_on) == len(set(trained_on)) == beats.n_beats
-    assert evaluation.evaluate(scoring.predict(archive.labelled_messages(), model)).first().roc_auc > 0.85
+
+def test_a_challenger_is_served_exactly_if_it_is_better_on_held_out_beats(spark, sample_archive):
+    rows = records(training.promote_challenger_model(spark, sample_archive))
+    stored = {row["beat_id"]: [row[name] for name in NAMES] for row in read_rows(sample_archive, "beats")}
+    samples, labels = plain.as_matrix((stored[row["beat_id"]], row["label"]) for row in rows)
+    trained = np.array([row["split"] == "train" for row in rows])
+    scores = {name: np.array([row[f"{name}_score"] for row in rows]) for name in ("incumbent", "challenger", "served")}
+    optimum = plain.optimal_log_odds(samples[trained], labels[trained], 0.01, samples)
+    assert len(rows) == len(clean_beats(sample_archive))
+    assert scores["challenger"] == pytest.approx(plain.sigmoid(optimum), abs=0.005)
+
+    areas = {name: plain.roc_auc(own[~trained], labels[~trained]) for name, own in scores.items()}
+    is_better = areas["challenger"] > areas["incumbent"]
+    assert {row["promoted"] for row in rows} == {is_better}
+    assert scores["served"].tolist() == scores["challenger" if is_better else "incumbent"].tolist()
+
+
+def test_without_both_classes_there_is_no_challenger(spark, one_class_archive, empty_archive):
+    rows = records(training.promote_challenger_model(spark, one_class_archive))
+    assert all(row["served_score"] == row["incumbent_score"] for row in rows)
+    assert {(row["challenger_score"], row["promoted"]) for row in rows} == {(None, False)}
+    assert training.promote_challenger_model(spark, empty_archive).isEmpty()
 
 
 def test_each_fold_is_scored_as_by_a_model_scaled_and_fitted_without_it(spark, sample_archive):
@@ -205,6 +225,11 @@ def test_deeper_forests_do_better_on_the_messages(spark, sample_archive):
     assert all(0.85 < areas[n_trees, 5] < areas[n_trees, 10] for n_trees in (25, 100))
     assert_best_is(rows, lambda row: (-row["roc_auc"], row["n_trees"], row["max_depth"]))
 
+    archive = Archive(spark, sample_archive)
+    on_its_own = TrainingSet.of(archive.usable_beats()).fit(Forest(n_trees=25, max_depth=5))
+    figures = evaluation.evaluate(scoring.predict(archive.labelled_messages(), on_its_own)).first()
+    assert areas[25, 5] == pytest.approx(figures.roc_auc, abs=1e-12)
+
 
 def test_every_layout_learns_something_that_holds_on_the_messages(spark, sample_archive):
     rows = records(training.tune_mlp_layers(spark, sample_archive))

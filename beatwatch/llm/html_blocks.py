@@ -39,7 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -116,7 +116,7 @@ class _Reader:
             return
         while tag in _ENDED_BY.get(unclosed := self._stack[-1].element.tag, ()):
             self.end(unclosed)
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(raw_attributes.lower())}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(raw_attributes)}
         _, element, is_unseen, is_link = self._stack[-1]
         if is_block:
             self.end_block()

@@ -1,7 +1,8 @@
 """Extract the main text of web pages by tag-path ratios (after Wu and others, CIKM 2013).
 
 1. *Aggregate.* Blocks with the same path from the root pool their text outside links and their punctuation.
-2. *Fuse.* A path's score is the geometric mean of these two totals and of their ratios to the number of blocks.
+2. *Fuse.* A path's score is the geometric mean of four ratios: each total per block and per container. An article
+   has all its text in one container, while comments and teasers spread theirs over many.
 3. *Smooth.* Headings, lists and tables score low by themselves, so paths that differ only in such prose markup share
    the best of their scores. A block also takes the lower of the best scores before and after it in its container.
 4. *Threshold.* The blocks that come near the page's best score are its content.
@@ -12,10 +13,11 @@ article, other paths score less. Pages are independent, so the job is one pass w
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,7 +37,9 @@ _FURNITURE_WORDS = frozenset(
     " comment comments commentlist reply replies respond disqus".split()
 )
 _HEADER_WORDS = frozenset("header head".split())
-_WORD = re.compile("[a-z]+")
+_STORY_WORDS = frozenset("article entry post story".split())
+_FEATURE_FLAG = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile("[.,;:!?。，、！？،؟।]")
 
 _OUTSIDE_ARTICLE_PRIOR = 0.01
@@ -59,8 +63,10 @@ class _Totals:
     n_chars: int = 0
     n_link_chars: int = 0
     n_marks: int = 0
+    containers: set[Element] = field(default_factory=set)
 
-    def add(self, block: Block) -> None:
+    def add(self, block: Block, container: Element) -> None:
+        self.containers.add(container)
         self.n_blocks += 1
         self.n_chars += len(block.text)
         self.n_link_chars += block.n_link_chars
@@ -69,7 +75,8 @@ class _Totals:
     @property
     def fused(self) -> float:
         length, marks = self.n_chars - self.n_link_chars, self.n_marks + 1
-        return (length * (length / self.n_blocks) * marks * (marks / self.n_blocks)) ** 0.25
+        ratios = [total / count for total in (length, marks) for count in (self.n_blocks, len(self.containers))]
+        return math.prod(ratios) ** (1 / len(ratios))
 
 
 def extract_main_text(
@@ -95,11 +102,11 @@ def extract_main_text(
 def main_text(page: str, threshold: float = 0.6) -> str:
     elements, blocks = parse(page)
     path_of = _paths(elements)
-    blocks = [block for block in blocks if not path_of[block.element].is_furniture]
+    placed = [(block, path_of[block.element]) for block in blocks if not path_of[block.element].is_furniture]
     totals: dict[int, _Totals] = defaultdict(_Totals)
-    for block in blocks:
-        totals[path_of[block.element].number].add(block)
-    blocks = [block for block in blocks if not _is_link_list(block.element, totals[path_of[block.element].number])]
+    for block, path in placed:
+        totals[path.number].add(block, path.container)
+    blocks = [block for block, path in placed if not _is_link_list(block.element, path, totals[path.number])]
     paths = [path_of[block.element] for block in blocks]
 
     smoothed: dict[int, float] = defaultdict(float)
@@ -119,11 +126,12 @@ def _paths(elements: Sequence[Element]) -> dict[Element, _Path]:
         above = paths[element.parent]
         name = element.attributes.get("class", "")
         is_prose = _is_prose(element)
-        # Layout elements without a class are told apart by their place, or all columns of a page would share a path.
-        step = (above.number, element.tag, name if is_prose or name else element)
+        # Without a class, columns and lists are told apart by their place. A menu would else share the article's path.
+        by_place = not name and (not is_prose or element.tag in ("ul", "ol"))
+        step = (above.number, element.tag, element if by_place else name)
         number = numbers.setdefault(step, len(numbers) + 1)
         stays = is_prose or above.in_article
-        is_article = element.tag == "article" or element.attributes.get("itemprop") == "articlebody"
+        is_article = element.tag == "article" or element.attributes.get("itemprop") == "articleBody"
         paths[element] = _Path(
             number,
             above.region if stays else number,
@@ -154,17 +162,20 @@ def _is_furniture(element: Element, above: _Path, page: Element) -> bool:
         return False
     if element.tag in _FURNITURE_TAGS:
         return True
-    if "h1" in element.tags_within and 2 * element.n_chars > page.n_chars and element.tag != "header":
-        # A form or a class such as "has-sidebar" may wrap the whole article.
+    has_story = "article" in (element.tag, *element.tags_within) or 2 * element.n_chars > page.n_chars
+    if has_story and "h1" in element.tags_within and element.tag != "header":
+        # A form, or a class that names the page's layout, may wrap the whole article.
         return False
-    words = _WORD.findall(" ".join(element.attributes.get(name, "") for name in ("class", "id", "role")))
-    if (element.tag == "header" or not _HEADER_WORDS.isdisjoint(words)) and not (above.in_article or above.in_main):
-        return True
-    return element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+    names = _FEATURE_FLAG.sub("", " ".join(element.attributes.get(name, "") for name in ("class", "id", "role")))
+    words = {word.lower() for word in _WORD.findall(names)}
+    if (element.tag == "header" or words & _HEADER_WORDS) and not (above.in_article or above.in_main):
+        return words.isdisjoint(_STORY_WORDS)
+    return element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
 
 
-def _is_link_list(element: Element, totals: _Totals) -> bool:
-    return totals.n_link_chars > _MAX_LINK_SHARE * totals.n_chars and element.tag != "h1"
+def _is_link_list(element: Element, path: _Path, totals: _Totals) -> bool:
+    may_be_a_link = element.tag in HEADINGS or (element.tag == "p" and path.in_article)
+    return totals.n_link_chars > _MAX_LINK_SHARE * totals.n_chars and not may_be_a_link
 
 
 def _with_neighbours(chosen: Sequence[int], blocks: Sequence[Block], paths: Sequence[_Path]) -> list[int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ import numpy as np
 
 from beatwatch.llm.batches import offsets_of, ranges
 
+_MAX_LOG_TEMPERATURE = 8.0
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the ``values`` from ``offsets[i]`` to ``offsets[i + 1]``, in those ``columns``. None is empty."""
@@ -79,18 +82,15 @@ class Ftrl:
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of held-out logits, from 1/4 to 64, under which their labels are likeliest; 1 without rows.
+    """The divisor of held-out logits under which their labels are likeliest, found by bisection.
 
-    The targets are smoothed by the rule of succession, so that a set without errors doesn't claim certainty.
+    Its logarithm has a standard normal prior, so rows without an error don't claim certainty, and no rows give 1.
     """
-    n_rows, n_classes = logits.shape
-    if not n_rows:
-        return 1.0
-    targets = np.full(logits.shape, 1 / (n_rows + n_classes))
-    targets[np.arange(n_rows), labels] *= n_rows + 1
-    low, high = 0.25, 64.0
-    while high / low > 1.0001:
-        middle = (low * high) ** 0.5
-        overconfident = ((softmax(logits / middle) - targets) * logits).sum() > 0
+    targets = np.eye(logits.shape[1])[labels]
+    low, high = -_MAX_LOG_TEMPERATURE, _MAX_LOG_TEMPERATURE
+    while high - low > 1e-9:
+        middle = (low + high) / 2
+        cooled = logits / math.exp(middle)
+        overconfident = ((softmax(cooled) - targets) * cooled).sum() >= middle
         low, high = (middle, high) if overconfident else (low, middle)
-    return low
+    return math.exp(low)

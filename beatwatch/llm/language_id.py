@@ -124,7 +124,8 @@ def fit_language_model(
 
     languages = [language.lang for language in census]
     idf = _inverse_document_frequencies(rows, ngrams, sum(language.n_rows for language in census))
-    rates = [max(one.draw, min(max_sample_rows / one.n_rows, sample_bytes / one.n_bytes) / len(census)) for one in census]
+    rows_each, bytes_each = max_sample_rows / len(census), sample_bytes / len(census)
+    rates = [max(language.draw, min(rows_each / language.n_rows, bytes_each / language.n_bytes)) for language in census]
     features, labels = _sample_features(rows, languages, rates, max_sample_rows, partial(_features, ngrams, idf))
 
     seen = np.flatnonzero(np.bincount(features.columns))

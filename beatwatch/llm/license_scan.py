@@ -100,13 +100,13 @@ def _candidates(text: Column, compiled: Sequence[dict], min_ratio: float) -> Col
 def _passages(text: Column, max_paragraphs: int) -> Column:
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, first: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(max_paragraphs), F.size(paragraphs) - first))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(paragraphs, first + 1, length), "\n"))
+            following = [F.get(paragraphs, first + step) for step in range(max_paragraphs)]
+            return F.array(*(F.concat_ws("\n", *following[: last + 1]) for last in range(max_paragraphs)))
 
         return F.flatten(F.transform(paragraphs, starting_at))
 
-    paragraph_runs = bind(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.split(text, _SENTENCE_BREAK), F.split(text, "\n"), paragraph_runs, F.array(text)))
+    sentences, lines = F.split(text, _SENTENCE_BREAK), F.split(text, "\n")
+    return F.array_distinct(F.concat(sentences, lines, bind(F.split(text, _PARAGRAPH_BREAK), runs), F.array(text)))
 
 
 def _matches(words: Column, templates: Column, min_dice: float, min_ratio: float) -> Column:

@@ -20,6 +20,8 @@ class Template(NamedTuple):
     text: str
 
 
+_CREATIVE_COMMONS = "a Creative Commons {} 4.0 International License"
+
 # Each licence's SPDX identifier, its category and the names that it goes by in a notice.
 _LICENSES = {
     "CC0-1.0": (PUBLIC_DOMAIN, "CC0 1.0", "CC0 1.0 Universal"),
@@ -29,16 +31,16 @@ _LICENSES = {
     "BSD-2-Clause": (PERMISSIVE, "the BSD 2-Clause License"),
     "BSD-3-Clause": (PERMISSIVE, "the BSD 3-Clause License"),
     "Apache-2.0": (PERMISSIVE, "the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
-    "CC-BY-4.0": (PERMISSIVE, "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-4.0": (PERMISSIVE, "CC BY 4.0", _CREATIVE_COMMONS.format("Attribution")),
     "MPL-2.0": (COPYLEFT, "the Mozilla Public License, version 2.0"),
     "LGPL-2.1": (COPYLEFT, "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": (COPYLEFT, "the GNU Lesser General Public License, version 3"),
     "GPL-2.0": (COPYLEFT, "the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": (COPYLEFT, "the GNU General Public License, version 3", "the GPLv3"),
     "AGPL-3.0": (COPYLEFT, "the GNU Affero General Public License, version 3"),
-    "CC-BY-SA-4.0": (COPYLEFT, "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND-4.0": (RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC-4.0": (RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-SA-4.0": (COPYLEFT, "CC BY-SA 4.0", _CREATIVE_COMMONS.format("Attribution-ShareAlike")),
+    "CC-BY-ND-4.0": (RESTRICTED, "CC BY-ND 4.0", _CREATIVE_COMMONS.format("Attribution-NoDerivatives")),
+    "CC-BY-NC-4.0": (RESTRICTED, "CC BY-NC 4.0", _CREATIVE_COMMONS.format("Attribution-NonCommercial")),
     "CC-BY-NC-SA-4.0": (RESTRICTED, "CC BY-NC-SA 4.0"),
     "CC-BY-NC-ND-4.0": (RESTRICTED, "CC BY-NC-ND 4.0"),
     "All-Rights-Reserved": (PROPRIETARY,),

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwatch.functions.arrays import count_at_most
 from beatwatch.functions.draws import random_bits
 from beatwatch.llm.rows import json_literal, n_shuffle_partitions, unused_name
 from beatwatch.workspace import stage
@@ -161,14 +162,7 @@ def _narrowed(search: _Search, probes: Sequence[int], bins: Sequence[_Bin]) -> _
 
 
 def _count_at_most(ascending: Sequence[int], key: Column) -> Column:
-    """How many of the values are at most ``key``, by binary search."""
-    values = _longs(ascending)
-    strides = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(values, count + stride - 1) <= key, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    return count_at_most(_longs(ascending), len(ascending), key)
 
 
 def _longs(values: Sequence[int]) -> Column:

@@ -7,11 +7,11 @@ under the allowed one. A sigmoid, fitted on ruled URLs that neither model has se
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ _UNSEEN_CHARACTER = 1 / 256
 # Log ratios are summed as whole millionths, so that the order of the rows can't change a verdict.
 _UNITS = 10**6
 _CALIBRATION_DIGITS = 2
-_NEWTON_STEPS = 100
+_NEWTON_STEPS = 50
+_PULL = 0.01
 
 
 class Rule(NamedTuple):
@@ -98,36 +99,23 @@ def fit_sigmoid(tallies: Sequence[tuple[float, int, int]]) -> tuple[float, float
 
     A weak pull towards slope 1 and intercept 0 keeps the answer finite for few, or perfectly separated, examples.
     """
-    pull = 0.01
+    scores, n_allowed, n_blocked = np.array(tallies, float).reshape(-1, 3).T
+    design, n_urls = np.column_stack([scores, np.ones_like(scores)]), n_allowed + n_blocked
+    fitted = start = np.array([1.0, 0.0])
 
-    def loss(slope: float, intercept: float) -> float:
-        total = pull * ((slope - 1) ** 2 + intercept**2) / 2
-        for score, n_allowed, n_blocked in tallies:
-            logit = slope * score + intercept
-            total += (n_allowed + n_blocked) * (max(logit, 0) + math.log1p(math.exp(-abs(logit)))) - n_blocked * logit
-        return total
+    def loss(line: np.ndarray) -> float:
+        logits = design @ line
+        return n_urls @ np.logaddexp(0, logits) - n_blocked @ logits + _PULL * np.sum((line - start) ** 2) / 2
 
-    slope, intercept = 1.0, 0.0
     for _ in range(_NEWTON_STEPS):
-        by_slope, by_intercept, curve_slope, curve_both, curve_intercept = pull * (slope - 1), pull * intercept, pull, 0, pull
-        for score, n_allowed, n_blocked in tallies:
-            chance = (1 + math.tanh((slope * score + intercept) / 2)) / 2
-            excess, variance = (n_allowed + n_blocked) * chance - n_blocked, (n_allowed + n_blocked) * chance * (1 - chance)
-            by_slope += excess * score
-            by_intercept += excess
-            curve_slope += variance * score**2
-            curve_both += variance * score
-            curve_intercept += variance
-        determinant = curve_slope * curve_intercept - curve_both**2
-        slope_step = (curve_intercept * by_slope - curve_both * by_intercept) / determinant
-        intercept_step = (curve_slope * by_intercept - curve_both * by_slope) / determinant
-        current = loss(slope, intercept)
-        while loss(slope - slope_step, intercept - intercept_step) > current:
-            slope_step, intercept_step = slope_step / 2, intercept_step / 2
-        slope, intercept = slope - slope_step, intercept - intercept_step
-        if abs(slope_step) + abs(intercept_step) < 1e-7:
-            break
-    return slope, intercept
+        chances = (1 + np.tanh(design @ fitted / 2)) / 2
+        gradient = design.T @ (n_urls * chances - n_blocked) + _PULL * (fitted - start)
+        curvature = (design.T * n_urls * chances * (1 - chances)) @ design + _PULL * np.eye(2)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(fitted - step) > loss(fitted):
+            step /= 2
+        fitted = fitted - step
+    return float(fitted[0]), float(fitted[1])
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -155,8 +143,8 @@ def _scores(addresses: DataFrame, model: UrlModel) -> DataFrame:
     grams = (
         addresses.withColumn("characters", characters)
         .withColumn("address_no", F.xxhash64("key"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("key") + 1)))
-        .withColumn("gram", F.concat(*(F.get("characters", F.col("place") + k - 1) for k in range(model.max_order + 1))))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("key"))))
+        .withColumn("gram", F.concat(*(F.get("characters", F.col("place") + k) for k in range(model.max_order + 1))))
     )
     counts = stage(grams.groupBy("gram").agg(*(F.count_if(teaches == one).alias(one) for one in _VERDICTS)))
     per_gram = stage(_gram_log_ratios(counts, model))

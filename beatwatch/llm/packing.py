@@ -32,9 +32,9 @@ _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary()), ("is_leftover", pa.bool_())]
 )
-_TEXT_BYTES_AT_ONCE = 16 * 2**20
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
 _WINDOWS_PER_BATCH = 512
-_TASKS_PER_MERGE = 32
+_TASKS_PER_MERGE = 8
 
 # A sequence id is the number of its task, a bit that marks the merge, and a count within the task.
 _COUNT_BITS = 32

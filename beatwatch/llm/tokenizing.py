@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import json
-import string
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from beatwatch.llm.batches import offsets_of
+# Latin, Greek or Cyrillic letters after an optional space. A byte-level tokenizer never splits such a word up front.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+$"
 
-_TEXTS_PER_CALL = 512
-
-# The first UTF-8 bytes of all characters that are, or may be taken for, white space.
-_MAY_START_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+# Byte-level vocabularies spell a printable byte as itself, and the others as the characters from 256 on.
+_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_SPELLING = [256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
 
 
 class BatchTokenizer:
-    """Encodes whole texts without adding special tokens, truncating or padding.
+    """Encodes whole texts on one thread, without adding special tokens, truncating or padding.
 
     A byte-level BPE never merges across the gap before a word, and most words of a batch are repeats. For such a
     tokenizer the texts are cut at those gaps, and each distinct chunk is encoded once.
@@ -30,28 +29,32 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunk = _encodes_words_alone(json.loads(definition))
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        has_added_words = any(token.strip().isalpha() for token in self._added)
+        self._by_chunk = _encodes_words_alone(json.loads(definition)) and not has_added_words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them. A null text is empty."""
         texts = texts.fill_null("").cast(pa.large_string())
         if not self._by_chunk:
-            encoded = self._encode_each(texts)
+            encoded = self._encode_each(texts, [False] * len(texts))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         chunks, first_chunks = self._chunks(texts)
         distinct = chunks.dictionary_encode()
-        encoded = self._encode_each(distinct.dictionary).take(distinct.indices)
+        are_words = pc.match_substring_regex(distinct.dictionary, _PLAIN_WORD).to_pylist()
+        encoded = self._encode_each(distinct.dictionary, are_words).take(distinct.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks]
 
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths.extend(map(len, lists))
-        return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(ids))
+    def _encode_each(self, texts: pa.Array, are_words: list[bool]) -> pa.LargeListArray:
+        """Plain words go straight to the tokenizer's model, which takes a third of the time of its whole pipeline."""
+        ids, offsets, merge = array("I"), array("q", [0]), self._tokenizer.model.tokenize
+        for text, is_word in zip(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False), are_words):
+            if is_word:
+                ids.extend([token.id for token in merge(text.decode("latin-1").translate(_SPELLING))])
+            else:
+                ids.extend(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
     def _chunks(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The texts cut where no token can reach across, and the number of each text's first chunk."""
@@ -60,13 +63,14 @@ class BatchTokenizer:
         data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
 
+        # In UTF-8, every white-space character begins with one of these bytes.
+        may_start_space = (data <= 0x20) | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
+        is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
         is_cut = np.zeros(len(data) + 1, dtype=bool)
-        starts_word = ~_byte_set(_MAY_START_SPACE)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & starts_word[data[1:]]
-        is_letter = _byte_set(string.ascii_letters.encode())[data]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & ~may_start_space[1:]
         is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
         for token in self._added:
-            for row in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 is_cut[offsets[row] : offsets[row + 1]] = False
         is_cut[offsets] = True
 
@@ -75,10 +79,6 @@ class BatchTokenizer:
         return chunks, np.searchsorted(cuts, offsets)
 
 
-def _byte_set(members: bytes | tuple[int, ...]) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
 def _encodes_words_alone(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

@@ -6,10 +6,13 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.llm import decontamination, jaccard_join, jobs, language_id, packing, secret_scan
+from beatwatch.session import build_session
 from beatwatch.workspace import stage
 
 
@@ -56,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, clean in cleaning:
         docs = stage(clean(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean the documents of a folder of tables and pack them into sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("result", help="folder to write the pieces to; it must not exist yet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.result)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,25 +44,24 @@ class StreamJob:
         """Run in the background until stopped, starting a batch at most once per interval."""
         return self._start(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
 
+    def process_waiting(self) -> None:
+        """Process all that has arrived without pausing, and stop. A failure is raised at once."""
+        _finish(self._start(availableNow=True), StreamingQuery.awaitTermination)
+
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived without pausing, stop, and return the output. A failure is raised at once."""
-        return self._finish(self._start(availableNow=True), StreamingQuery.awaitTermination)
+        """Process all that has arrived, and return the output."""
+        self.process_waiting()
+        return self.output()
 
     def drain(self, interval_seconds: float = BATCH_INTERVAL_SECONDS) -> DataFrame:
         """Like ``catch_up``, but at the pace of one batch per interval."""
-        return self._finish(self.start(interval_seconds), StreamingQuery.processAllAvailable)
+        _finish(self.start(interval_seconds), StreamingQuery.processAllAvailable)
+        return self.output()
 
     def _start(self, **trigger: object) -> StreamingQuery:
         with _STARTING, _changed(self.spark, self.settings):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def _finish(self, query: StreamingQuery, wait: Callable[[StreamingQuery], object]) -> DataFrame:
-        try:
-            wait(query)
-        finally:
-            query.stop()
-        return self.output()
-
 
 def appending(stream: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append each row exactly once to the Parquet table ``<folder>/<table>``."""
@@ -101,6 +100,13 @@ def per_batch(
     return StreamJob(stream.sparkSession, stream.writeStream.foreachBatch(run), folder, output)
 
 
+def _finish(query: StreamingQuery, wait: Callable[[StreamingQuery], object]) -> None:
+    try:
+        wait(query)
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for a moment. A query that starts meanwhile keeps them."""

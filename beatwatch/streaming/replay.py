@@ -1,7 +1,8 @@
 """Hand an archived message log to a consumer slice by slice, rather than all at once.
 
 Where the slices end is worked out from the log's keys and times alone, so it depends on nothing but the log and one
-parameter. A slice is a filter that reaches the scan; no payload is sorted or shuffled.
+parameter. A slice is a filter that reaches the scan; no payload is sorted or shuffled, and only one key per
+slice is collected.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def by_offset(log: DataFrame, n_messages: int) -> Iterator[Slice]:
     counted = running_totals(log.select(*_BY_OFFSET, F.lit(1).alias("n")), [], position, ["n"])
     is_last = (F.col("running_n") % n_messages == 0) | (F.col("running_n") == F.col("total_n"))
     not_taken = F.lit(True)
-    for last in counted.where(is_last).select(*_BY_OFFSET).orderBy(*_BY_OFFSET).toLocalIterator():
+    for last in sorted(counted.where(is_last).select(*_BY_OFFSET).collect()):
         end = F.struct(*(F.lit(last[name]).alias(name) for name in _BY_OFFSET))
         yield Slice(not_taken & (offset <= last.msg_offset) & (position <= end))
         not_taken = (offset >= last.msg_offset) & (position > end)
@@ -47,7 +48,7 @@ def by_arrival(log: DataFrame, period_seconds: int) -> Iterator[Slice]:
     """One slice for each period, counted from the epoch, in which any message arrived."""
     arrived_at = F.col("arrived_at")
     periods = log.select(period_no(arrived_at, period_seconds).alias("period_no")).distinct()
-    for (number,) in periods.orderBy("period_no").toLocalIterator():
+    for (number,) in sorted(periods.collect()):
         start, end = (datetime.fromtimestamp(edge * period_seconds, UTC) for edge in (number, number + 1))
         yield Slice((arrived_at >= start) & (arrived_at < end), end)
 
@@ -78,11 +79,15 @@ class Replay:
         """The log's own time: when the current slice of ``by_arrival`` was due, plus the real time since."""
         return self._due_at + timedelta(seconds=time.monotonic() - self._delivered)
 
+    def deliver(self, job: StreamJob, portion: Slice, interval_seconds: float = 0) -> None:
+        """Have a job on ``stream`` take one more slice, no sooner than the interval after the last."""
+        self._topics.append(self._log.where(portion.condition))
+        time.sleep(max(0.0, self._delivered + interval_seconds - time.monotonic()))
+        self._due_at, self._delivered = portion.due_at, time.monotonic()
+        job.process_waiting()
+
     def run(self, job: StreamJob, slices: Iterable[Slice], interval_seconds: float = 0) -> DataFrame:
-        """Have a job on ``stream`` take the slices, at most one per interval, and return its output."""
-        for condition, due_at in slices:
-            self._topics.append(self._log.where(condition))
-            time.sleep(max(0.0, self._delivered + interval_seconds - time.monotonic()))
-            self._due_at, self._delivered = due_at, time.monotonic()
-            job.catch_up()
+        """Deliver all the slices, and return the job's output."""
+        for portion in slices:
+            self.deliver(job, portion, interval_seconds)
         return job.output()

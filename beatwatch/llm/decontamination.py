@@ -5,7 +5,8 @@ window if it has enough of these in their places; by default all, which makes it
 have one of the window's rarest few shingles, so only that prefix is joined to the documents. A match fixes where the
 stretch would lie. It is dropped if the document is too short or the stretch would pass either end, and else verified.
 
-The windows are broadcast in blocks of bounded size, so no text and no frequent shingle is ever shuffled.
+The windows are broadcast in blocks of bounded size, so no frequent shingle is ever shuffled. One pass over the corpus
+counts a block's shingles; only the documents that have one of a prefix are split into words a second time.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.llm.rows import ascii_lower, attach, row_key, unused_name, with_fields
+from beatwatch.llm.rows import attach, row_key, unused_name, with_fields
 from beatwatch.operators.frames import compute_once, union_all
-from beatwatch.operators.joins import MAX_BROADCAST_BYTES
+from beatwatch.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from beatwatch.workspace import stage
 
-# After A to Z are lower-cased, a word is a run of ASCII digits, ASCII letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What parts two words: any ASCII characters other than letters and digits.
+WORD_GAP = "[" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _BYTES_PER_VALUE = 16
 
@@ -38,7 +39,7 @@ class Overlap:
     """
 
     window: int = 10
-    shingle: int = 3
+    shingle: int = 5
     containment: float = 1.0
     block_bytes: int = MAX_BROADCAST_BYTES
 
@@ -68,12 +69,11 @@ def mark_contamination(
     """
     found = unused_name(docs, "found")
     findings = _findings(docs, benchmark, overlap, id_col, text_col)
-    marked = attach(docs, row_key(id_col, text_col), findings.withColumnRenamed("found", found))
+    counted = docs.withColumn("n_words", F.coalesce(F.array_size(_split(F.col(text_col))) - 2, F.lit(0)).cast("bigint"))
+    marked = attach(counted, row_key(id_col, text_col), findings.withColumnRenamed("found", found))
     spans = F.coalesce(F.col(found)["spans"], F.array())
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    n_words = F.coalesce(F.array_size(words_of(F.col(text_col))), F.lit(0)).cast("bigint")
     added = F.struct(
-        n_words.alias("n_words"),
         n_hit.alias("n_hit"),
         spans.alias("hit_spans"),
         F.coalesce(F.col(found)["item_ids"], F.array()).alias("item_ids"),
@@ -96,19 +96,29 @@ def drop_contaminated(
     return attach(docs, row_key(id_col, text_col), keys).where(F.col(leaks).isNull()).drop(leaks)
 
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+def _split(text: Column) -> Column:
+    """The words, with an empty one before and after them."""
+    return F.split(F.concat(F.lit(" "), text, F.lit(" ")), WORD_GAP)
+
+
+def _comparable_words(text: Column) -> Column:
+    """Stand-ins for the words, which are equal exactly if the words are once A to Z are lower-cased.
+
+    ``lower`` is several times faster than ``translate``. With the UTF-8 bytes read as Latin-1, all that it changes
+    besides A to Z is the first byte of a two-byte character, which the number of bytes after it still gives away.
+    """
+    return F.array_remove(_split(F.lower(F.decode(text.cast("binary"), "ISO-8859-1"))), "")
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: str, text_col: str) -> DataFrame:
     """The ``key`` of each contaminated document, and what was ``found`` in it: ``spans`` and ``item_ids``."""
-    texts = docs.select(row_key(id_col, text_col).alias("key"), words_of(F.col(text_col)).alias("words"))
+    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     windows = stage(_windows(benchmark, overlap))
-    n_bytes, widths = windows.agg(F.sum("n_bytes"), F.collect_set("width")).first()
+    n_bytes, widths = windows.agg(F.sum("n_bytes"), F.sort_array(F.collect_set("width"))).first()
     n_blocks = max(1, math.ceil((n_bytes or 0) / overlap.block_bytes))
     block_no = F.pmod(F.xxhash64("window", "item_id"), F.lit(n_blocks))
-    shingles = _document_shingles(texts, sorted(widths) or [overlap.shingle])
-    occurrences = union_all([stage(_occurrences(shingles, windows.where(block_no == no))) for no in range(n_blocks)])
+    blocks = (windows.where(block_no == no) for no in range(n_blocks))
+    occurrences = union_all([stage(_occurrences(texts, block, widths or [overlap.shingle])) for block in blocks])
     spans = _merged(F.sort_array(F.collect_set(F.struct("start", "end"))))
     item_ids = F.sort_array(F.collect_set("item_id"))
     found = F.struct(spans.alias("spans"), item_ids.alias("item_ids"))
@@ -117,7 +127,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, id_col: s
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """Each item's distinct windows, the width and number of their shingles, and how many of those must be found."""
-    items = benchmark.select(F.col("item_id").cast("string"), words_of(F.col("text")).alias("words"))
+    items = benchmark.select(F.col("item_id").cast("string"), _comparable_words(F.col("text")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - overlap.window + 1, F.lit(1)))
     n_required = F.greatest(F.ceil(F.round(F.col("n_shingles") * overlap.containment, 9)), F.lit(1))
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "window")) + (F.size("window") + 6) * _BYTES_PER_VALUE
@@ -140,42 +150,43 @@ def _token(words: str, place: str, widths: Sequence[int]) -> Column:
     return F.xxhash64(*(F.when(F.col("width") > step, F.get(words, F.col(place) + step)) for step in steps))
 
 
-@dataclass(frozen=True)
-class _Shingles:
-    rows: DataFrame
-    widths: Sequence[int]
-
-
-def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> _Shingles:
+def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A row per place and width. It exists only within generated code, where ``words`` is a reference, not a copy."""
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)))))
-    sized = places.withColumn("width", F.explode(F.lit(widths)))
-    return _Shingles(sized.select("key", "words", "place", _token("words", "place", widths).alias("token")), widths)
+    return (
+        texts.withColumn("words", _comparable_words(F.col("text")))
+        .select("key", "words", F.posexplode_outer("words").alias("place", "word"))
+        .withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
+        .select("key", "words", "place", _token("words", "place", widths).alias("token"))
+    )
 
 
-def _occurrences(shingles: _Shingles, windows: DataFrame) -> DataFrame:
+def _occurrences(texts: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
     """``key``, ``item_id``, ``start`` and ``end`` for each stretch that contains one of a block of windows."""
     tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_shingles") - 1)))
-    tokens = tokens.withColumn("token", _token("window", "offset", shingles.widths))
+    tokens = tokens.withColumn("token", _token("window", "offset", widths))
     vocabulary = tokens.groupBy("token").agg(F.count("*").alias("n_in_benchmark"))
-    in_corpus = shingles.rows.join(F.broadcast(vocabulary), "token", "left_semi").groupBy("token").count()
-    rarity = vocabulary.join(in_corpus, "token", "left")
+    sightings = stage(_document_shingles(texts, widths).select("key", "token").join(F.broadcast(vocabulary), "token"))
+    rarity = sightings.groupBy("token", "n_in_benchmark").count()
 
+    # A shingle that the corpus lacks is the rarest of all, and rules its window out.
     rarest_first = Window.partitionBy("item_id", "window").orderBy(
         F.asc_nulls_first("count"), "n_in_benchmark", "token", "offset"
     )
-    prefixes = (
-        tokens.join(F.broadcast(rarity), "token")
+    prefixes = stage(
+        tokens.join(F.broadcast(rarity), "token", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where((F.col("rank") <= F.col("prefix_length")) & F.col("count").isNotNull())
         .select("token", "offset", "item_id", "window", "width", "n_shingles", "n_required")
     )
+    suspect_keys = stage(sightings.join(F.broadcast(prefixes), "token", "left_semi").select("key").distinct())
+    suspects = texts.join(broadcast_if_small(suspect_keys), "key", "left_semi")
 
     start = F.col("place") - F.col("offset")
     end = start + F.size("window")
     in_bounds = (F.size("window") <= F.size("words")) & (start >= 0) & (end <= F.size("words"))
     candidates = (
-        shingles.rows.join(F.broadcast(prefixes), "token")
+        _document_shingles(suspects, widths)
+        .join(F.broadcast(prefixes), "token")
         .where(in_bounds)
         .withColumns({"start": start, "end": end, "stretch": F.slice("words", start + 1, F.size("window"))})
         .drop("words")

@@ -32,9 +32,10 @@ _FURNITURE_TAGS = frozenset("nav aside footer menu dialog".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"
     " nav navbar navigation menu menubar topbar toolbar breadcrumb breadcrumbs pagination pager masthead"
-    " footer foot contentinfo sidebar side aside complementary widget related recommended trending share sharing social"
+    " footer foot contentinfo copyright disclaimer imprint"
+    " sidebar side aside rail complementary widget related recommended trending share sharing social"
     " cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login search"
-    " comment comments commentlist reply replies respond disqus".split()
+    " comment comments commentlist reply replies respond responses discussion feedback disqus".split()
 )
 _HEADER_WORDS = frozenset("header head".split())
 _STORY_WORDS = frozenset("article entry post story".split())
@@ -120,12 +121,13 @@ def main_text(page: str, threshold: float = 0.6) -> str:
 
 def _paths(elements: Sequence[Element]) -> dict[Element, _Path]:
     page = elements[0]
+    headed = {element.parent for element in elements if element.tag == "h1"}
     numbers: dict[tuple, int] = {}
     paths = {page: _Path(0, 0, page, False, False, False)}
     for element in elements[1:]:
         above = paths[element.parent]
         name = element.attributes.get("class", "")
-        is_prose = _is_prose(element)
+        is_prose = _is_prose(element, page, headed)
         # Without a class, columns and lists are told apart by their place. A menu would else share the article's path.
         by_place = not name and (not is_prose or element.tag in ("ul", "ol"))
         step = (above.number, element.tag, element if by_place else name)
@@ -143,12 +145,16 @@ def _paths(elements: Sequence[Element]) -> dict[Element, _Path]:
     return paths
 
 
-def _is_prose(element: Element) -> bool:
-    """Whether the element structures running text rather than the page."""
+def _is_prose(element: Element, page: Element, headed: set[Element]) -> bool:
+    """Whether the element structures running text rather than the page. ``headed`` are the parents of headlines."""
+    parent = element.parent
     if element.tag == "td":
-        return not element.tags_within
-    if element.tag in ("div", "section") and element.parent.parent and "class" not in element.attributes:
-        return element.tag == "section" or not element.tags_within
+        table_fills_page = 5 * (parent.parent or parent).n_chars > 4 * page.n_chars
+        return not (element.tags_within or table_fills_page)
+    if element.tag == "section":
+        return parent is not page and "class" not in element.attributes
+    if element.tag == "div" and parent is not page and element.attributes.keys().isdisjoint(("class", "id")):
+        return not element.tags_within or parent in headed or parent.tag == "main"
     return element.tag in PROSE_TAGS
 
 

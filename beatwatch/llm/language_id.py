@@ -171,8 +171,8 @@ def keep_identified(
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Logarithmic term frequency times inverse document frequency, with each row scaled to length 1."""
-    values = (1 + np.log(counts.values)) * idf[counts.columns]
+    """Rows of length 1. The counts aren't dampened, so in a mixed text each language weighs as much as it fills."""
+    values = counts.values * idf[counts.columns]
     norms = np.sqrt(np.add.reduceat(values * values, counts.offsets[:-1]))
     return counts._replace(values=values / np.repeat(norms, np.diff(counts.offsets)))
 

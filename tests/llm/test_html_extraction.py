@@ -38,6 +38,9 @@ LAYOUTS = {
     "unmarked comments": f"<div class=x>{STORY}</div>" + "<div class=y><p>So wet, and cold. No more!</p></div>" * 40,
     "blog theme": f'<div class="post has-comments"><header class="entry-header"><h1>Flood</h1></header>'
     f'<div class="entry-content">{BODY}</div></div><ol class="commentlist"><li>{CHATTER}</ol>',
+    "wrapped paragraphs": f"<div id=x><h1>Flood</h1><div><p>{FIRST}</div><div><h2>Repairs</h2><p>Sand Pumps</div>"
+    f"<div><p>{SECOND}</div><div><p>Ends.</div></div><div id=y>(c) Us, 2020.</div>",
+    "line breaks in a cell": f"<table><tr><td>The Daily<tr><td>{EXPECTED.replace('. ', '.<br>')}<tr><td>Us.</table>",
     "teasers": f"<div class=x>{STORY}</div><div class=y><article><h3>Next</h3><p>A teaser.</p></article></div>",
 }
 

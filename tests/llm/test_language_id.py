@@ -78,7 +78,7 @@ def test_odd_rows_get_a_defined_result_and_long_texts_count_whole(table):
     random = Random(3)
     letterless = [None, "", " \n", "12 + 3 = 15 😀 ½"]
     odd = [(None, text, "zz") for text in letterless]
-    odd += [(1, f"{text_in('aa', random, 3000)} {text_in('cc', random, 60_000)}", None)] * 2
+    odd += [(1, f"{text_in('aa', random, 15_000)} {text_in('cc', random, 45_000)}", None)] * 2
     model = fit_language_model(with_clashing_columns(table(corpus(0, aa=40, cc=40) + odd, SCHEMA)))
     assert list(model.languages) == ["aa", "cc"]
 

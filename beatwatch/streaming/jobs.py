@@ -6,15 +6,14 @@ resumes it, and the two can't get out of step by one being reused without the ot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beatwatch.session import COALESCE_CACHED_ROWS, LARGE_STATE_SETTINGS
+from beatwatch.session import COALESCE_CACHED_ROWS, LARGE_STATE_SETTINGS, changed_settings
 from beatwatch.sources.tables import KeyedTable, read_table
 
 BATCH_INTERVAL_SECONDS = 2.0
@@ -59,7 +58,7 @@ class StreamJob:
         return self.output()
 
     def _start(self, **trigger: object) -> StreamingQuery:
-        with _STARTING, _changed(self.spark, self.settings):
+        with _STARTING, changed_settings(self.spark, self.settings):
             return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -105,19 +104,3 @@ def _finish(query: StreamingQuery, wait: Callable[[StreamingQuery], object]) ->
         wait(query)
     finally:
         query.stop()
-
-
-@contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a moment. A query that starts meanwhile keeps them."""
-    usual = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in usual.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

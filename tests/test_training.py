@@ -1,6 +1,7 @@
 """Fitting and choosing models, checked against the true optimum and on held-out beats."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from beatwatch import workflows
 from beatwatch.operators import evaluation, lines, scoring, selection, splits
 from beatwatch.operators.frames import listed_rows
-from beatwatch.operators.training import Forest, Logistic, Perceptron, TrainingSet
+from beatwatch.operators.training import Forest, Logistic, Perceptron, TrainingSet, concurrently
 from beatwatch.plans import ingestion_sql, system, system_sql, training
 from beatwatch.sources.archive import Archive
 from beatwatch.sources.model_store import load_model
@@ -80,6 +81,18 @@ def test_training_accounts_for_every_line_and_does_well_on_held_out_ones(spark,
     assert saved.scaling.maximum.tolist() == trained_on.max(axis=0).tolist()
 
 
+def test_from_ten_thousand_lines_on_every_classifier_reaches_its_higher_floor(spark, sample_archive):
+    floors = {
+        system.train_evaluate_save_logistic: 0.85,
+        system.train_evaluate_save_forest: 0.9,
+        system.train_evaluate_save_mlp: 0.87,
+    }
+    larger_archive = str(Path(sample_archive).with_name("sf0.1"))
+    reports = concurrently(spark, lambda job: job(spark, larger_archive).where("split = 'test'").first(), list(floors))
+    for report, floor in zip(reports, floors.values()):
+        assert report.total_usable >= 10_000 and report.roc_auc >= floor
+
+
 def test_training_without_usable_lines_reports_zeros_and_saves_nothing(spark, empty_archive, tmp_path):
     report = system.train_evaluate_save_logistic(spark, empty_archive, output=str(tmp_path))
     assert_same_rows(report, [(split, *[0] * 5, *[None] * 6, 0, 0, 0) for split in ("train", "test")])

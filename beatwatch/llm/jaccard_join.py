@@ -1,99 +1,83 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles, by T-occurrence search.
 
 1. ``shared_shingles`` reduces each document to weighted tokens, and sets aside those with too few to have a link.
-2. Documents with equal sets are represented by one of them.
+2. Documents of equal size with equal tokens, such as copies and filled-in templates, are represented by one of them.
 3. Each representative is sent to the cells of its rarest tokens, one of which any partner shares. A crowded cell is
-   cut into slices that are searched two at a time, so a task's memory doesn't depend on the size of a family.
-4. Within such a tile, DivideSkip finds the documents that reach the overlap which the threshold requires. A link
-   counts only in the cell of the pair's rarest common token, hence once.
-5. A tile reports one row per linked document, never its pairs, and the components are joined up from these rows.
+   cut into slices, and a task searches at most two at a time, so its memory doesn't depend on the size of a family.
+4. Within such a tile, DivideSkip finds the documents that reach the overlap which the threshold requires. A tile
+   reports one row per linked document, never its pairs, and the components are joined up from these rows.
+5. Slices are first searched on their own, which connects most of a large family at linear cost. Only the members that
+   this leaves outside a cell's main component then have to meet the other slices.
 
 Shingles are compared by 64-bit hashes. That is the only approximation.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from fractions import Fraction
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatwatch.llm.components import connected_components
-from beatwatch.llm.divide_skip import InvertedIndex
 from beatwatch.llm.rows import attach, n_shuffle_partitions, one_row_per_id, unused_name
-from beatwatch.llm.shared_shingles import TOKEN, Shingling, prefix, profile_documents
-from beatwatch.operators.joins import join_lookup
+from beatwatch.llm.shared_shingles import Shingling, profile_documents
+from beatwatch.llm.tile_search import TILE, TILE_LINKS, Member, search_tiles
+from beatwatch.operators.joins import broadcast_if_small, join_lookup
 from beatwatch.workspace import stage
 
-_TILE = ("cell", "low_slice", "high_slice")
-_TILE_LINKS = pa.schema({"doc_id": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 _SLICE_BYTES = 16 * 2**20
-_ROWS_PER_BATCH = 10_000
-
-
-class _Member(NamedTuple):
-    """A representative in one of its tiles."""
-
-    cell: int
-    low_slice: int
-    high_slice: int
-    n_shingles: int
-    doc_id: int
-    own_slice: int
-    n_copies: int
-    tokens: bytes
 
 
 def jaccard_join(
-    docs: DataFrame, shingling: Shingling = Shingling(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    shingling: Shingling = Shingling(),
+    *,
+    count_links: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents link if their sets of shingles have a Jaccard similarity of ``shingling.threshold`` or more; a tie
-    with the threshold links. ``component_id`` is the least id that links lead to, the document's own included, and
-    ``n_links`` counts the documents linked to it directly, copies included.
+    with the threshold links. ``component_id`` is the least id that links lead to, the document's own included. With
+    ``count_links``, ``n_links`` counts the documents linked to it directly, copies included. That has to visit the
+    links within a component too, so its cost grows with the square of the largest family of unlike near copies.
 
     Texts of any length count whole. One of fewer words than a shingle is a single shingle; a null or blank one has
     none and links with nothing. Rows with the same id are one document, which has the greatest of their texts. A row
     without an id is no document and is left out. Other columns are ignored, and no rows give no rows.
     """
     profiles = stage(profile_documents(one_row_per_id(docs, id_col, text_col), shingling))
-    may_link = F.col("set_key").isNotNull()
+    may_link = F.col("kind").isNotNull()
+    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "tokens", "cells", "links_own_kind"))
     representatives = stage(
         profiles.where(may_link)
-        .groupBy("set_key")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("n_copies"),
-            *(F.any_value(name).alias(name) for name in ("n_shingles", "tokens", "cells")),
-        )
+        .groupBy("kind")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), *alike)
     )
-    tiles = _tiles(representatives, shingling.slice_docs)
-    links = stage(tiles.mapInArrow(partial(_search_tiles, shingling.similarity), from_arrow_schema(_TILE_LINKS)))
+    placed = representatives.select(F.explode("cells").alias("cell"), "doc_id", "n_shingles", "n_copies", "tokens")
+    links, components = (_all_links if count_links else _spanning_links)(placed, shingling)
 
-    components = connected_components(links, "doc_id", "root").withColumnRenamed("node", "doc_id")
-    per_set = stage(
-        representatives.select("doc_id", "set_key", (F.col("n_copies") - 1).alias("n_links"))
+    own_links = F.when(F.col("links_own_kind"), F.col("n_copies") - 1).otherwise(0)
+    per_kind = stage(
+        representatives.select("doc_id", "kind", own_links.alias("n_links"))
         .unionByName(links.drop("root"), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
+        .unionByName(components.withColumnRenamed("node", "doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.max("set_key").alias("set_key"), F.min("component").alias("least"), F.sum("n_links").alias("n_links"))
-        .select("set_key", F.coalesce("least", "doc_id").alias("component_id"), "n_links")
+        .agg(F.max("kind").alias("kind"), F.min("component").alias("least"), F.sum("n_links").alias("n_links"))
+        .where(F.col("n_links") > 0)
+        .select("kind", F.coalesce("least", "doc_id").alias("component_id"), "n_links")
     )
-    copies = profiles.where(may_link).select("doc_id", "n_shingles", "set_key")
-    alone = profiles.where(~may_link).select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("bigint").alias("n_links")
+    sized = profiles.select("doc_id", "n_shingles", "kind")
+    joined = (
+        join_lookup(sized.where(may_link), per_kind, ["kind"], spread_by="doc_id", how="left")
+        .unionByName(sized.where(~may_link), allowMissingColumns=True)
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .drop("kind")
     )
-    return alone.unionByName(join_lookup(copies, per_set, ["set_key"], spread_by="doc_id").drop("set_key"))
+    return joined.fillna(0, "n_links") if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -119,84 +103,71 @@ def drop_near_duplicates(
     return single.union(thinned.select("kept.*"))
 
 
-def _tiles(representatives: DataFrame, slice_docs: int) -> DataFrame:
-    """The ``_Member`` rows, sorted by tile and within it from the smallest set on."""
-    placed = representatives.select(F.explode("cells").alias("cell"), "doc_id", "n_shingles", "n_copies", "tokens")
-    needed = F.ceil(F.greatest(F.count("*") / slice_docs, F.sum(F.octet_length("tokens")) / _SLICE_BYTES))
-    crowded = stage(placed.groupBy("cell").agg(needed.alias("n_slices")).where(F.col("n_slices") > 1))
-    n_slices = F.coalesce("n_slices", F.lit(1))
+def _all_links(placed: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
+    """Every link, found once in the cell of the pair's rarest common token, and the components."""
+    links = _search(_across_slices(placed.withColumn("is_settled", F.lit(False)), shingling), shingling)
+    return links, connected_components(links, "doc_id", "root")
+
+
+def _spanning_links(placed: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
+    """Enough of the links to connect all that they connect, and the components."""
+    sizes = placed.groupBy("cell").agg(_n_slices(F.lit(True), shingling).alias("n_slices"))
+    crowded = broadcast_if_small(stage(sizes.where(F.col("n_slices") > 1)))
+    links = _search(_within_slices(placed.join(crowded, "cell", "left")), shingling)
+    components = connected_components(links, "doc_id", "root")
+    if crowded.isEmpty():
+        return links, components
+
+    members = stage(
+        placed.join(crowded, "cell", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    ).withColumn("component", F.coalesce("component", "doc_id"))
+    largest = F.max(F.struct("count", "component"))["component"]
+    mains = stage(members.groupBy("cell", "component").count().groupBy("cell").agg(largest.alias("main")))
+    is_settled = F.col("component") == F.col("main")
+    marked = members.join(broadcast_if_small(mains), "cell").withColumn("is_settled", is_settled)
+    further = _search(_across_slices(marked, shingling), shingling)
+    edges = components.union(further.select("doc_id", "root"))
+    return links.union(further), connected_components(edges, "node", "component")
+
+
+def _n_slices(chosen: Column, shingling: Shingling) -> Column:
+    """An aggregate: how many slices a cell's chosen members need."""
+    n_bytes = F.sum(F.when(chosen, F.octet_length("tokens")))
+    return F.ceil(F.greatest(F.count_if(chosen) / shingling.slice_docs, n_bytes / _SLICE_BYTES))
+
+
+def _within_slices(placed: DataFrame) -> DataFrame:
+    """Tiles of one slice. A cell with ``n_slices`` is dealt out twice, so each slice shares members with many."""
+    n_slices, deal = F.coalesce("n_slices", F.lit(1)), F.col("deal")
     return (
-        join_lookup(placed, crowded, ["cell"], spread_by="doc_id", how="left")
-        .withColumn("own_slice", F.pmod(F.xxhash64("doc_id"), n_slices))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        .withColumn("low_slice", F.least("own_slice", "other_slice"))
-        .withColumn("high_slice", F.greatest("own_slice", "other_slice"))
-        .select(*_Member._fields)
-        .repartition(n_shuffle_partitions(placed), *_TILE)
-        .sortWithinPartitions(*_TILE, "n_shingles", "doc_id")
+        placed.withColumn("deal", F.explode(F.sequence(F.lit(0), (n_slices > 1).cast("int"))))
+        .withColumn("own_slice", deal * n_slices + F.pmod(F.xxhash64("doc_id", "cell", deal), n_slices))
+        .withColumn("other_slice", F.col("own_slice"))
+    )
+
+
+def _across_slices(placed: DataFrame, shingling: Shingling) -> DataFrame:
+    """Tiles in which any two members of a cell meet once, unless both are settled. Those get the last slices."""
+    is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
+    sizes = placed.groupBy("cell").agg(
+        _n_slices(~is_settled, shingling).alias("n_open"), _n_slices(is_settled, shingling).alias("n_settled")
+    )
+    draw = F.xxhash64("doc_id")
+    return (
+        join_lookup(placed, stage(sizes.where(n_open > 0)), ["cell"], spread_by="doc_id")
+        .withColumn("own_slice", F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open)))
+        .withColumn("n_opposite", F.when(is_settled, n_open).otherwise(n_open + n_settled))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_opposite") - 1)))
     )
 
 
-def _search_tiles(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    members = (_Member(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-    rows = []
-    for _, tile in groupby(members, attrgetter(*_TILE)):
-        if len(tile := list(tile)) > 1:
-            rows += _summarise_links(tile, similarity)
-        if len(rows) >= _ROWS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(rows, _TILE_LINKS)
-            rows = []
-    yield pa.RecordBatch.from_pylist(rows, _TILE_LINKS)
-
-
-def _summarise_links(tile: Sequence[_Member], similarity: Fraction) -> list[dict]:
-    """For each member with links here: how many documents they lead to, and the least id that they reach."""
-    roots = np.array([member.doc_id for member in tile])
-    n_copies = np.array([member.n_copies for member in tile])
-    n_links = np.zeros(len(tile), np.int64)
-    for query, partners in _links(tile, similarity):
-        n_links[query] += n_copies[partners].sum()
-        n_links[partners] += n_copies[query]
-        joined = np.append(roots[partners], roots[query])
-        if joined.min() < joined.max():
-            roots[np.isin(roots, joined)] = joined.min()
-    return [{"doc_id": tile[no].doc_id, "root": roots[no], "n_links": n_links[no]} for no in np.flatnonzero(n_links)]
-
-
-def _links(tile: Sequence[_Member], similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Each member with its partners among the later, hence no smaller, members of the opposite slice."""
-    cell, low, high = attrgetter(*_TILE)(tile[0])
-    sets = [np.frombuffer(member.tokens, TOKEN) for member in tile]
-    sizes = np.array([member.n_shingles for member in tile])
-    slices = np.array([member.own_slice for member in tile])
-    n_shared = np.array([tokens["weight"].sum() for tokens in sets], np.int64)
-    share = similarity / (1 + similarity)
-
-    def suffices(overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return overlap * share.denominator >= both_sizes * share.numerator
-
-    for asking, asked in {(low, high), (high, low)}:
-        queries = np.flatnonzero((slices == asking) & suffices(n_shared, 2 * sizes))
-        if not len(queries):
-            continue
-        indexed = np.flatnonzero((slices == asked) & suffices(n_shared, sizes + sizes[queries[0]]))
-        indexed = indexed[indexed > queries[0]]
-        if not len(indexed):
-            continue
-        index = InvertedIndex([sets[no]["token"] for no in indexed])
-        starts = np.searchsorted(indexed, queries, "right")
-        largest = sizes[queries] * similarity.denominator // similarity.numerator
-        stops = np.searchsorted(sizes[indexed], largest, "right")
-        for query, among in zip(queries.tolist(), map(range, starts, stops)):
-            if not among:
-                continue
-            tokens = sets[query]
-            min_overlap = math.ceil(share * int(sizes[query] + sizes[indexed[among.start]]))
-            rarest = prefix(tokens, min_overlap)
-            if cell not in rarest["cell"]:
-                continue
-            found, overlaps = index.search(tokens["token"], tokens["weight"].astype(np.int64), min_overlap, among)
-            found = found[suffices(overlaps, sizes[query] + sizes[indexed[found]])]
-            found = found[rarest["cell"][index.holds(rarest["token"], found).argmax(axis=0)] == cell]
-            if len(found):
-                yield query, indexed[found]
+def _search(sliced: DataFrame, shingling: Shingling) -> DataFrame:
+    """Bring each member to the tile of its ``own_slice`` and ``other_slice``, and store what the tiles find."""
+    tiles = (
+        sliced.withColumn("low_slice", F.least("own_slice", "other_slice"))
+        .withColumn("high_slice", F.greatest("own_slice", "other_slice"))
+        .select(*Member._fields)
+        .repartition(n_shuffle_partitions(sliced), *TILE)
+        .sortWithinPartitions(*TILE, "n_shingles", "doc_id")
+    )
+    return stage(tiles.mapInArrow(partial(search_tiles, shingling.similarity), from_arrow_schema(TILE_LINKS)))

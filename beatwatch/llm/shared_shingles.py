@@ -41,7 +41,8 @@ _PROFILES = pa.schema(
         "n_shingles": pa.int64(),
         "tokens": pa.binary(),
         "cells": pa.list_(pa.int64()),
-        "set_key": pa.binary(),
+        "kind": pa.binary(),
+        "links_own_kind": pa.bool_(),
     }
 )
 
@@ -62,7 +63,7 @@ class Shingling:
     threshold: float = 0.8
     common_from: int = 4096
     bucket_postings: int = 2**21
-    slice_docs: int = 256
+    slice_docs: int = 128
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -93,8 +94,9 @@ def profile_documents(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """For each row of a unique ``id`` and a text ``value``: ``doc_id`` and the size of its set, ``n_shingles``.
 
     A document that shares enough of its set to have a link also gets ``tokens``, packed ``TOKEN`` records from the
-    rarest on; ``cells``, those of the tokens among which it must meet any partner; and a ``set_key``, which documents
-    share if and only if their sets are equal.
+    rarest on; ``cells``, those of the tokens among which it must meet any partner; and a ``kind``. Documents of one
+    kind differ only in shingles that nobody else has, so they have the same partners. ``links_own_kind`` says whether
+    they are partners themselves.
     """
     n_partitions = n_shuffle_partitions(texts)
     # A word with the space after it seldom takes fewer bytes than this.
@@ -151,7 +153,10 @@ def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
 def _postings(
     width: int, common: _Common, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Deal out postings by shingle, but those of a common shingle, and the sizes of the sets, by document."""
+    """Deal out postings by shingle, but those of a common shingle, and the sizes of the sets, by document.
+
+    No route depends on a row's neighbours, so a task that is run again sends every bucket the same content.
+    """
     for doc_ids, rows, shingles in _shingled(batches, width):
         doc_hashes = mix(doc_ids)
         routes = shingles.copy()
@@ -159,12 +164,13 @@ def _postings(
         routes[salted] = doc_hashes[rows[salted]]
         sizes = np.zeros(len(doc_ids), _ENTRY)
         sizes["doc_id"], sizes["weight"] = doc_ids, np.bincount(rows, minlength=len(doc_ids))
-        parcels = [
-            {"bucket": bucket, "shingles": shingles[chosen].tobytes(), "doc_ids": doc_ids[rows[chosen]].tobytes()}
+        parcels = {
+            bucket: {"shingles": shingles[chosen].tobytes(), "doc_ids": doc_ids[rows[chosen]].tobytes()}
             for bucket, chosen in _deal(routes, n_buckets)
-        ]
-        parcels.append({"bucket": int(doc_hashes[0]) % n_buckets, "sizes": sizes.tobytes()})
-        yield pa.RecordBatch.from_pylist(parcels, _POSTINGS)
+        }
+        for bucket, chosen in _deal(doc_hashes, n_buckets):
+            parcels.setdefault(bucket, {})["sizes"] = sizes[chosen].tobytes()
+        yield pa.RecordBatch.from_pylist([{"bucket": no, **parcel} for no, parcel in parcels.items()], _POSTINGS)
 
 
 def _shared_entries(common: _Common, n_buckets: int, bucket: pa.Table) -> pa.Table:
@@ -223,8 +229,8 @@ def _profiles(similarity: Fraction, bucket: pa.Table) -> pa.Table:
             tokens = all_tokens[head + 1 : stop]
             profile["tokens"] = tokens.tobytes()
             profile["cells"] = sorted(set(prefix(tokens, min_overlap)["cell"].tolist()))
-            own_key = doc_id.to_bytes(8, "little", signed=True)
-            profile["set_key"] = xxhash.xxh3_128_digest(profile["tokens"]) if shared == size else own_key
+            profile["kind"] = xxhash.xxh3_128_digest(size.to_bytes(8) + profile["tokens"])
+            profile["links_own_kind"] = shared >= similarity * (2 * size - shared)
         profiles.append(profile)
     return pa.Table.from_pylist(profiles, _PROFILES)
 

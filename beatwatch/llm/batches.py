@@ -15,6 +15,13 @@ def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     for start, stop in pairwise(run_edges(offsets_of(sizes)[:-1] // max_bytes).tolist()):
         yield slice(start, stop)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would else stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

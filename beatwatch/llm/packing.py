@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatwatch.llm.batches import bounded_slices
+from beatwatch.llm.batches import bounded_slices, release_memory
 from beatwatch.llm.tokenizing import BatchTokenizer
+from beatwatch.session import changed_settings
 from beatwatch.workspace import stage
 
 ID_BYTES = 4
@@ -32,7 +33,7 @@ _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary()), ("is_leftover", pa.bool_())]
 )
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _WINDOWS_PER_BATCH = 512
 _TASKS_PER_MERGE = 8
 
@@ -145,7 +146,8 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = from_arrow_schema(_PIECES)
-    placed = stage(texts.mapInArrow(partial(_pack_task, definition, packing), schema))
+    with changed_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}):
+        placed = stage(texts.mapInArrow(partial(_pack_task, definition, packing), schema))
     merged = (
         placed.where("is_leftover")
         .withColumn("merge_no", F.floor(F.shiftright("sequence_id", _COUNT_BITS + 1) / _TASKS_PER_MERGE))
@@ -174,6 +176,7 @@ def _pack_task(definition: str, packing: Packing, batches: Iterator[pa.RecordBat
             yield window, True
 
     yield from _as_batches(windows(), TaskContext.get().partitionId() << (_COUNT_BITS + 1))
+    release_memory()
 
 
 def _pieces(definition: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

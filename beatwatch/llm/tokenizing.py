@@ -17,12 +17,14 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-џ]+$"
 _UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 _SPELLING = [256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
 
+_MAX_KNOWN_BYTES = 24 * 2**20
+
 
 class BatchTokenizer:
     """Encodes whole texts on one thread, without adding special tokens, truncating or padding.
 
-    A byte-level BPE never merges across the gap before a word, and most words of a batch are repeats. For such a
-    tokenizer the texts are cut at those gaps, and each distinct chunk is encoded once.
+    A byte-level BPE never merges across the gap before a word, and most words are repeats. For such a tokenizer
+    the texts are cut at those gaps, each distinct chunk is encoded once, and a bounded number are remembered.
     """
 
     def __init__(self, definition: str):
@@ -32,6 +34,7 @@ class BatchTokenizer:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         has_added_words = any(token.strip().isalpha() for token in self._added)
         self._by_chunk = _encodes_words_alone(json.loads(definition)) and not has_added_words
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that part them. A null text is empty."""
@@ -40,9 +43,14 @@ class BatchTokenizer:
             encoded = self._encode_each(texts, [False] * len(texts))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         chunks, first_chunks = self._chunks(texts)
-        distinct = chunks.dictionary_encode()
-        are_words = pc.match_substring_regex(distinct.dictionary, _PLAIN_WORD).to_pylist()
-        encoded = self._encode_each(distinct.dictionary, are_words).take(distinct.indices)
+        # A dictionary lists its values by first appearance, so the known chunks keep their numbers.
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new, numbers = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
+        are_words = pc.match_substring_regex(new, _PLAIN_WORD).to_pylist()
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new, are_words)])
+        if numbered.dictionary.nbytes + ids.nbytes <= _MAX_KNOWN_BYTES:
+            self._known, self._known_ids = numbered.dictionary, ids
+        encoded = ids.take(numbers)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks]
 
     def _encode_each(self, texts: pa.Array, are_words: list[bool]) -> pa.LargeListArray:

@@ -168,30 +168,31 @@ def _scores(addresses: DataFrame, model: UrlModel) -> DataFrame:
 
 
 def _gram_log_ratios(counts: DataFrame, model: UrlModel) -> DataFrame:
-    """For each gram, in ``units``: how much likelier the blocked model finds its last character than the allowed."""
+    """For each gram, in ``units``: how much likelier the blocked model finds its last character than the allowed.
+
+    Each order's estimate is blended with that of the order below. A context has at most as many continuations, and a
+    gram as many extensions, as there are characters, so neither the window nor the joins have a hot key.
+    """
+    gram = F.col("gram")
     suffixes = counts.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(model.max_order))))
-    suffixes = suffixes.withColumn("suffix", F.right("gram", F.col("order") + 1))
-    # A context has at most as many rows as there are characters.
-    same_context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
-
-    def statistics(verdict: str) -> Column:
-        return F.struct(
-            F.col(verdict).alias("count"),
-            F.sum(verdict).over(same_context).alias("total"),
-            F.count_if(F.col(verdict) > 0).over(same_context).alias("n_kinds"),
-        ).alias(verdict)
-
-    levels = suffixes.groupBy("suffix").agg(*(F.sum(one).alias(one) for one in _VERDICTS))
-    levels = stage(levels.select("suffix", *map(statistics, _VERDICTS)))
-
-    def interpolate(shorter: Column, level: Column) -> Column:
-        blended = (level["count"] + level["n_kinds"] * shorter) / (level["total"] + level["n_kinds"])
-        return F.when(level["total"] >= max(1, model.min_count), blended).otherwise(shorter)
-
-    allowed, blocked = (F.aggregate(F.col("levels")[one], F.lit(_UNSEEN_CHARACTER), interpolate) for one in _VERDICTS)
-    return (
-        join_lookup(suffixes.select("gram", "order", "suffix"), levels, ["suffix"], spread_by="gram")
-        .groupBy("gram")
-        .agg(F.sort_array(F.collect_list(F.struct("order", *_VERDICTS))).alias("levels"))
-        .select("gram", F.round(F.log(blocked / allowed) * _UNITS).cast("bigint").alias("units"))
+    same_context = Window.partitionBy(F.left(gram, F.col("order")))
+
+    def blend(verdict: str) -> Column:
+        """The gram's own share of its probability, and the weight left for the shorter context."""
+        total, n_kinds = F.sum(verdict).over(same_context), F.count_if(F.col(verdict) > 0).over(same_context)
+        whole = F.when(total >= max(1, model.min_count), total + n_kinds)
+        own, rest = F.coalesce(F.col(verdict) / whole, F.lit(0.0)), F.coalesce(n_kinds / whole, F.lit(1.0))
+        return F.struct(own.alias("own"), rest.alias("rest")).alias(f"{verdict}_blend")
+
+    levels = stage(
+        suffixes.groupBy("order", F.right(gram, F.col("order") + 1).alias("gram"))
+        .agg(*(F.sum(one).alias(one) for one in _VERDICTS))
+        .select("order", "gram", *map(blend, _VERDICTS))
     )
+    blended = [(F.col(f"{one}_blend.own") + F.col(f"{one}_blend.rest") * F.col(one)).alias(one) for one in _VERDICTS]
+    without_context = levels.where(F.col("order") == 0).withColumns(dict.fromkeys(_VERDICTS, F.lit(_UNSEEN_CHARACTER)))
+    chances = without_context.select("gram", *blended)
+    for order in range(1, model.max_order + 1):
+        longer = levels.where(F.col("order") == order).withColumn("shorter", F.right(gram, F.lit(order)))
+        chances = longer.join(chances.withColumnRenamed("gram", "shorter"), "shorter").select("gram", *blended)
+    return chances.select("gram", F.round(F.log(F.col(BLOCK) / F.col(ALLOW)) * _UNITS).cast("bigint").alias("units"))

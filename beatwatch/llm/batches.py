@@ -44,6 +44,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def pack(values: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two neighbouring ``edges``."""
+    offsets = pa.array(edges * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, data])
+
+
+def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values that ``pack`` put into the parcels, end to end. A null parcel has none."""
+
+    def contents(chunk: pa.LargeBinaryArray) -> pa.Buffer:
+        _, offsets, data = chunk.buffers()
+        start, stop = np.frombuffer(offsets, np.int64)[[chunk.offset, chunk.offset + len(chunk)]]
+        return data[start:stop]
+
+    filled = filter(len, parcels.drop_null().cast(pa.large_binary()).chunks)
+    return np.frombuffer(b"".join(map(contents, filled)), dtype)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one. The constants are those of the SplitMix64 generator."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatwatch.functions.draws import uniform
-from beatwatch.llm.batches import bounded_slices, mix, ranges, run_edges
+from beatwatch.llm.batches import bounded_slices, mix, pack, ranges, run_edges, unpack
 from beatwatch.llm.rows import n_shuffle_partitions
 from beatwatch.llm.shingles import shingle_sets
 
@@ -164,18 +164,13 @@ def _postings(
         routes[salted] = doc_hashes[rows[salted]]
         sizes = np.zeros(len(doc_ids), _ENTRY)
         sizes["doc_id"], sizes["weight"] = doc_ids, np.bincount(rows, minlength=len(doc_ids))
-        parcels = {
-            bucket: {"shingles": shingles[chosen].tobytes(), "doc_ids": doc_ids[rows[chosen]].tobytes()}
-            for bucket, chosen in _deal(routes, n_buckets)
-        }
-        for bucket, chosen in _deal(doc_hashes, n_buckets):
-            parcels.setdefault(bucket, {})["sizes"] = sizes[chosen].tobytes()
-        yield pa.RecordBatch.from_pylist([{"bucket": no, **parcel} for no, parcel in parcels.items()], _POSTINGS)
+        yield _deal(routes, n_buckets, _POSTINGS, shingles=shingles, doc_ids=doc_ids[rows])
+        yield _deal(doc_hashes, n_buckets, _POSTINGS, sizes=sizes)
 
 
 def _shared_entries(common: _Common, n_buckets: int, bucket: pa.Table) -> pa.Table:
     """Invert a bucket of postings, and tell each document which of its lists have other members."""
-    shingles = _unpack(bucket["shingles"], np.uint64)
+    shingles = unpack(bucket["shingles"], np.uint64)
     order = np.argsort(shingles)
     shingles = shingles[order]
     edges = run_edges(shingles)
@@ -183,7 +178,7 @@ def _shared_entries(common: _Common, n_buckets: int, bucket: pa.Table) -> pa.Tab
     is_shared = lengths > 1
     is_shared[common.positions_in(shingles)] = True
     shingles, lengths = shingles[is_shared], lengths[is_shared]
-    members = _unpack(bucket["doc_ids"], np.int64)[order[ranges(edges[:-1][is_shared], lengths)]]
+    members = unpack(bucket["doc_ids"], np.int64)[order[ranges(edges[:-1][is_shared], lengths)]]
     firsts = np.cumsum(lengths) - lengths
 
     lists = np.zeros(len(shingles), _ENTRY)
@@ -201,14 +196,13 @@ def _shared_entries(common: _Common, n_buckets: int, bucket: pa.Table) -> pa.Tab
     lists["weight"][distinct] = weights
     entries = np.repeat(lists[distinct], lengths[distinct])
     entries["doc_id"] = members[ranges(firsts[distinct], lengths[distinct])]
-    entries = np.concatenate([entries, _unpack(bucket["sizes"], _ENTRY)])
-    parcels = _deal(mix(entries["doc_id"]), n_buckets)
-    return pa.Table.from_pylist([{"bucket": no, "entries": entries[rows].tobytes()} for no, rows in parcels], _ENTRIES)
+    entries = np.concatenate([entries, unpack(bucket["sizes"], _ENTRY)])
+    return pa.table(_deal(mix(entries["doc_id"]), n_buckets, _ENTRIES, entries=entries))
 
 
 def _profiles(similarity: Fraction, bucket: pa.Table) -> pa.Table:
     """Gather each document's entries from all buckets of postings."""
-    entries = _unpack(bucket["entries"], _ENTRY)
+    entries = unpack(bucket["entries"], _ENTRY)
     entries = entries[np.lexsort((entries["token"], entries["list_length"], entries["doc_id"]))]
     firsts = run_edges(entries["doc_id"], entries["list_length"], entries["token"])[:-1]
     weights = np.add.reduceat(entries["weight"], firsts)
@@ -235,13 +229,15 @@ def _profiles(similarity: Fraction, bucket: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(profiles, _PROFILES)
 
 
-def _deal(hashes: np.ndarray, n_buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that gets any of the hashes, with their positions in order."""
+def _deal(hashes: np.ndarray, n_buckets: int, schema: pa.Schema, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket that gets any of the hashes, with its share of ``columns``. Other fields are null.
+
+    A large corpus has more buckets than a batch has postings, so nothing here may loop over the buckets.
+    """
     buckets = ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
-    for start, stop in pairwise(run_edges(buckets[order]).tolist()):
-        yield int(buckets[order[start]]), order[start:stop]
-
-
-def _unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels if parcel.is_valid), dtype)
+    edges = run_edges(buckets[order])
+    fields = {name: pa.nulls(len(edges) - 1, pa.binary()) for name in schema.names}
+    fields["bucket"] = pa.array(buckets[order[edges[:-1]]], pa.int32())
+    fields.update((name, pack(values[order], edges)) for name, values in columns.items())
+    return pa.record_batch(fields, schema=schema)

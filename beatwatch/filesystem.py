@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 
@@ -19,7 +21,7 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def n_bytes(self, enough: int) -> int:
+    def n_bytes(self, enough: float = math.inf) -> int:
         """The size of the file, or of the files below the folder. The listing stops once they reach ``enough``."""
         files, total = self._system.listFiles(self._path, True), 0
         while total < enough and files.hasNext():

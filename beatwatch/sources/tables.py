@@ -16,6 +16,10 @@ from beatwatch.operators.frames import no_rows
 from beatwatch.sources.writers import is_complete, replacing
 
 _KEY_MARK = {"is_key": True}
+_BEFORE_ALL_VERSIONS = -1
+
+# A stored version is rewritten only once the later ones together have this share of its size.
+_SHARE_WORTH_A_REWRITE = 0.5
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,30 +82,32 @@ class PeriodTable:
 
 
 class _Version(NamedTuple):
+    """A folder with the outcome of all changes from version ``first`` to version ``number``."""
+
     number: int
-    is_snapshot: bool
+    first: int
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{'snapshot' if self.is_snapshot else 'changes'}"
+        kinds = {_BEFORE_ALL_VERSIONS: "snapshot", self.number: "changes"}
+        return f"{self.number:010d}-" + kinds.get(self.first, f"changes-from-{self.first}")
 
 
 class KeyedTable:
     """A table with one current row per key, updated in numbered versions by a single writer.
 
-    Parquet files can't be changed in place, so a version is a new folder: usually just the changed rows, and
-    every ``snapshot_every`` versions the whole table, which bounds what a reader has to combine. A version
-    counts only once it is completely written, and the latest one can be written again.
+    Parquet files can't be changed in place, so a version is a new folder, usually of just the changed rows. Once a
+    reader has ``compact_from`` folders to combine, the next version takes in the recent ones. A large folder is left
+    alone until half as much has piled up after it, so how often a row is rewritten grows only with the logarithm of
+    the table's size. A version counts only once it is completely written, and the latest one can be written again.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_from: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.compact_from = compact_from
         self._written: set[_Version] = set()
 
     @classmethod
@@ -119,7 +125,8 @@ class KeyedTable:
         if not versions:
             return no_rows(self.spark, self.schema)
         stored = self._stored(versions)
-        return (stored if len(versions) == 1 else self._newest(stored)).select(*self.schema.names)
+        current = stored if len(versions) == 1 else self._newest(stored).where("NOT row_deleted")
+        return current.select(*self.schema.names)
 
     def next_version(self) -> int:
         versions = _versions_in_force(self.spark, self.path)
@@ -128,7 +135,8 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """The folders of versions that no new reader needs. Their owner may remove them once old readers are done."""
         in_force = _versions_in_force(self.spark, self.path)
-        return [self._folder(old) for old in _versions(self.spark, self.path) if in_force and old < in_force[0]]
+        older = (old for old in _versions(self.spark, self.path) if in_force and old.number < in_force[-1].number)
+        return [self._folder(old) for old in older if old not in in_force]
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the rows with the keys of ``deletes``, then update or insert ``upserts``."""
@@ -140,18 +148,30 @@ class KeyedTable:
         if deletes is not None:
             removals = _stamped(deletes.select(*self.key), version, deleted=True)
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if len(earlier) < self.snapshot_every:
-            self._write(changes, _Version(version, is_snapshot=False))
+        outgrown = self._outgrown(earlier) if len(earlier) >= self.compact_from else []
+        if not outgrown:
+            self._write(changes, _Version(version, first=version))
+            return
+        combined = self._newest(self._stored(outgrown).unionByName(changes))
+        if outgrown == earlier:
+            self.replace(version, combined.where("NOT row_deleted"))
         else:
-            self.replace(version, self._newest(self._stored(earlier).unionByName(changes)))
+            # The deletions stay, since the rows that they hide may lie in an older folder.
+            self._write(combined, _Version(version, outgrown[0].first))
+            self._discard_own_versions(before=version, keep=earlier)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content. They may be computed from earlier versions of this table."""
         earlier = _versions_in_force(self.spark, self.path, version)
         snapshot = _stamped(rows.select(*self.schema.names), version, deleted=False)
-        self._write(snapshot, _Version(version, is_snapshot=True))
-        if earlier:
-            self._discard_own_versions(before=earlier[0].number)
+        self._write(snapshot, _Version(version, _BEFORE_ALL_VERSIONS))
+        self._discard_own_versions(before=version, keep=earlier)
+
+    def _outgrown(self, versions: list[_Version]) -> list[_Version]:
+        """The oldest version that is worth a rewrite, and all after it."""
+        sizes = [Location(self.spark, self._folder(version)).n_bytes() for version in versions]
+        worth_it = (no for no, size in enumerate(sizes) if sum(sizes[no + 1 :]) >= _SHARE_WORTH_A_REWRITE * size)
+        return versions[next(worth_it, len(versions)) :]
 
     def _stored(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType(list(self.schema)).add("row_version", "long").add("row_deleted", "boolean")
@@ -159,7 +179,7 @@ class KeyedTable:
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("row_version"), "row_deleted")
-        return stored.withColumn("row_age", F.row_number().over(newest_first)).where("row_age = 1 AND NOT row_deleted")
+        return stored.withColumn("row_age", F.row_number().over(newest_first)).where("row_age = 1").drop("row_age")
 
     def _write(self, rows: DataFrame, version: _Version) -> None:
         if self.next_version() > version.number + 1:
@@ -169,9 +189,9 @@ class KeyedTable:
         replacing(rows, self._folder(version)).parquet(self._folder(version))
         self._written.add(version)
 
-    def _discard_own_versions(self, before: int) -> None:
-        """Remove the folders that this object wrote two snapshots ago; readers may still be on the last one."""
-        for version in [version for version in self._written if version.number < before]:
+    def _discard_own_versions(self, before: int, keep: Sequence[_Version]) -> None:
+        """Remove the folders that this object wrote earlier, except those in ``keep``, which readers may be on."""
+        for version in [version for version in self._written.difference(keep) if version.number < before]:
             Location(self.spark, self._folder(version)).delete()
             self._written.remove(version)
 
@@ -180,18 +200,23 @@ class KeyedTable:
 
 
 def _versions(spark: SparkSession, path: str) -> list[_Version]:
-    matches = (re.fullmatch(r"(\d+)-(snapshot|changes)", name) for name in Location(spark, path).names())
-    return sorted(_Version(int(match[1]), match[2] == "snapshot") for match in matches if match)
+    """By number, and of those with the same number the one that reaches back furthest last."""
+    pattern = re.compile(r"(\d+)-(?:(snapshot)|changes(?:-from-(\d+))?)")
+    matches = filter(None, map(pattern.fullmatch, Location(spark, path).names()))
+    versions = (
+        _Version(int(number), _BEFORE_ALL_VERSIONS if snapshot else int(first or number))
+        for number, snapshot, first in map(re.Match.groups, matches)
+    )
+    return sorted(versions, key=lambda version: (version.number, -version.first))
 
 
 def _versions_in_force(spark: SparkSession, path: str, before: int | None = None) -> list[_Version]:
-    """The newest complete snapshot and the complete versions after it, oldest first."""
+    """The newest complete snapshot and the complete versions after it that no later one took in, oldest first."""
     in_force: list[_Version] = []
     for version in reversed(_versions(spark, path)):
         if (before is None or version.number < before) and is_complete(spark, f"{path}/{version.folder}"):
             in_force.insert(0, version)
-            if version.is_snapshot:
-                break
+            before = version.first
     return in_force
 
 

@@ -21,7 +21,7 @@ SCHEMA = "key int, value string"
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], snapshot_every=2)
+    return lambda: KeyedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["key"], compact_from=2)
 
 
 @pytest.fixture
@@ -40,6 +40,23 @@ def test_updates_inserts_and_deletes_hold_across_snapshots(spark, open_table, ro
         assert_same_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, open_table, rows, tmp_path):
+    table, n_rows = open_table(), 5_000
+    table.merge(0, spark.range(n_rows).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for version in range(1, 6):
+        for _attempt in range(2):
+            table.merge(version, rows((0, f"version {version}"), (-version, "new")), rows((version, None)))
+
+    assert [path.name for path in tmp_path.glob("*snapshot")] == ["0000000000-snapshot"]
+    current = KeyedTable.open(spark, str(tmp_path)).read()
+    assert_same_rows(current.where("key < 6"), [(0, "version 5"), *((-key, "new") for key in range(1, 6))])
+    assert current.count() == n_rows
+    assert_same_rows(table.read(before=5).where("key = 0"), [(0, "version 4")])
+    in_use = {path.split("/")[-2] for path in current.inputFiles()}
+    assert len(in_use) <= 3
+    assert table.superseded_folders() == sorted(str(path) for path in tmp_path.iterdir() if path.name not in in_use)
+
+
 def test_a_writer_removes_only_superseded_versions_that_it_wrote_itself(open_table, rows, tmp_path):
     open_table().merge(0, rows((1, "from an earlier run")))
     table = open_table()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from beatwatch.functions.draws import uniform
 from beatwatch.llm.batches import bounded_slices, offsets_of, run_edges
 from beatwatch.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
-from beatwatch.llm.rows import unused_name, with_fields
+from beatwatch.llm.rows import unused_name, use_small_batches, with_fields
 from beatwatch.models.kernels import MAX_MODEL_BYTES
 
 UNDETERMINED = "und"
@@ -111,6 +111,7 @@ def fit_language_model(
     language gets an equal share of both, so a rare one is learnt as well as a common one. The sample is drawn by a
     hash of the text, so the model doesn't depend on the order or partitioning of the rows.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", uniform("language sample", optimiser.seed, "text"))
@@ -146,6 +147,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     language. A tie goes to the first language in the alphabet. Repeated rows get equal results, and no rows give no
     rows. Columns with the names of the added ones are replaced, and all others are kept.
     """
+    use_small_batches(docs.sparkSession)
     return with_fields(docs, model.predict(F.col(text_col)))
 
 
@@ -163,6 +165,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
+    use_small_batches(docs.sparkSession)
     name = unused_name(docs, "guess")
     guess = F.col(name)
     wanted = guess["lang_pred"].isin(list(model.languages if languages is None else languages))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatwatch.llm.batches import bounded_slices, release_memory
+from beatwatch.llm.rows import use_small_batches
 from beatwatch.llm.tokenizing import BatchTokenizer
-from beatwatch.session import changed_settings
 from beatwatch.workspace import stage
 
 ID_BYTES = 4
@@ -146,8 +146,8 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = from_arrow_schema(_PIECES)
-    with changed_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}):
-        placed = stage(texts.mapInArrow(partial(_pack_task, definition, packing), schema))
+    use_small_batches(docs.sparkSession)
+    placed = stage(texts.mapInArrow(partial(_pack_task, definition, packing), schema))
     merged = (
         placed.where("is_leftover")
         .withColumn("merge_no", F.floor(F.shiftright("sequence_id", _COUNT_BITS + 1) / _TASKS_PER_MERGE))

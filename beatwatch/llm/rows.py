@@ -6,11 +6,13 @@ import json
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwatch.operators.joins import broadcast_if_small
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no locale or Unicode version changes a result."""
@@ -31,6 +33,14 @@ def n_shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time. Both sides hold a batch outside the heap.
+
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column, which none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -8,7 +8,7 @@ length then have about one token in common. Postings cross the network as packed
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -18,13 +18,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatwatch.functions.draws import uniform
-from beatwatch.llm.batches import bounded_slices, mix, pack, ranges, run_edges, unpack
-from beatwatch.llm.rows import n_shuffle_partitions
+from beatwatch.llm.batches import bounded_slices, mix, pack, ranges, release_memory, run_edges, unpack
+from beatwatch.llm.rows import n_shuffle_partitions, use_small_batches
 from beatwatch.llm.shingles import shingle_sets
 
 # A token's cell names one of the documents that have it, so the tokens of a family of copies share a few cells.
@@ -62,7 +62,7 @@ class Shingling:
     width: int = 5
     threshold: float = 0.8
     common_from: int = 4096
-    bucket_postings: int = 2**21
+    bucket_postings: int = 2**20
     slice_docs: int = 128
 
     def __post_init__(self) -> None:
@@ -98,22 +98,20 @@ def profile_documents(texts: DataFrame, shingling: Shingling) -> DataFrame:
     kind differ only in shingles that nobody else has, so they have the same partners. ``links_own_kind`` says whether
     they are partners themselves.
     """
+    use_small_batches(texts.sparkSession)
     n_partitions = n_shuffle_partitions(texts)
     # A word with the space after it seldom takes fewer bytes than this.
     n_postings = (texts.agg(F.sum(F.octet_length("value"))).first()[0] or 0) / 5
     n_buckets = n_partitions * max(1, math.ceil(n_postings / shingling.bucket_postings / n_partitions))
     common = _common_shingles(texts, shingling)
 
-    def by_bucket(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_partitions, "bucket").groupBy("bucket")
+    def per_bucket(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+        buckets = rows.repartitionById(n_partitions, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: _then_release(work, bucket), from_arrow_schema(schema))
 
     postings = texts.mapInArrow(partial(_postings, shingling.width, common, n_buckets), from_arrow_schema(_POSTINGS))
-    entries = by_bucket(postings).applyInArrow(
-        lambda bucket: _shared_entries(common, n_buckets, bucket), from_arrow_schema(_ENTRIES)
-    )
-    return by_bucket(entries).applyInArrow(
-        lambda bucket: _profiles(shingling.similarity, bucket), from_arrow_schema(_PROFILES)
-    )
+    entries = per_bucket(postings, partial(_shared_entries, common, n_buckets), _ENTRIES)
+    return per_bucket(entries, partial(_profiles, shingling.similarity), _PROFILES)
 
 
 def prefix(tokens: np.ndarray, min_overlap: int) -> np.ndarray:
@@ -122,6 +120,12 @@ def prefix(tokens: np.ndarray, min_overlap: int) -> np.ndarray:
     return tokens[: np.count_nonzero(weight_from >= min_overlap)]
 
 
+def _then_release(work: Callable[[pa.Table], pa.Table], bucket: pa.Table) -> pa.Table:
+    result = work(bucket)
+    release_memory()
+    return result
+
+
 def _common_shingles(texts: DataFrame, shingling: Shingling) -> _Common:
     """Spot the hot keys in a sample. A shingle that is missed or wrongly taken for one only costs time."""
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from beatwatch.llm.batches import release_memory
 from beatwatch.llm.divide_skip import InvertedIndex
 from beatwatch.llm.shared_shingles import TOKEN, prefix
 
@@ -45,6 +46,7 @@ def search_tiles(similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.RecordBatch.from_pylist(rows, TILE_LINKS)
             rows = []
     yield pa.RecordBatch.from_pylist(rows, TILE_LINKS)
+    release_memory()
 
 
 def _summarise_links(tile: Sequence[Member], similarity: Fraction) -> list[dict]:

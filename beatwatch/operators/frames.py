@@ -39,6 +39,14 @@ def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` for a working column, which none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with repeats kept."""
     return reduce(DataFrame.unionByName, frames)

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from beatwatch.operators.frames import unused_name
 from beatwatch.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -53,33 +54,35 @@ def salted_join(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")))
     fair_share = max(1.0, (sizes.agg(F.sum("n_rows")).first()[0] or 0) / n_partitions)
+    whole_key, salts, salt = (unused_name(rows, name) for name in ("whole_key", "n_salts", "salt"))
     hot_keys = sizes.where(F.col("n_rows") > fair_share).select(
-        F.struct(*keys).alias("whole_key"), F.ceil(F.col("n_rows") / fair_share).alias("n_salts")
+        F.struct(*keys).alias(whole_key), F.ceil(F.col("n_rows") / fair_share).alias(salts)
     )
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
+    def salted(side: DataFrame, choice: Column) -> DataFrame:
         # Structs compare nulls as equal, so a crowd of rows without a key is spread out too.
-        marked = side.withColumn("whole_key", F.struct(*keys)).join(F.broadcast(hot_keys), "whole_key", "left")
-        return marked.withColumn("salt", salt).drop("whole_key", "n_salts")
+        marked = side.withColumn(whole_key, F.struct(*keys)).join(F.broadcast(hot_keys), whole_key, "left")
+        return marked.withColumn(salt, choice).drop(whole_key, salts)
 
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    n_salts = F.coalesce(salts, F.lit(1))
     one_salt_each = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     every_salt = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return one_salt_each.join(every_salt, [*keys, "salt"], how).drop("salt")
+    return one_salt_each.join(every_salt, [*keys, salt], how).drop(salt)
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """A generous measure of the memory that the rows take, from their actual values."""
-    row_bytes = sum(map(_value_bytes, rows.schema), F.lit(_BYTES_PER_VALUE).cast("bigint"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """A generous measure of the memory that the rows take, from their actual values, nested ones included."""
+    values = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(sum(values, F.lit(_BYTES_PER_VALUE).cast("bigint")))).first()[0] or 0
 
 
-def _value_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (StringType, BinaryType)):
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
-    elif isinstance(field.dataType, ArrayType):
-        content = F.octet_length(value.cast("string")) + _BYTES_PER_VALUE * F.array_size(value)
+    elif isinstance(kind, (ArrayType, MapType)):
+        content = F.octet_length(value.cast("string")) + _BYTES_PER_VALUE * F.size(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
     else:
         return F.lit(_BYTES_PER_VALUE)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_VALUE

@@ -134,6 +134,17 @@ def test_a_salted_join_spreads_hot_keys_and_loses_no_row(skewed, lookup, as_on_a
     assert largest_share_of_a_task(salted) < 0.12 < 0.33 < largest_share_of_a_task(unsalted)
 
 
+def test_a_salted_join_keeps_columns_named_like_its_own(skewed, lookup):
+    rows = skewed.withColumns(dict.fromkeys(("salt", "n_salts", "whole_key", "n_rows"), F.lit("mine")))
+    assert_same_rows(joins.salted_join(rows, lookup, ["key"], spread_by="id"), rows.join(lookup, "key"))
+
+
+@pytest.mark.parametrize("nested", ["struct(s)", "struct(struct(array(s)))", "array(struct(s))", "map(1, s)"])
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, nested):
+    texts = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("s"))
+    assert 10_000 < joins.measured_bytes(texts.selectExpr(f"{nested} AS nested")) < 12_000
+
+
 def test_running_totals_cut_a_large_group_into_ranges(skewed, as_on_a_cluster):
     assert largest_share_of_a_task(ordered.with_range_no(skewed, ["key"], F.desc("id"))) < 0.2
     rows = records(ordered.running_totals(skewed, ["key"], F.desc("id"), ["id"]))

@@ -1,9 +1,12 @@
 """Find licences by the Dice coefficient between the word bigrams of a passage and of a template. All in Spark SQL.
 
-A licence is seldom all of a document, so its sentences, its lines, its runs of paragraphs and its whole text are each
-compared. Sets of ``a`` and ``b`` bigrams can only reach a coefficient ``t`` if each has at least ``t / (2 - t)`` times
-the size of the other, and they share that many. These bounds prune twice: the templates of which a whole document has
-too few bigrams, which leaves none for most documents, and then those of the wrong size for a passage.
+A licence is seldom all of a document, so its sentences, lines, paragraphs and whole text are each compared. Layout may
+be lost, as in text taken from a web page, so a stretch of a template's length is also compared wherever the text takes
+up that template's wording.
+
+Sets of ``a`` and ``b`` bigrams can only reach a coefficient ``t`` if each has at least ``t / (2 - t)`` times the size
+of the other, and they share that many. These bounds prune twice: the templates of which a whole document has too few
+bigrams, which leaves none for most documents, and then those of the wrong size for a passage.
 
 The scan is a single pass without a shuffle, and also works on streams.
 """
@@ -19,28 +22,27 @@ from beatwatch.llm.license_templates import CATEGORIES, PROPRIETARY, TEMPLATES,
 from beatwatch.llm.rows import bind, json_literal, with_fields
 
 _MATCH = "struct<dice: double, n_shared: int, license: string, category: string, words: string>"
-_COMPILED = "array<struct<license: string, category: string, bigrams: array<string>>>"
+_COMPILED = "array<struct<license: string, category: string, n_words: int, bigrams: array<string>>>"
 
 # Comment markers and rules may stand on the line that parts two paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?;|])\s"
 _ROUNDING = 1e-9
 
+# Notices of up to this many words differ from those of other licences in a single one.
+_NOTICE_WORDS = 20
+
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    *,
-    min_dice: float = 0.8,
-    max_paragraphs: int = 5,
-    text_col: str = "text",
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, min_dice: float = 0.8, text_col: str = "text"
 ) -> DataFrame:
     """Add ``licenses``, ``license``, ``dice`` and ``category`` to every row.
 
     ``licenses`` lists each licence that a passage matches with ``min_dice`` or more, the best first, unless another
     licence matches that part of the text better. ``license`` and ``dice`` are those of the first; a tie goes to the
     match with more bigrams, then to the later identifier. ``category`` is the strictest among them, except that a
-    grant overrides "all rights reserved". Within a longer text a licence may span ``max_paragraphs`` paragraphs.
+    grant overrides "all rights reserved". A licence may begin anywhere and span any number of paragraphs, but a
+    one-line notice that is only a part of its sentence must be quoted word for word.
 
     Case, punctuation, comment markers, line breaks and the spelling "licence" don't count. Texts of any length are
     scanned whole. Without a match, as for a null or empty text, the list is empty and the rest null. Rows are judged
@@ -55,10 +57,12 @@ def scan_licenses(
 
     def search(candidates: Column) -> Column:
         per_passage = F.transform(
-            _passages(text, max_paragraphs),
+            _passages(text),
             lambda passage: bind(words_of(passage), lambda words: _matches(words, candidates, min_dice, min_ratio)),
         )
-        return F.when(F.size(candidates) > 0, bind(F.flatten(per_passage), _best_of_each)).otherwise(F.array())
+        per_template = bind(words_of(text), lambda words: _stretch_matches(words, candidates, min_dice, min_ratio))
+        matches = F.flatten(F.concat(per_passage, per_template))
+        return F.when(F.size(candidates) > 0, bind(matches, _best_of_each)).otherwise(F.array())
 
     return with_fields(docs, bind(bind(_candidates(text, compiled, min_ratio), search), _summary))
 
@@ -79,8 +83,9 @@ def _compile(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     """The templates that have any bigram, normalised by the same expressions as the documents."""
     schema = "array<struct<license: string, category: string, text: string>>"
     listed = spark.range(1).select(F.inline(json_literal([template._asdict() for template in templates], schema)))
-    bigrams = F.array_distinct(bind(words_of(F.col("text")), _bigrams))
-    rows = listed.select("license", "category", bigrams.alias("bigrams")).collect()
+    words = words_of(F.col("text"))
+    bigrams = F.array_distinct(bind(words, _bigrams))
+    rows = listed.select("license", "category", F.size(words).alias("n_words"), bigrams.alias("bigrams")).collect()
     return [row.asDict() for row in rows if row.bigrams]
 
 
@@ -97,16 +102,30 @@ def _candidates(text: Column, compiled: Sequence[dict], min_ratio: float) -> Col
     return bind(known, lambda found: F.filter(templates, lambda template: within_reach(found, template)))
 
 
-def _passages(text: Column, max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            following = [F.get(paragraphs, first + step) for step in range(max_paragraphs)]
-            return F.array(*(F.concat_ws("\n", *following[: last + 1]) for last in range(max_paragraphs)))
+def _passages(text: Column) -> Column:
+    parts = (F.split(text, gap) for gap in (_SENTENCE_BREAK, "\n", _PARAGRAPH_BREAK))
+    return F.array_distinct(F.concat(*parts, F.array(text)))
+
+
+def _stretch_matches(words: Column, templates: Column, min_dice: float, min_ratio: float) -> Column:
+    """For each template, its matches among the stretches of its length that begin where a run of its bigrams does."""
+
+    def search(bigrams: Column, template: Column) -> Column:
+        def run_starts(is_shared: Column) -> Column:
+            def start(shared: Column, place: Column) -> Column:
+                return F.when(shared & ~F.get(is_shared, place - 1).eqNullSafe(True), place + 1)
+
+            return F.array_compact(F.transform(is_shared, start))
+
+        def match_from(start: Column) -> Column:
+            stretch = F.slice(words, start, template["n_words"])
+            return bind(stretch, lambda some: _matches(some, F.array(template), min_dice, min_ratio))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+        starts = bind(F.transform(bigrams, lambda bigram: F.array_contains(template["bigrams"], bigram)), run_starts)
+        matches = F.flatten(F.transform(starts, match_from))
+        return F.filter(matches, lambda match: (template["n_words"] > _NOTICE_WORDS) | (match["dice"] == 1))
 
-    sentences, lines = F.split(text, _SENTENCE_BREAK), F.split(text, "\n")
-    return F.array_distinct(F.concat(sentences, lines, bind(F.split(text, _PARAGRAPH_BREAK), runs), F.array(text)))
+    return bind(_bigrams(words), lambda bigrams: F.transform(templates, lambda template: search(bigrams, template)))
 
 
 def _matches(words: Column, templates: Column, min_dice: float, min_ratio: float) -> Column:

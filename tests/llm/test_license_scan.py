@@ -19,6 +19,16 @@ def dice(one: str, other: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def best_dice(sentence: str, template: str) -> float:
+    """Of the whole sentence, and of each stretch that begins where it takes up the template's wording."""
+    words, wording = (re.findall(r"[^\W_]+", text.lower()) for text in (sentence, template))
+    known = set(pairwise(wording))
+    shared = [False, *(bigram in known for bigram in pairwise(words))]
+    starts = [at for at, (before, here) in enumerate(pairwise(shared)) if here and not before]
+    stretches = [dice(" ".join(words[at : at + len(wording)]), template) for at in starts]
+    return max([dice(sentence, template), *(one for one in stretches if len(wording) > 20 or one == 1)])
+
+
 def longest_template(identifier: str) -> str:
     return max((template.text for template in TEMPLATES if template.license == identifier), key=len)
 
@@ -34,6 +44,25 @@ def test_every_template_is_told_from_its_relatives_within_a_longer_text(table):
     assert licenses_in(table, texts) == [[template.license] for template in TEMPLATES]
 
 
+def test_every_template_is_found_in_text_without_any_layout(table):
+    random = Random(0)
+    flat = (" ".join(re.findall(r"[^\W_]+", template.text)) for template in TEMPLATES)
+    texts = [f"{prose(random, 300)} {wording} {prose(random, 300)}" for wording in flat]
+    assert licenses_in(table, texts) == [[template.license] for template in TEMPLATES]
+
+
+def test_a_licence_may_span_many_paragraphs_or_a_part_of_a_sentence(table):
+    around = prose(Random(0), 400)
+    double_spaced = "\n\n".join(textwrap.wrap(longest_template("MIT").replace("AUTHORS", "MAKERS"), 40))
+    texts = [
+        f"{around}\n\n{double_spaced}\n\n{around}",
+        "Like all that we have written so far, this project is released under the MIT License for anyone to use.",
+        "Like all that we have written so far, this is distributed under the terms of the contract between us.",
+        f"{around} {longest_template('ISC')} " * 200,
+    ]
+    assert licenses_in(table, texts) == [["MIT"], ["MIT"], [], ["ISC"]]
+
+
 def test_layout_case_and_spelling_do_not_count(table):
     paragraphs = longest_template("BSD-3-Clause").upper().split("\n\n")
     commented = "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 50), "# ") for paragraph in paragraphs)
@@ -53,7 +82,7 @@ def test_the_best_coefficient_equals_that_of_trying_every_template(table, min_di
         kept = [word for word in words[: random.randint(len(words) // 2, len(words))] if random.random() > 0.03]
         texts.append(" ".join(kept) + " " + prose(random, random.randrange(len(words) // 2 + 1)))
     for row in scan_licenses(table(enumerate(texts)), min_dice=min_dice).collect():
-        best = max(dice(row.text, template.text) for template in TEMPLATES)
+        best = max(best_dice(row.text, template.text) for template in TEMPLATES)
         assert row.dice == (pytest.approx(best) if best >= min_dice else None)
 
 

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwatch.llm.rows import attach, row_key, unused_name, with_fields
-from beatwatch.operators.frames import compute_once, union_all
+from beatwatch.llm.rows import attach, row_key, with_fields
+from beatwatch.operators.frames import compute_once, union_all, unused_name
 from beatwatch.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from beatwatch.workspace import stage
 

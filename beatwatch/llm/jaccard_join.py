@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatwatch.llm.components import connected_components
-from beatwatch.llm.rows import attach, n_shuffle_partitions, one_row_per_id, unused_name
+from beatwatch.llm.rows import attach, n_shuffle_partitions, one_row_per_id
 from beatwatch.llm.shared_shingles import Shingling, profile_documents
 from beatwatch.llm.tile_search import TILE, TILE_LINKS, Member, search_tiles
-from beatwatch.operators.joins import broadcast_if_small, join_lookup
+from beatwatch.operators.frames import unused_name
+from beatwatch.operators.joins import join_lookup
 from beatwatch.workspace import stage
 
 _SLICE_BYTES = 16 * 2**20
@@ -112,19 +113,20 @@ def _all_links(placed: DataFrame, shingling: Shingling) -> tuple[DataFrame, Data
 def _spanning_links(placed: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
     """Enough of the links to connect all that they connect, and the components."""
     sizes = placed.groupBy("cell").agg(_n_slices(F.lit(True), shingling).alias("n_slices"))
-    crowded = broadcast_if_small(stage(sizes.where(F.col("n_slices") > 1)))
-    links = _search(_within_slices(placed.join(crowded, "cell", "left")), shingling)
+    crowded = stage(sizes.where(F.col("n_slices") > 1))
+    sized = join_lookup(placed, crowded, ["cell"], spread_by="doc_id", how="left")
+    links = _search(_within_slices(sized), shingling)
     components = connected_components(links, "doc_id", "root")
     if crowded.isEmpty():
         return links, components
 
     members = stage(
-        placed.join(crowded, "cell", "left_semi").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        sized.where(F.col("n_slices") > 1).join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     ).withColumn("component", F.coalesce("component", "doc_id"))
     largest = F.max(F.struct("count", "component"))["component"]
     mains = stage(members.groupBy("cell", "component").count().groupBy("cell").agg(largest.alias("main")))
     is_settled = F.col("component") == F.col("main")
-    marked = members.join(broadcast_if_small(mains), "cell").withColumn("is_settled", is_settled)
+    marked = join_lookup(members, mains, ["cell"], spread_by="doc_id").withColumn("is_settled", is_settled)
     further = _search(_across_slices(marked, shingling), shingling)
     edges = components.union(further.select("doc_id", "root"))
     return links.union(further), connected_components(edges, "node", "component")

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from beatwatch.functions.draws import uniform
 from beatwatch.llm.batches import bounded_slices, offsets_of, run_edges
 from beatwatch.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
-from beatwatch.llm.rows import unused_name, use_small_batches, with_fields
+from beatwatch.llm.rows import use_small_batches, with_fields
 from beatwatch.models.kernels import MAX_MODEL_BYTES
+from beatwatch.operators.frames import unused_name
 
 UNDETERMINED = "und"
 

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwatch.operators.joins import broadcast_if_small
+from beatwatch.operators.frames import unused_name
+from beatwatch.operators.joins import broadcast_if_small, join_lookup
 
 ARROW_BATCH_BYTES = 4 * 2**20
 
@@ -41,14 +42,6 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name like ``name`` for a working column, which none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, in place of any with the same names.
 
@@ -65,15 +58,18 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
-def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, findings: DataFrame, *, spread_by: str | None = None) -> DataFrame:
     """Left-join stored ``findings``, unique in their column ``key``. Their other columns replace namesakes.
 
-    While the findings are measured to be small they are broadcast, and the texts stay where they are.
+    While the findings are measured to be small they are broadcast, and the texts stay where they are. If many rows
+    may have one key, ``spread_by`` names a column that tells them apart, by which a shuffle then deals them out.
     """
     name = unused_name(rows, "attach_key")
     added = [column for column in findings.columns if column != "key"]
-    lookup = broadcast_if_small(findings.withColumnRenamed("key", name))
-    return rows.withColumn(name, key).drop(*added).join(lookup, name, "left").drop(name)
+    keyed, lookup = rows.withColumn(name, key).drop(*added), findings.withColumnRenamed("key", name)
+    if spread_by:
+        return join_lookup(keyed, lookup, [name], spread_by=spread_by, how="left").drop(name)
+    return keyed.join(broadcast_if_small(lookup), name, "left").drop(name)
 
 
 def one_row_per_id(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from beatwatch.functions.arrays import count_at_most
 from beatwatch.functions.draws import random_bits
-from beatwatch.llm.rows import json_literal, n_shuffle_partitions, unused_name
+from beatwatch.llm.rows import json_literal, n_shuffle_partitions
+from beatwatch.operators.frames import unused_name
 from beatwatch.workspace import stage
 
 _TEXT_BITS, _ID_BITS = 40, 22

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwatch.functions.draws import uniform
-from beatwatch.llm.rows import ascii_lower, attach, unused_name, with_fields
+from beatwatch.llm.rows import ascii_lower, attach, with_fields
+from beatwatch.operators.frames import unused_name
 from beatwatch.operators.joins import join_lookup
 from beatwatch.workspace import stage
 
@@ -57,7 +58,12 @@ class UrlModel:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel = UrlModel(), *, url_col: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    model: UrlModel = UrlModel(),
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``log_ratio``, ``block_probability`` and ``verdict`` to every row.
 
@@ -68,7 +74,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path, is given no score and is allowed. An address counts
     once however many rows have it. Unless the rules give examples of both verdicts to learn from, there are no scores
     and every URL without a rule is allowed. Columns with the names of the added ones are replaced, and all others are
-    kept. No rows give no rows.
+    kept. No rows give no rows. ``id_col`` only spreads the rows of a frequent address over several tasks.
     """
     if any(rule.verdict not in _VERDICTS for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
@@ -81,7 +87,7 @@ def judge_urls(
         .withColumn("held_out", uniform("url calibration", model.seed, "key") < model.calibration_share)
     )
     located = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
-    scored = attach(located, F.concat("host", "path"), _scores(addresses, model))
+    scored = attach(located, F.concat("host", "path"), _scores(addresses, model), spread_by=id_col)
 
     fitting = unused_name(scored, "fitting_rule")
     by_model = F.when(F.col("block_probability") > model.block_above, BLOCK).otherwise(ALLOW)

@@ -109,6 +109,13 @@ def test_the_join_equals_comparing_all_pairs(table, shingling, count_links):
     assert sorted(joined.collect()) == [row[: 3 + count_links] for row in expected]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_join_stays_exact_when_its_lookups_are_too_large_to_broadcast(table):
+    rows = families(5)
+    joined = jaccard_join(table(rows), Shingling(**SMALL_LIMITS))
+    assert sorted(joined.collect()) == [row[:3] for row in by_all_pairs(rows)]
+
+
 def test_a_large_family_of_near_copies_is_connected_at_linear_cost(table, monkeypatch):
     search, n_searched = join_module._search, []
 

@@ -81,7 +81,9 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, awkward_archive, fee
     feed.deliver([])
     feed.deliver(log[330:])
     kept = make_job(feed.stream(), archive, str(folder)).catch_up()
-    assert_matches_sql(kept.drop("send_id", "sent_day"), sql, awkward_archive)
+    # The day is a key of the drift table. Elsewhere it only names the folder that a row is stored in.
+    storage_columns = () if name == "drift" else ("send_id", "sent_day")
+    assert_matches_sql(kept.drop(*storage_columns), sql, awkward_archive)
 
 
 def test_state_survives_a_restart_in_the_store_for_large_state(spark, awkward_archive, feed, tmp_path, configure):

Drop payloads once parsed in stream_sustained_warnings

Symptom: Decoding and scoring took three quarters of the stream's CPU.
Evidence: The retry digest was computed last, so the plan copied each payload of about 3 KB through every step that checks and scores a beat.
Fix: Compute the digest first, which lets Spark prune the payload right after parsing. stream_early_warnings shares the change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 652 -> 502 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1477 -> 1071 s, shuffle 0.49 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.20 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 764 -> 522 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -125,8 +125,9 @@ def _of_known_subjects(messages: DataFrame) -> DataFrame:
 
 
 def _scored_sends(messages: DataFrame, model: Model) -> DataFrame:
-    scored = predict(valid_beats(messages, model.scaling.length), model)
-    return scored.select(send_id().alias("send_id"), "topic", "subject_id", "sent_at", "score")
+    """The digest is taken first. Otherwise every step of checking and scoring would copy the payload along for it."""
+    scored = predict(valid_beats(messages.withColumn("send_id", send_id()), model.scaling.length), model)
+    return scored.select("send_id", "topic", "subject_id", "sent_at", "score")
 
 
 def _stretch_table(messages: DataFrame, path: str, schema: str) -> KeyedTable:

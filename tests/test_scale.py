@@ -13,6 +13,7 @@ from beatwatch.operators.frames import listed_rows, no_rows
 from beatwatch.operators.lines import check_by_position, rejected_lines
 from beatwatch.plans import evaluation, ingestion, preparation, profiling, scoring
 from beatwatch.sources.archive import Archive
+from beatwatch.streaming import patients
 from beatwatch.streaming.serving import predictions, score_messages
 from tests.support import plain
 from tests.support.archives import MIDNIGHT
@@ -52,6 +53,14 @@ def test_serving_parses_and_scores_a_message_once_without_a_shuffle_or_python(sp
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_send_is_scored_without_carrying_its_payload_along(spark, sample_archive, plan_of):
+    archive = Archive(spark, sample_archive)
+    plan = plan_of(patients._scored_sends(archive.messages(), archive.logistic()))
+    after_parsing = plan[: plan.index("malformed")]
+    assert "EXP(" in after_parsing and "payload#" not in after_parsing
+    assert plan.count("sha2(") == 1
+
+
 @pytest.mark.usefixtures("no_small_tables")
 def test_a_csv_line_is_parsed_once_where_it_lies(spark, sample_archive, plan_of):
     plan = plan_of(rejected_lines(check_by_position(Archive(spark, sample_archive).lines("training_lines"))))

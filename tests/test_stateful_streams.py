@@ -117,6 +117,18 @@ def test_late_beats_complete_extend_join_and_split_episodes(spark, sample_archiv
     assert after(beats_at(130, 600, healthy=True)) == [(180, 540, 7), (600, 1261, 13)]
 
 
+def test_retries_and_messages_without_subject_or_payload_leave_an_episode_as_it_is(
+    spark, sample_archive, feed, tmp_path, beats_at
+):
+    # The broken payloads are made up for the test.
+    broken = [(*beat[:-1], payload) for beat, payload in zip(beats_at(1, 3, 5, 7), [None, b"", b"{}", b"\xff"])]
+    anonymous = [(*beat[:3], None, *beat[4:]) for beat in beats_at(*range(10, 20))]
+    feed.deliver(beats_at(0, 2, 4, 6, 8) * 2 + broken * 2 + anonymous)
+    model = Archive(spark, sample_archive).logistic()
+    episodes = patients.sustained_warnings(feed.stream(), model, str(tmp_path / "job")).catch_up()
+    assert stretches_of(episodes, "n_beats") == [(0, 8, 5)]
+
+
 def test_a_beat_that_is_hours_late_rereads_its_own_hour_and_not_those_since(
     spark, sample_archive, feed, tmp_path, beats_at, monkeypatch
 ):

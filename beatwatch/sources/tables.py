Write one file per hour of scores in stream_sustained_warnings

Symptom: Storing 65,290 scores took a third of the task time and left 576 files for 48 hours.
Evidence: A stream with state turns adaptive execution off, so the rebalance by hour was ignored and each of the 12 tasks wrote into every hour. Files grew as partitions times hours.
Fix: Turn adaptive execution on for that write alone. A busy hour is still split, and partitions are not merged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 652 -> 502 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1477 -> 1071 s, shuffle 0.49 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.20 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 764 -> 522 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from beatwatch.filesystem import Location
 from beatwatch.functions.times import period_no
 from beatwatch.operators.frames import no_rows
+from beatwatch.session import changed_settings
 from beatwatch.sources.writers import is_complete, replacing
 
 _KEY_MARK = {"is_key": True}
@@ -21,6 +22,10 @@ _BEFORE_ALL_VERSIONS = -1
 # A stored version is rewritten only once the later ones together have this share of its size.
 _SHARE_WORTH_A_REWRITE = 0.5
 
+# A stream with state turns adaptive execution off. Spark then ignores a rebalance, and every task writes a file for
+# every period. Partitions are only split and never merged, which keeps the writing tasks small.
+_REBALANCING_SETTINGS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` in place of an earlier table, and return what the table now holds."""
@@ -70,7 +75,8 @@ class PeriodTable:
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch, in place of an earlier attempt at it. A busy period is written by several tasks."""
         placed = rows.withColumn("period_no", period_no(F.col("sent_at"), self.period_seconds))
-        write_batch(placed.hint("rebalance", "period_no"), self.path, batch_no, ["period_no"])
+        with changed_settings(rows.sparkSession, _REBALANCING_SETTINGS):
+            write_batch(placed.hint("rebalance", "period_no"), self.path, batch_no, ["period_no"])
 
     def read(self, period_nos: Iterable[int]) -> DataFrame:
         """The rows of these periods, with their ``period_no``. No other folder is even listed."""

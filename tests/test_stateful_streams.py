@@ -129,6 +129,14 @@ def test_retries_and_messages_without_subject_or_payload_leave_an_episode_as_it_
     assert stretches_of(episodes, "n_beats") == [(0, 8, 5)]
 
 
+def test_a_batch_stores_the_scores_of_a_quiet_hour_in_one_file(spark, sample_archive, feed, tmp_path, beats_at):
+    for first in (0, 1):
+        feed.deliver(beats_at(*range(first, 3 * 3600, 120)))
+    patients.sustained_warnings(feed.stream(), Archive(spark, sample_archive).logistic(), str(tmp_path)).catch_up()
+    folders = list((tmp_path / "scores").glob("period_no=*/batch_no=*"))
+    assert [len(list(folder.glob("part-*"))) for folder in folders] == [1] * 6
+
+
 def test_a_beat_that_is_hours_late_rereads_its_own_hour_and_not_those_since(
     spark, sample_archive, feed, tmp_path, beats_at, monkeypatch
 ):

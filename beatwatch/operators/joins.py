@@ -29,6 +29,12 @@ def join_lookup(
     return salted_join(rows, lookup, on, spread_by=spread_by, how=how)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether ``join_lookup`` would broadcast this lookup, and so leave the other side's rows where they lie."""
+    may_broadcast = not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return may_broadcast and measured_bytes(lookup) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark the lookup for broadcast if it is measured to be small."""
     return F.broadcast(lookup) if measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup

@@ -15,7 +15,7 @@ from beatwatch.functions.numbers import is_finite
 from beatwatch.functions.texts import canonical
 from beatwatch.layout import BEAT_LENGTH, HEALTHY, INFARCTION, LABEL
 from beatwatch.operators.frames import compute_once
-from beatwatch.operators.joins import broadcast_if_small, join_lookup
+from beatwatch.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
 from beatwatch.workspace import checkpoint
 
 # The lead and the two diagnoses that the study uses, as ``canonical`` spells them.
@@ -57,38 +57,45 @@ def study_signals(signals: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def crop(
-    signals: DataFrame, windows: DataFrame, chosen: DataFrame | None = None, windows_per_share: int = WINDOWS_PER_SHARE
+    signals: DataFrame,
+    windows: DataFrame,
+    chosen: DataFrame | None = None,
+    windows_per_share: int = WINDOWS_PER_SHARE,
+    factor: int = 1,
 ) -> DataFrame:
     """One row per signal and window of its record that starts inside it, with that run as ``samples``.
 
     ``truncated`` says that the signal ended before the window did. If given, ``chosen`` lists the signals to cut by
-    ``signal_id`` and ``record_id``, and its further columns are passed on.
+    ``signal_id`` and ``record_id``, and its further columns are passed on. A run keeps every ``factor``-th sample.
 
-    Windows are matched on the ids alone. The raw samples cross the network once, in the exchange that both drops their
-    repeats and brings them their windows. A record with very many windows would leave all its cutting to a few tasks,
-    so its windows are dealt into shares, and each share gets its own copy of the signals.
+    Samples cross the network once, in the exchange that drops their repeats. Thinned runs are far smaller than their
+    signals, so while the windows are measured to fit a broadcast, they are cut ahead of that exchange. Otherwise, and
+    for a record with very many windows, the raw samples go through it to meet their windows.
     """
     samples, start, length = F.col("samples"), F.col("start_sample"), F.col("n_samples")
     marked = checkpoint(windows.where((start >= 0) & (length > 0)).dropDuplicates(["window_id"]))
     shares = F.ceil(F.count("*") / windows_per_share).alias("n_shares")
     crowded = broadcast_if_small(checkpoint(marked.groupBy("record_id").agg(shares).where("n_shares > 1")))
-    n_shares = F.coalesce("n_shares", F.lit(1))
-    every_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
 
-    def shared_out(rows: DataFrame, share: Column) -> DataFrame:
-        return rows.join(crowded, "record_id", "left").withColumn("share", share).drop("n_shares")
+    def cut(pairs: DataFrame) -> DataFrame:
+        remaining = F.array_size(samples) - start
+        runs = (
+            pairs.where(remaining > 0)
+            .withColumns({"samples": waveform.crop(samples, start, length), "truncated": remaining < length})
+            .select("signal_id", *pairs.drop("signal_id", "n_samples", "truncated").columns, "truncated")
+        )
+        return runs if factor == 1 else runs.withColumn("samples", waveform.downsample(samples, factor))
 
-    ids = (signals.select("signal_id", "record_id") if chosen is None else chosen).distinct()
-    dealt = shared_out(marked, F.pmod(F.xxhash64("window_id"), n_shares))
-    cuts = join_lookup(shared_out(ids, every_share), dealt, ["record_id", "share"], spread_by="signal_id")
-    copies = shared_out(signals.where(F.array_size(samples) > 0), every_share).dropDuplicates(["signal_id", "share"])
-    remaining = F.array_size(samples) - start
-    return (
-        copies.join(cuts.drop("record_id"), ["signal_id", "share"])
-        .where(remaining > 0)
-        .withColumns({"samples": waveform.crop(samples, start, length), "truncated": remaining < length})
-        .drop("share", "n_samples")
-    )
+    if factor == 1 or chosen is not None or not fits_broadcast(marked):
+        return cut(_pair_in_shares(signals, marked, crowded, chosen))
+
+    ordinary = marked.join(crowded, "record_id", "left_anti")
+    in_place = join_lookup(signals.dropna(subset="signal_id"), ordinary, ["record_id"], spread_by="signal_id")
+    beats = cut(in_place).dropDuplicates(["signal_id", "window_id"])
+    if crowded.isEmpty():
+        return beats
+    crowded_signals, crowded_windows = (rows.join(crowded, "record_id", "left_semi") for rows in (signals, marked))
+    return beats.unionByName(cut(_pair_in_shares(crowded_signals, crowded_windows, crowded)))
 
 
 def marked_beats(
@@ -98,8 +105,7 @@ def marked_beats(
     factor: int = waveform.DOWNSAMPLING_FACTOR,
 ) -> DataFrame:
     """The runs of ``crop`` at the beats' sampling rate. They still differ in length."""
-    thinned = waveform.downsample(F.col("samples"), factor)
-    return crop(signals, windows, chosen).withColumn("samples", thinned).drop("truncated")
+    return crop(signals, windows, chosen, factor=factor).drop("truncated")
 
 
 def pad_to_length(beats: DataFrame, length: int = BEAT_LENGTH) -> DataFrame:
@@ -141,3 +147,24 @@ def screening_beats(signals: DataFrame, windows: DataFrame, length: int = BEAT_L
         .withColumn("samples", waveform.fit_length(samples, length))
         .drop("least", "greatest")
     )
+
+
+def _pair_in_shares(
+    signals: DataFrame, windows: DataFrame, crowded: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Each signal once beside every window of its record, with one exchange of the raw samples.
+
+    Windows are matched on the ids alone. A ``crowded`` record would leave all its cutting to a few tasks, so its
+    windows are dealt into ``n_shares`` shares, and each share gets its own copy of the signals.
+    """
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    every_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+
+    def shared_out(rows: DataFrame, share: Column) -> DataFrame:
+        return rows.join(crowded, "record_id", "left").withColumn("share", share).drop("n_shares")
+
+    ids = (signals.select("signal_id", "record_id") if chosen is None else chosen).distinct()
+    dealt = shared_out(windows, F.pmod(F.xxhash64("window_id"), n_shares))
+    cuts = join_lookup(shared_out(ids, every_share), dealt, ["record_id", "share"], spread_by="signal_id")
+    copies = shared_out(signals.where(F.array_size("samples") > 0), every_share).dropDuplicates(["signal_id", "share"])
+    return copies.join(cuts.drop("record_id"), ["signal_id", "share"]).drop("share")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatwatch.operators import beats, recordings, splits
+from beatwatch.operators.frames import listed_rows
 from beatwatch.plans import ingestion_sql, preparation, preparation_sql
-from beatwatch.sources.archive import Archive
+from beatwatch.sources.archive import TABLE_SCHEMAS, Archive
 from tests.support.archives import HEADER, read_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, records
 
@@ -59,6 +60,27 @@ def test_a_record_with_many_windows_is_cut_in_shares_to_the_same_beats(
     assert_matches_sql(result, preparation_sql.CROPPED_SIGNALS, awkward_archive)
 
 
+@pytest.mark.parametrize(("may_broadcast", "windows_per_share"), [(True, 100), (True, 2), (False, 100)])
+def test_thinned_runs_ignore_repeats_nulls_and_empty_signals(spark, configure, may_broadcast, windows_per_share):
+    if not may_broadcast:
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    signals = [(1, 1, [0.0, 1.0, None, 3.0, math.inf]), (2, 1, []), (3, 1, None), (5, 2, [math.nan])]
+    signals += [(4, None, [1.0]), (None, 1, [1.0])]
+    windows = [(1, 1, 0, 3), (2, 1, 1, 4), (3, 1, 4, 9), (4, 1, 5, 1), (5, 2, 0, 1), (6, 3, 0, 1)]
+    unusable = [(7, None, 0, 1), (8, 1, None, 1), (9, 1, 0, None), (10, 1, -1, 3), (11, 1, 0, 0)]
+    runs = recordings.crop(
+        listed_rows(spark, signals * 2, "signal_id bigint, record_id bigint, samples array<double>"),
+        listed_rows(spark, windows * 2 + unusable, TABLE_SCHEMAS["beat_windows"]),
+        windows_per_share=windows_per_share,
+        factor=2,
+    )
+    assert runs.columns == ["signal_id", "record_id", "samples", "window_id", "start_sample", "truncated"]
+    assert_same_rows(
+        runs.select("window_id", "signal_id", "samples", "truncated"),
+        [(1, 1, [0.0, None], False), (2, 1, [1.0, 3.0], False), (3, 1, [math.inf], True), (5, 5, [math.nan], False)],
+    )
+
+
 def test_the_holdout_is_exact_random_and_written_per_class(spark, sample_archive, tmp_path):
     rows = records(preparation.class_holdout(spark, sample_archive, output=str(tmp_path)))
     labelled = [(row["beat_id"], row["label"]) for row in read_rows(sample_archive, "beats") if row["label"] in (0, 1)]

@@ -118,6 +118,30 @@ def test_the_cutting_of_a_crowded_record_is_shared_out(spark, as_on_a_cluster):
     assert cropped.count() == 3000 and largest_share_of_a_task(cropped) < 0.25
 
 
+@pytest.mark.parametrize("windows_fit", [True, False])
+def test_beats_are_thinned_before_their_one_exchange_while_the_windows_fit_a_broadcast(
+    spark, sample_archive, capsys, monkeypatch, windows_fit
+):
+    if not windows_fit:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    preparation.signal_pad_to_length(spark, sample_archive).explain("formatted")
+    steps = capsys.readouterr().out
+    (exchange,) = re.finditer(r"\) \w*Exchange\nInput .*\b(samples|first)#", steps)
+    assert (steps.index("transform(sequence(") < exchange.start()) == windows_fit
+
+
+def test_a_crowded_record_is_shared_out_while_the_others_are_thinned_in_place(spark, configure, plan_of):
+    # As with large tables, Spark neither merges partitions nor broadcasts anything of its own accord.
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", 0)
+    rows = [(no, no, [0.0] * 50) for no in (1, 2)] * 2
+    signals = listed_rows(spark, rows, "signal_id bigint, record_id bigint, samples array<double>")
+    columns = "id AS window_id", "IF(id < 3000, 1L, 2L) AS record_id", "0 AS start_sample", "20 AS n_samples"
+    beats = recordings.crop(signals, spark.range(3010).selectExpr(*columns), windows_per_share=30, factor=8)
+    assert re.search(r"hashpartitioning\(signal_id#\w+, window_id#", plan_of(beats))
+    assert beats.count() == 3010 and largest_share_of_a_task(beats) < 0.25
+
+
 def test_jobs_that_need_no_samples_read_none(spark, sample_archive, plan_of):
     assert "t1#" not in plan_of(preparation.train_test_split(spark, sample_archive))
     assert "samples" not in plan_of(profiling.diagnosis_profile(spark, sample_archive))

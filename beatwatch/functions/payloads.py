Read standard payloads in one pass in stream_sustained_warnings

Symptom: Decoding and scoring still took 14 of the stream's 18 JVM CPU seconds.
Evidence: Each payload was parsed into 188 texts, scanned again for trailing bytes, and had its texts copied, joined and scanned a third time for stray characters. These steps took over half of that stage.
Fix: One match now validates and extracts a payload that has the standard names in order and quoted numbers. Any other payload goes through the JSON parser as before. All jobs that decode messages share the change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 652 -> 502 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1477 -> 1071 s, shuffle 0.49 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.20 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 764 -> 522 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.37 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatwatch.layout import TOPIC_PREFIX, wide_schema
+from beatwatch.functions.numbers import NUMBER_CHARACTERS
+from beatwatch.layout import TOPIC_PREFIX, wide_columns, wide_schema
 
 _UNPARSED = "unparsed"
 _STRICT_JSON = {
@@ -19,6 +20,11 @@ _STRICT_JSON = {
 # Nearly every message is ASCII and ends at its first closing brace, which spares it the closer look.
 _FLAT_ASCII_OBJECT = r"\A[\x00-|]*\}\z"
 
+# Java matches a pattern by recursion, several frames deep for every field.
+_MAX_SAMPLES_OF_A_PATTERN = 256
+# Room for the last sample and the label, with all their digits.
+_ENDING_BYTES = 128
+
 
 def topic_of(cohort: Column, topics: Mapping[str, str] | None = None) -> Column:
     """The topic that carries a cohort's beats: the one that ``topics`` gives for it, or else the standard one."""
@@ -36,6 +42,26 @@ def payload_fields(payload: Column) -> Column:
     return F.from_json(payload.cast("string"), "map<string, string>")
 
 
+def standard_values(payload: Column, length: int) -> Column:
+    """Two texts, the samples with commas between them and the label, of a payload as publishers write it; else null.
+
+    That is the standard names in their order, with or without the label, and quoted values made of a number's
+    characters. One match proves all of it, so such a payload needs neither the JSON parser nor the checks after it.
+    """
+    if length > _MAX_SAMPLES_OF_A_PATTERN:
+        return F.lit(None).cast("array<string>")
+    *earlier, last, label = (f'"{name}": *"([{NUMBER_CHARACTERS}]*)"' for name in wide_columns(length))
+    ending = rf"{last}(?:, *{label})?\}}\z"
+    layout = r"\{" + ", *".join([*earlier, ending])
+    groups = ",".join(f"${no}" for no in range(1, length + 1)) + f";${length + 1}"
+    empty_groups = "," * (length - 1) + ";"
+
+    # A look at the end spares other layouts a long match that would fail only there.
+    ends_alike = F.substring(payload, -_ENDING_BYTES, _ENDING_BYTES).cast("string").rlike(ending)
+    values = F.regexp_replace(F.when(ends_alike, payload.cast("string")), rf"(?s)\A(?:{layout}|.*)", groups)
+    return F.split(F.nullif(values, F.lit(empty_groups)), ";")
+
+
 def parse_payload(payload: Column, length: int) -> Column:
     """The wide layout's fields as a struct of texts; of a repeated name the last value counts.
 

@@ -14,7 +14,15 @@ from beatwatch.functions.numbers import (
     parse_doubles,
     parse_whole_number,
 )
-from beatwatch.functions.payloads import is_one_object, parse_payload, payload_fields, send_id, to_payload, topic_of
+from beatwatch.functions.payloads import (
+    is_one_object,
+    parse_payload,
+    payload_fields,
+    send_id,
+    standard_values,
+    to_payload,
+    topic_of,
+)
 from beatwatch.layout import BEAT_LENGTH, CLASSES, LABEL, sample_columns
 from beatwatch.operators.frames import compute_once
 
@@ -115,14 +123,19 @@ def list_fields(messages: DataFrame) -> DataFrame:
 
 
 def _with_fields(messages: DataFrame, length: int) -> DataFrame:
-    payload, fields = F.col("payload"), F.col("fields")
+    """``sample_texts`` shows which sample is missing. The standard layout lacks none, so there it stays null."""
+    payload, standard, fields = F.col("payload"), F.col("standard_values"), F.col("fields")
+    is_standard = standard.isNotNull()
+    samples = F.coalesce(F.split(standard[0], ",").try_cast("array<double>"), parse_doubles(F.col("sample_texts")))
     return (
-        messages.withColumn("fields", parse_payload(payload, length))
+        messages.withColumn("standard_values", standard_values(payload, length))
+        .withColumn("fields", F.when(~is_standard, parse_payload(payload, length)))
         .select(
             *messages.columns,
-            is_one_object(payload, fields).alias("is_object"),
-            column_array(sample_columns(length), "fields").alias("sample_texts"),
-            fields[LABEL].alias("label_text"),
+            standard,
+            (is_standard | is_one_object(payload, fields)).alias("is_object"),
+            F.when(~is_standard, column_array(sample_columns(length), "fields")).alias("sample_texts"),
+            F.coalesce(F.nullif(standard[1], F.lit("")), fields[LABEL]).alias("label_text"),
         )
-        .withColumns({"samples": parse_doubles(F.col("sample_texts")), LABEL: parse_whole_number(F.col("label_text"))})
+        .withColumns({"samples": samples, LABEL: parse_whole_number(F.col("label_text"))})
     )

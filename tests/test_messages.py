@@ -73,6 +73,36 @@ def test_any_cut_or_changed_byte_is_judged_as_by_the_json_module(spark):
     assert dict(zip(payloads, decode_all(spark, payloads, 2))) == {text: plain.decode(text, 2) for text in payloads}
 
 
+def test_payloads_as_publishers_write_them_are_not_parsed_as_json(spark):
+    parsed_as_json = {
+        b'{"t1":"0.5","t2":"1.0E-4","label":"1"}': False,
+        b'{"t1": "0.5", "t2": "-2", "label": ""}': False,
+        b'{"t1":"0.5","t2":"0"}': False,
+        b'{"t2":"0.5","t1":"0"}': True,
+        b'{"t1":0.5,"t2":"0"}': True,
+        b'{"t1":"0.5","t2":"0","bed":"4"}': True,
+    }
+    rows = listed_rows(spark, zip(parsed_as_json), "payload binary")
+    found = records(messages._with_fields(rows, 2))
+    assert {row["payload"]: row["sample_texts"] is not None for row in found} == parsed_as_json
+
+
+def test_any_change_to_a_standard_payload_is_judged_as_by_the_json_module(spark):
+    others = [b"", *(bytes([byte]) for byte in b'"\\{}[],;:$ 0-.edfx\t\n\x00\xff')]
+    payloads = [None, b"0.5,1;1", b",;", b'{"t1":"","t2":""}', b'{"t1":"1","t2":"1e999"}']
+    for whole in (b'{"t1": "0.5", "t2": "-2e1", "label": "1"}', b'{"t1":"1","t2":"0"}'):
+        payloads += [whole * 2, *(whole[:at] for at in range(len(whole)))]
+        for at in range(len(whole) + 1):
+            payloads += [whole[:at] + other + whole[at + n_lost :] for other in others for n_lost in (0, 1)]
+    assert dict(zip(payloads, decode_all(spark, payloads, 2))) == {text: plain.decode(text, 2) for text in payloads}
+
+
+@pytest.mark.parametrize("length", [256, 2000])
+def test_long_beats_are_decoded_too(spark, length):
+    payload = json.dumps({f"t{no + 1}": str(no) for no in range(length)}).encode()
+    assert decode_all(spark, [payload], length) == [plain.Decoded(list(map(float, range(length))))]
+
+
 def test_strict_decoding_fails_on_an_invalid_message(spark):
     assert decode_all(spark, [b'{"t1":"1"}'], 1, strict=True) == [plain.Decoded([1.0])]
     with pytest.raises(PySparkException, match="invalid message: missing_sample"):

@@ -58,7 +58,7 @@ def test_a_send_is_scored_without_carrying_its_payload_along(spark, sample_archi
     plan = plan_of(patients._scored_sends(archive.messages(), archive.logistic()))
     after_parsing = plan[: plan.index("malformed")]
     assert "EXP(" in after_parsing and "payload#" not in after_parsing
-    assert plan.count("sha2(") == 1
+    assert (plan.count("sha2("), plan.count("regexp_replace(")) == (1, 1)
 
 
 @pytest.mark.usefixtures("no_small_tables")
